@@ -1,5 +1,6 @@
 """Expressions on numbers that may be missing."""
 
+import json
 import operator
 from collections.abc import Iterable
 from functools import reduce
@@ -8,6 +9,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant(value: object, kind: str) -> Column:
+    """A list or mapping of the type ``kind``, sent as one text. ``lit`` would make a JVM call for every element."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def nan_to_null(value: Column) -> Column:
     """Spark sorts NaN above every number and spreads it through sums; a null is skipped instead."""
     return F.nanvl(value, F.lit(None).cast("double"))

@@ -17,8 +17,9 @@ def shard(examples: DataFrame, fewest_rows: int = 4000) -> DataFrame:
 
     There are as many shards as cores, unless that leaves fewer than ``fewest_rows`` or more than ``MAX_SHARD_ROWS``
     in each. Place and order follow from the keys and are checkpointed, so that seeded training gives the same model
-    whatever the order of the input and whichever tasks are retried.
+    whatever the order of the input and whichever tasks are retried. Splits and folds are filters on the result.
     """
+    examples = checkpoint(examples)
     n_rows = examples.count()
     to_fill_cluster = min(examples.sparkSession.sparkContext.defaultParallelism, n_rows // fewest_rows)
     n_shards = max(to_fill_cluster, math.ceil(n_rows / MAX_SHARD_ROWS), 1)

@@ -13,13 +13,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dayloom.functions.values import constant
 from dayloom.operators.ordering import running_totals
-from dayloom.operators.skew import attach
+from dayloom.operators.skew import ROWS_PER_KEY, attach
 from dayloom.workspace import checkpoint
 
 # A column's ranks depend on its partner only if the partner has gaps. A ranking is the column and that partner.
 Ranking = tuple[str, str | None]
 
+_LAST_DIGITS = 1e-14
+
 
 def _rankings(table: DataFrame, columns: Sequence[str]) -> dict[tuple[str, str], tuple[Ranking, Ranking]]:
     """The two rankings that each unordered pair of columns needs."""
@@ -35,16 +38,21 @@ def _is_given(partner: str | None) -> Column:
     return F.lit(True) if partner is None else F.col(partner).isNotNull()
 
 
-def _as_matrix(pairs: DataFrame) -> DataFrame:
-    """Turn each pair's ``covariance``, ``spread_a`` and ``spread_b`` into its one or two cells."""
+def _pick(per_pair: Sequence, kind: str) -> Column:
+    """The entry of a short list at the position in the column ``pair``."""
+    return F.get(constant(per_pair, f"array<{kind}>"), F.col("pair").cast("int"))
+
+
+def _as_matrix(moments: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Turn each numbered ``pair``'s ``covariance``, ``spread_a`` and ``spread_b`` into its one or two cells."""
+    every_pair = moments.sparkSession.range(len(pairs), numPartitions=1).toDF("pair").join(moments, "pair", "left")
     ratio = F.try_divide("covariance", F.sqrt(F.col("spread_a") * F.col("spread_b")))
-    correlation = F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
-    orders = F.array_distinct(F.array(F.array("a", "b"), F.array("b", "a")))
-    return pairs.withColumn("order", F.explode(orders)).select(
+    names = _pick(pairs, "array<string>")
+    return every_pair.withColumn("order", F.explode(F.array_distinct(F.array(names, F.reverse(names))))).select(
         F.col("order")[0].alias("column_a"),
         F.col("order")[1].alias("column_b"),
-        "n_pairs",
-        correlation.alias("correlation"),
+        F.coalesce("n_pairs", F.lit(0)).alias("n_pairs"),
+        F.when(F.abs(ratio) > 1 - _LAST_DIGITS, F.signum(ratio)).otherwise(ratio).alias("correlation"),
     )
 
 
@@ -62,35 +70,37 @@ def rank_correlations(table: DataFrame, columns: Sequence[str], keys: Sequence[s
     cells = table.select(*keys, given, F.posexplode(F.array(*columns).cast("array<double>")).alias("column", "value"))
     cells = cells.where(F.col("value").isNotNull())
     counts = cells.groupBy("column", "value").agg(*(F.count_if(F.col("given")[at]).alias(f"n{at}") for at in slots))
-    totals = running_totals(counts, ["column"], ["value"], {f"upto{at}": F.col(f"n{at}") for at in slots})
+    amounts = {f"upto{at}": F.col(f"n{at}") for at in slots}
+    totals = running_totals(counts, ["column"], ["value"], amounts, are_small=table.count() <= ROWS_PER_KEY)
     average_ranks = F.array(*(F.col(f"upto{at}") - (F.col(f"n{at}") - 1) / 2 for at in slots))
     value_ranks = checkpoint(totals.select("column", "value", average_ranks.alias("ranks")))
 
-    name_of = {ranking: f"rank{at}" for at, ranking in enumerate(rankings)}
-
     def rank(column: str, partner: str | None) -> Column:
         at = partners.index(partner)
-        applies = (F.col("column") == columns.index(column)) & F.col("given")[at]
-        return F.max(F.when(applies, F.col("ranks")[at])).alias(name_of[column, partner])
-
-    ranked = attach(cells, value_ranks, ["column", "value"]).groupBy(*keys).agg(*(rank(*each) for each in rankings))
-    moments = (
-        f"named_struct('a', {a!r}, 'b', {b!r}, 'n_pairs', count({name_of[x]}),"
-        f" 'covariance', covar_pop({name_of[x]}, {name_of[y]}),"
-        f" 'spread_a', covar_pop({name_of[x]}, {name_of[x]}), 'spread_b', covar_pop({name_of[y]}, {name_of[y]}))"
-        for (a, b), (x, y) in pairs.items()
+        return F.expr(f"max(IF(column = {columns.index(column)} AND given[{at}], ranks[{at}], NULL))")
+
+    ranked = attach(cells, value_ranks, ["column", "value"]).groupBy(*keys).agg(
+        F.array(*(rank(*ranking) for ranking in rankings)).alias("ranks")
+    )
+    # One narrow aggregate by pair of columns compiles to fast code; hundreds of aggregates side by side don't.
+    x, y = (F.get("ranks", _pick([rankings.index(pair[side]) for pair in pairs.values()], "int")) for side in (0, 1))
+    moments = ranked.withColumn("pair", F.explode(F.sequence(F.lit(0), F.lit(len(pairs) - 1)))).groupBy("pair").agg(
+        F.count(x).alias("n_pairs"),
+        F.covar_pop(x, y).alias("covariance"),
+        F.var_pop(x).alias("spread_a"),
+        F.var_pop(y).alias("spread_b"),
     )
-    return _as_matrix(ranked.selectExpr(f"array({', '.join(moments)}) AS moments").select(F.inline("moments")))
+    return _as_matrix(moments, list(pairs))
 
 
-def approx_rank_correlations(table: DataFrame, columns: Sequence[str], resolution: int = 1000) -> DataFrame:
+def approx_rank_correlations(table: DataFrame, columns: Sequence[str], resolution: int = 500) -> DataFrame:
     """The matrix with exact counts but estimated ranks, from scans alone: no row is shuffled.
 
     A sketch gives ``resolution`` quantiles per ranking, and a value's place among them stands in for its rank.
     """
     pairs = _rankings(table, columns)
     rankings = list(dict.fromkeys(ranking for pair in pairs.values() for ranking in pair))
-    steps = F.expr(f"array({', '.join(f'{step / resolution}D' for step in range(resolution + 1))})")
+    steps = constant([step / resolution for step in range(resolution + 1)], "array<double>")
     sketches = table.agg(
         *(
             F.percentile_approx(F.when(_is_given(partner), F.col(column)), steps, 2 * resolution).alias(f"sketch{at}")
@@ -113,14 +123,14 @@ def approx_rank_correlations(table: DataFrame, columns: Sequence[str], resolutio
             for total, ((a, b), needed) in zip(totals, pairs.items()):
                 x, y = (ranks[ranking] for ranking in needed)
                 total += np.count_nonzero(given[a] & given[b]), x.sum(), y.sum(), x @ x, y @ y, x @ y
-        yield pa.record_batch([*map(list, zip(*pairs)), *totals.T], names=["a", "b", *sums])
+        yield pa.record_batch([np.arange(len(pairs)), *totals.T], names=["pair", *sums])
 
-    schema = "a string, b string, " + ", ".join(f"{name} double" for name in sums)
+    schema = "pair bigint, " + ", ".join(f"{name} double" for name in sums)
     n, x, y, xx, yy, xy = map(F.sum, sums)
-    moments = table.select(*columns).mapInArrow(sum_products, schema).groupBy("a", "b").agg(
+    moments = table.select(*columns).mapInArrow(sum_products, schema).groupBy("pair").agg(
         n.cast("bigint").alias("n_pairs"),
         (n * xy - x * y).alias("covariance"),
         (n * xx - x * x).alias("spread_a"),
         (n * yy - y * y).alias("spread_b"),
     )
-    return _as_matrix(moments)
+    return _as_matrix(moments, list(pairs))

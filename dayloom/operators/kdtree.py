@@ -10,7 +10,7 @@ import numpy as np
 Metric = Callable[[np.ndarray], np.ndarray]
 
 _LEAF = -1
-_LEAF_POINTS = 48
+_LEAF_POINTS = 64
 _LEAVES_AT_ONCE = 1024
 
 
@@ -88,7 +88,8 @@ class PointIndex:
         self.tree.enclose(filled, low, high)
 
     def nearest(self, queries: np.ndarray, groups: np.ndarray, radii: np.ndarray) -> list[np.ndarray]:
-        """Query, point and distance of each query's neighbours. Nearer leaves go first and shrink ``radii``."""
+        """Query, point and distance of each query's neighbours. Nearer leaves go first and shrink the radii."""
+        radii = radii.copy()
         best = [np.empty(0, int), np.empty(0, int), np.empty(0)]
         best = self._improve(best, queries, radii, np.arange(len(queries)), self.tree.locate(queries, groups))
         who, leaves, bounds = self.tree.reach(queries, groups, radii / self.stretch, self.metric)

@@ -52,9 +52,9 @@ class NearestImputer:
         missing = cells.where(F.col("value").isNull()).drop("value")
 
         # Days that are equal in every measure, such as those with the phone off, can be a large part of the table.
-        # Together they ask once, and only the first k of them can ever be chosen as donors.
+        # Together they ask once, and only the first k of them can ever be chosen. The hash only speeds up the sort.
         queries = missing.select("group", "point").distinct()
-        copy_no = F.row_number().over(Window.partitionBy("group", "point").orderBy(*DAY_KEY))
+        copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("point"), "group", "point").orderBy(*DAY_KEY))
         given = cells.where(F.col("value").isNotNull()).withColumn("copy_no", copy_no)
         candidates = given.where(F.col("copy_no") <= self.search.k).select(
             "group", "point", F.struct(*DAY_KEY, "value").alias("donor")

@@ -162,7 +162,7 @@ def _search_block(queries: pa.Table, donors: pa.Table, k: int, metric: Metric, s
     counts, chosen, distances = [np.zeros(1, int)], [np.empty(0, int)], [np.empty(0)]
     for part in slices(queries, _QUERIES_AT_ONCE):
         groups = np.asarray(pc.index_in(part["group"], names))
-        who, donor, distance = index.nearest(to_matrix(part["point"]), groups, np.array(part["radius"]))
+        who, donor, distance = index.nearest(to_matrix(part["point"]), groups, np.asarray(part["radius"]))
         counts.append(np.bincount(who, minlength=part.num_rows))
         chosen.append(donor)
         distances.append(distance)

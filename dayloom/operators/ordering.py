@@ -13,11 +13,22 @@ from dayloom.operators.skew import ROWS_PER_KEY, crowded_keys
 from dayloom.workspace import checkpoint
 
 
-def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column], are_small: bool = False
+) -> DataFrame:
     """Add, under each name in ``amounts``, the sum over the key's rows up to and including this one.
 
-    Keys must not be null. Rows that tie in ``order`` stay in one slice, so it should tell most rows apart.
+    Keys must not be null. Rows that tie in ``order`` stay in one slice, so it should tell most rows apart. A caller
+    that has checked that all groups ``are_small`` saves the slicing.
     """
+
+    def sums_within(table: DataFrame, *partition: str) -> DataFrame:
+        so_far = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return table.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+
+    if are_small:
+        return sums_within(rows, *keys)
+
     # Range boundaries come from a sample; the checkpoint fixes them for both readers below and for retried tasks.
     sliced = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id()))
 
@@ -32,8 +43,7 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], a
     # Only the first key of a slice can have begun earlier, so this leaves at most one row per slice.
     carried = F.broadcast(carried.where(F.col("n_earlier") > 0).drop("n_earlier"))
 
-    so_far = Window.partitionBy(*keys, "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    within = sliced.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+    within = sums_within(sliced, *keys, "slice")
     totals = {name: F.col(name) + F.coalesce(F.col("carried")[name], F.lit(0)) for name in amounts}
     return within.join(carried, [*keys, "slice"], "left").withColumns(totals).drop("slice", "carried")
 

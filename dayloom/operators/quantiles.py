@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayloom.operators.ordering import running_totals
-from dayloom.operators.skew import attach
+from dayloom.operators.skew import ROWS_PER_KEY, attach
 from dayloom.workspace import checkpoint
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
+_MOMENTS = ("n_values", "min_value", "max_value", "mean_value", "std_value")
+
 # Doubles span fewer than 2,200 doublings on each side of 0, so a group has at most 281,601 buckets.
 _BUCKETS_PER_DOUBLING = 64
 _EXPONENT_OFFSET = 1100
@@ -36,49 +38,48 @@ def order_statistics(values: DataFrame, keys: Sequence[str], ranks: Mapping[str,
     The first scan also yields ``n_values``, ``min_value``, ``max_value``, ``mean_value`` and the sample deviation
     ``std_value``. A group without values has a count of 0 and nulls.
     """
-    value, n = F.col("value"), F.col("n")
-    bucketed = values.select(*keys, "value", _bucket(value).alias("bucket"))
-    in_order = Window.partitionBy(*keys).orderBy("bucket")
-    group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    buckets = bucketed.groupBy(*keys, "bucket").agg(
-        F.count(value).alias("n"),
-        F.min(value).alias("low"),
-        F.max(value).alias("high"),
-        F.sum(value).alias("total"),
-        F.var_pop(value).alias("variance"),
-    )
-    buckets = checkpoint(
-        buckets.withColumns(
-            {
-                "before": F.sum(n).over(in_order) - n,
-                "n_values": F.sum(n).over(group),
-                "mean_value": F.try_divide(F.sum("total").over(group), F.sum(n).over(group)),
-            }
-        )
+    bucketed = values.select(*keys, "value", _bucket(F.col("value")).alias("bucket"))
+    holds_a_rank = F.exists(F.array(*ranks.values()), lambda rank: (rank - F.col("before")).between(0, F.col("n") - 1))
+    wanted = checkpoint(_count_buckets(bucketed, keys).where(holds_a_rank | (F.col("n_values") == 0)))
+
+    # A bucket of ties needs no second look, however large it is.
+    mixed = wanted.where(F.col("low") < F.col("high"))
+    tied = wanted.where(F.col("low").eqNullSafe(F.col("high"))).withColumns({"value": F.col("low"), "count": F.col("n")})
+    distinct = attach(bucketed, mixed, [*keys, "bucket"]).groupBy(*mixed.columns, "value").count().unionByName(tied)
+    are_small = mixed.where(F.col("n") > ROWS_PER_KEY).isEmpty()
+    ranked = running_totals(distinct, [*keys, "bucket"], ["value"], {"so_far": F.col("count")}, are_small)
+
+    spans = ranked.withColumn("last", F.col("before") + F.col("so_far") - 1)
+    first, last = F.col("last") - F.col("count") + 1, F.col("last")
+    return spans.groupBy(*keys, *_MOMENTS).agg(
+        *(F.max(F.when(rank.between(first, last), F.col("value"))).alias(name) for name, rank in ranks.items())
     )
 
-    holds_a_rank = F.exists(F.array(*ranks.values()), lambda rank: (rank - F.col("before")).between(0, n - 1))
-    wanted = buckets.where(holds_a_rank).select(*keys, "bucket", "before", "n_values")
-    distinct = attach(bucketed, wanted, [*keys, "bucket"]).groupBy(*wanted.columns, "value").agg(F.count("*").alias("n"))
-    ranked = running_totals(distinct, [*keys, "bucket"], ["value"], {"so_far": n})
-    end = F.col("before") + F.col("so_far")
-    picked = ranked.groupBy(*keys).agg(
-        *(F.max(F.when(rank.between(end - n, end - 1), value)).alias(name) for name, rank in ranks.items())
+
+def _count_buckets(bucketed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each bucket's size ``n``, its range, the number of values ``before`` it, and the moments of its group."""
+    buckets = bucketed.groupBy(*keys, "bucket").agg(
+        F.count("value").alias("n"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+        F.sum("value").alias("total"),
+        F.var_pop("value").alias("variance"),
     )
-    return _moments(buckets, keys).join(picked, list(keys), "left")
-
-
-def _moments(buckets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    n = F.col("n")
-    off_centre = F.try_divide("total", n) - F.col("mean_value")
-    squares = F.when(F.min("low") < F.max("high"), F.sum(n * (F.col("variance") + off_centre * off_centre)))
-    return buckets.groupBy(*keys).agg(
-        F.sum(n).alias("n_values"),
-        F.min("low").alias("min_value"),
-        F.max("high").alias("max_value"),
-        F.max("mean_value").alias("mean_value"),
-        F.when(F.sum(n) > 1, F.sqrt(squares.otherwise(0.0) / (F.sum(n) - 1))).alias("std_value"),
+    in_order = Window.partitionBy(*keys).orderBy("bucket")
+    group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    buckets = buckets.withColumns(
+        {
+            "before": F.sum("n").over(in_order) - F.col("n"),
+            "n_values": F.sum("n").over(group),
+            "min_value": F.min("low").over(group),
+            "max_value": F.max("high").over(group),
+            "mean_value": F.try_divide(F.sum("total").over(group), F.sum("n").over(group)),
+        }
     )
+    off_centre = F.try_divide("total", "n") - F.col("mean_value")
+    squares = F.sum(F.col("n") * (F.col("variance") + off_centre * off_centre)).over(group)
+    squares = F.when(F.col("min_value") == F.col("max_value"), 0.0).otherwise(squares)
+    return buckets.withColumn("std_value", F.sqrt(F.try_divide(squares, F.col("n_values") - 1))).drop("total", "variance")
 
 
 def describe(values: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float] = QUARTILES) -> DataFrame:

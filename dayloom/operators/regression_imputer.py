@@ -20,8 +20,9 @@ MAX_SWEEPS = 10
 # There are up to two to the power of this many patterns of gaps, each with a matrix and an expression of its own.
 MAX_INCOMPLETE = 6
 MAX_STORED_STEPS = 10_000
+# The penalty on the squared coefficients of standardised columns.
+RIDGE = 0.01
 
-_RIDGE = 0.01
 _CONSTANT_BELOW = 1e-12
 
 
@@ -126,7 +127,7 @@ def _regress(products: np.ndarray, target: int, mean_only: bool) -> np.ndarray:
     used = [] if mean_only else [at for at in np.flatnonzero(varies) if at != target]
     deviations = np.sqrt(np.diag(covariance)[used])
     correlation = covariance[np.ix_(used, used)] / np.outer(deviations, deviations)
-    ridge = max(_RIDGE / n, 1e-9) * np.eye(len(used))
+    ridge = max(RIDGE / n, 1e-9) * np.eye(len(used))
     coefficients = np.zeros(len(products))
     coefficients[used] = np.linalg.solve(correlation + ridge, covariance[used, target] / deviations) / deviations
     coefficients[-1] = means[target] - coefficients @ means

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from typing import Literal
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -13,6 +14,8 @@ ROWS_PER_KEY = 50_000
 MAX_CROWDED_KEYS = 100_000
 MAX_SALTS = 20_000
 
+_ROW_OVERHEAD = 64
+
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str], rows_per_key: int = ROWS_PER_KEY) -> DataFrame:
     """The ``key_hash`` and ``key_rows`` of keys too large for one task; always small enough to broadcast.
@@ -24,6 +27,13 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], rows_per_key: int = ROWS_
     return checkpoint(sizes.where(F.col("key_rows") > rows_per_key).orderBy(F.desc("key_rows")).limit(MAX_CROWDED_KEYS))
 
 
+def _fits(table: DataFrame, n_bytes: int) -> bool:
+    """Whether a table takes at most ``n_bytes``. It is read only as far as it takes to tell."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD
+    sizes = table.select(row_bytes).limit(n_bytes // _ROW_OVERHEAD + 1).toArrow()
+    return pc.sum(sizes[0], min_count=0).as_py() <= n_bytes
+
+
 def attach(
     rows: DataFrame,
     figures: DataFrame,
@@ -37,8 +47,7 @@ def attach(
     The figures are measured first, so they should be checkpointed. If they are small they are broadcast. If not,
     the join shuffles: the rows of each crowded key are salted over many tasks and its figures are copied to all.
     """
-    size = figures.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= broadcast_bytes:
+    if _fits(figures, broadcast_bytes):
         return rows.join(F.broadcast(figures), list(keys), how)
 
     n_salts = F.least(F.ceil(F.col("key_rows") / rows_per_key), F.lit(MAX_SALTS))
@@ -58,5 +67,5 @@ def attach(
 def spread_groups(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     """Group rows that are few in bytes but long in work. A fixed partition count keeps Spark from merging by size."""
     spark = rows.sparkSession
-    n_partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+    n_partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 3 * spark.sparkContext.defaultParallelism)
     return rows.repartition(n_partitions, *keys).groupBy(*keys)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dayloom.models.examples import shard
 from dayloom.models.forest import Forest
 from dayloom.operators.history import by_date, days_with_history, means_of, trailing_name, windows_to_forecast
 from dayloom.operators.regression_imputer import RegressionImputer
@@ -29,7 +30,7 @@ def forecast_next_day_mood(spark: SparkSession, data_dir: str, out_dir: str | No
 
     examples = days_with_history(features, means_of([MOOD, *FEATURES], HISTORY_DAYS), HISTORY_DAYS)
     examples = examples.select(*DAY_KEY, F.array(*INPUTS).alias("inputs"), F.col(MOOD).alias("label"))
-    forest = Forest.fit(checkpoint(examples), REGRESSORS["tuned"])
+    forest = Forest.fit(shard(examples), REGRESSORS["tuned"])
 
     store(imputer.to_table(spark), f"{folder}/imputer")
     forest.save(spark, f"{folder}/forest")

@@ -3,24 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayloom.sources.exports import HEADER_LINE, REASONS, parse_lines, refused_lines, valid_records
+from dayloom.sources.exports import HEADER_LINE, REASONS, parse_lines, read_export_files, refused_lines, valid_records
 from dayloom.sources.stages import store_all
 from dayloom.sources.tables import read_table
 from dayloom.workspace import output_folder
 
 
-def ingest_lines(lines: DataFrame, folder: str) -> DataFrame:
-    """Write export lines to ``events`` and ``quarantine`` in ``folder``, replacing both; return the stored events.
-
-    A line that was delivered twice counts once. Equal records on different lines are all kept.
-    """
-    parsed = parse_lines(lines.distinct())
+def _ingest(lines: DataFrame, folder: str) -> DataFrame:
+    parsed = parse_lines(lines)
     return store_all({"events": valid_records(parsed), "quarantine": refused_lines(parsed)}, folder)["events"]
 
 
 def ingest_log_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the CSV exports into a stored, typed event table; bad lines go to a quarantine and never stop the job."""
-    return ingest_lines(read_table(spark, data_dir, "export_lines"), output_folder(spark, out_dir, "ingest"))
+    """Load the export lines into the typed table ``events``; bad lines go to ``quarantine`` and never stop the job.
+
+    A rerun replaces both. A line that was delivered twice counts once; equal records on different lines are all kept.
+    """
+    return _ingest(read_table(spark, data_dir, "export_lines").distinct(), output_folder(spark, out_dir, "ingest"))
+
+
+def ingest_export_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Do the same for exports that lie in ``data_dir`` as ``*.csv`` files instead of as a table of lines."""
+    return _ingest(read_export_files(spark, f"{data_dir}/*.csv"), output_folder(spark, out_dir, "ingest"))
 
 
 def validate_log_export(spark: SparkSession, data_dir: str) -> DataFrame:

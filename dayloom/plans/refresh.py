@@ -4,15 +4,14 @@ A month is applied once, so run them when it is complete. Run again with the sam
 that are done and go on with the first that is not.
 """
 
-import datetime
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayloom.functions.clock import month_of
+from dayloom.functions.clock import month_of, week_of
 from dayloom.operators.daily import reading_of
-from dayloom.operators.history import calendar_days, days_with_history, means_of
+from dayloom.operators.history import calendar_days, trailing_name, with_trailing_means
 from dayloom.plans.shared import cleaned, mood_readings
 from dayloom.sources.tables import read_log, read_measures
 from dayloom.sources.upserts import UpsertTable
@@ -67,59 +66,49 @@ def refresh_daily_table(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def _mood_parts(readings: DataFrame, month: str) -> DataFrame:
-    parts = readings.select(
-        *DAY_KEY,
-        F.col(READING).alias("mood_sum"),
-        F.lit(1).alias("mood_count"),
-        F.lit(month).alias("first_batch"),
-        F.lit(month).alias("last_batch"),
+    """One batch's share of each mood day, and the batches that first and last rated it."""
+    return readings.groupBy(*DAY_KEY).agg(
+        F.sum(READING).alias("mood_sum"),
+        F.count("*").alias("mood_count"),
+        F.lit(month).alias("first_rated"),
+        F.lit(month).alias("last_rated"),
     )
-    return _add_mood_parts(parts)
 
 
-def _add_mood_parts(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(*DAY_KEY).agg(
+def _mood_history(parts: DataFrame) -> DataFrame:
+    """Add up each day's parts and give it its window. The mean is null while one of the five days is missing."""
+    days = parts.repartition(PERSON).groupBy(*DAY_KEY).agg(
         F.sum("mood_sum").alias("mood_sum"),
         F.sum("mood_count").alias("mood_count"),
-        F.min("first_batch").alias("first_batch"),
-        F.max("last_batch").alias("last_batch"),
-        month_of(F.col(DATE)).alias("month"),
+        F.min("first_rated").alias("first_rated"),
+        F.max("last_rated").alias("last_rated"),
     )
-
-
-def _mood_history(mood_days: DataFrame) -> DataFrame:
-    all_six, means = calendar_days(-HISTORY_DAYS, 0), means_of([MOOD], HISTORY_DAYS)
-    days = mood_days.withColumns(
-        {
-            MOOD: F.col("mood_sum") / F.col("mood_count"),
-            "first_batch": F.max("first_batch").over(all_six),
-            "last_batch": F.max("last_batch").over(all_six),
-        }
+    all_six = calendar_days(-HISTORY_DAYS, 0)
+    return with_trailing_means(days.withColumn(MOOD, F.col("mood_sum") / F.col("mood_count")), [MOOD], HISTORY_DAYS).select(
+        "*",
+        F.max("first_rated").over(all_six).alias("first_batch"),
+        F.max("last_rated").over(all_six).alias("last_batch"),
+        week_of(F.col(DATE)).alias("week"),
     )
-    return days_with_history(days, means, HISTORY_DAYS).select(*DAY_KEY, MOOD, *means, "first_batch", "last_batch", "month")
-
 
-def _repaired_history(mood_days: DataFrame, changed: DataFrame) -> DataFrame:
-    """The history rows of the ``changed`` days and of the five days after each, from only the months around them."""
-    first, last = changed.agg(F.min(DATE), F.max(DATE)).first()
 
-    def month_near(date: datetime.date, days: int) -> Column:
-        return month_of(F.date_add(F.lit(date), days))
-
-    nearby = mood_days.where(F.col("month").between(month_near(first, -HISTORY_DAYS), month_near(last, HISTORY_DAYS)))
-    affected = changed.select(PERSON, F.explode(F.sequence(DATE, F.date_add(DATE, HISTORY_DAYS))).alias(DATE))
-    return _mood_history(nearby.join(changed, PERSON, "left_semi")).join(affected, list(DAY_KEY), "left_semi")
+def _repaired_days(stored: DataFrame, parts: DataFrame) -> DataFrame:
+    """The rows of the days in ``parts`` and of the five days after each, from only the stored weeks around them."""
+    first, last = parts.agg(week_of(F.date_sub(F.min(DATE), HISTORY_DAYS)), F.date_add(F.max(DATE), HISTORY_DAYS)).first()
+    nearby = stored.where(F.col("week").between(F.lit(first), F.lit(last))).select(*parts.columns)
+    affected = parts.select(PERSON, F.explode(F.sequence(DATE, F.date_add(DATE, HISTORY_DAYS))).alias(DATE))
+    return _mood_history(nearby.unionByName(parts)).join(affected, list(DAY_KEY), "left_semi")
 
 
 def refresh_mood_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the stored five-day mood ``history`` current, repairing the rows whose window a late rating changes."""
+    """Keep the stored five-day mood ``history`` current, repairing the rows whose window a late rating changes.
+
+    The table also holds the mood days whose window isn't complete yet; the complete ones are returned.
+    """
     readings, folder = mood_readings(read_log(spark, data_dir)), output_folder(spark, out_dir, "history-refresh")
-    layout = _mood_parts(readings, "")
-    mood_days = UpsertTable(spark, f"{folder}/mood_days", layout.schema, DAY_KEY, "month")
-    history = UpsertTable(spark, f"{folder}/history", _mood_history(layout).schema, DAY_KEY, "month")
+    history = UpsertTable(spark, f"{folder}/history", _mood_history(_mood_parts(readings, "")).schema, DAY_KEY, "week")
     for month, uploaded in monthly_uploads(readings):
         if history.needs(month):
-            changed = checkpoint(_mood_parts(uploaded, month))
-            mood_days.upsert(month, changed, _add_mood_parts)
-            history.upsert(month, checkpoint(_repaired_history(mood_days.read(), changed)))
-    return history.read().drop("month")
+            history.upsert(month, checkpoint(_repaired_days(history.read(), checkpoint(_mood_parts(uploaded, month)))))
+    mean = trailing_name(MOOD, HISTORY_DAYS)
+    return history.read().where(F.isnotnull(mean)).select(*DAY_KEY, MOOD, mean, "first_batch", "last_batch")

@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -42,3 +43,16 @@ def assert_same_rows(got: DataFrame | pa.Table, wanted: DataFrame | pa.Table) ->
 
 def rows_of(table: DataFrame) -> list[tuple]:
     return [tuple(row) for row in _sorted_rows(table.toArrow())]
+
+
+def read_frame(data_dir: str, name: str) -> pd.DataFrame:
+    return by_day(pd.read_parquet(f"{data_dir}/{name}.parquet"))
+
+
+def by_day(table: DataFrame | pa.Table | pd.DataFrame) -> pd.DataFrame:
+    """A table with a person and a date as a pandas frame in their order."""
+    if isinstance(table, DataFrame):
+        table = table.toArrow()
+    frame = table.to_pandas() if isinstance(table, pa.Table) else table
+    date = "obs_date" if "obs_date" in frame else "forecast_date"
+    return frame.sort_values(["person_id", date], kind="stable", ignore_index=True)

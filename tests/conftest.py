@@ -41,3 +41,9 @@ def empty_dir(tmp_path_factory):
     settings = ("variable_spec", "network_weights")
     tables = {name: rows if name in settings else [] for name, rows in awkward_tables().items()}
     return write_tables(tmp_path_factory.mktemp("empty"), **tables)
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request):
+    """Ordinary tables, then odd ones."""
+    return request.getfixturevalue(f"{request.param}_dir")
