@@ -1,6 +1,7 @@
 """The layout of training examples on the cluster."""
 
 import math
+from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -27,15 +28,30 @@ def shard(examples: DataFrame, fewest_rows: int = 4000) -> DataFrame:
     return checkpoint(drawn.repartition(n_shards, "draw").sortWithinPartitions("draw"))
 
 
+class Layout(NamedTuple):
+    """The size of a table of examples and the range of its labels; all 0 if it is empty."""
+
+    n_rows: int
+    n_inputs: int
+    lowest_label: float
+    highest_label: float
+
+    @classmethod
+    def of(cls, examples: DataFrame) -> "Layout":
+        """Measure the examples in one aggregate."""
+        found = examples.agg(F.count("*"), F.max(F.size("inputs")), F.min("label"), F.max("label")).first()
+        return cls(*(figure or 0 for figure in found))
+
+    @property
+    def n_classes(self) -> int:
+        """The number of classes, if the labels are classes. MLlib needs at least two."""
+        return max(int(self.highest_label) + 1, 2)
+
+
 def as_vectors(examples: DataFrame, n_inputs: int, n_classes: int = 0) -> DataFrame:
     """Add MLlib's ``features``. Declaring the sizes as metadata spares every fit the jobs that would look them up."""
-    rows = examples.select("*", array_to_vector("inputs").alias("features", metadata={"ml_attr": {"num_attrs": n_inputs}}))
+    features = array_to_vector("inputs").alias("features", metadata={"ml_attr": {"num_attrs": n_inputs}})
+    rows = examples.select("*", features)
     if n_classes:
         rows = rows.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": n_classes}})
     return rows
-
-
-def measure_examples(examples: DataFrame, classifies: bool) -> tuple[int, int]:
-    """The number of inputs, which is 0 without examples, and the number of classes, which is 0 for regression."""
-    n_inputs, last_class = examples.agg(F.max(F.size("inputs")), F.max("label")).first()
-    return n_inputs or 0, max(int(last_class or 0) + 1, 2) if classifies else 0

@@ -75,7 +75,7 @@ def neighbour_information(
     """
     points = jittered_points(table, features, target, keys)
     donors = points.select("group", "point", F.struct("row").alias("donor"))
-    found = NeighbourSearch(k + 1, _largest_difference).in_large_groups(points, donors, len(features), n_axes=2)
+    found = NeighbourSearch(k + 1, _largest_difference).join(points, donors, len(features), n_axes=2)
     radius = F.greatest(F.get("neighbours", k)["distance"], F.lit(1.0))
     balls = checkpoint(found.where(F.size("neighbours") > k).select("group", "point", radius.alias("radius")))
 

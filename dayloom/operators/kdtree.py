@@ -5,10 +5,14 @@ from collections.abc import Callable
 
 import numpy as np
 
+from dayloom.arrays import slices
+
 # Maps rows of coordinate differences, NaN where either side lacks the coordinate, to distances. It must not fall
 # when a difference grows in size, nor when a difference of 0 becomes NaN.
 Metric = Callable[[np.ndarray], np.ndarray]
 
+QUERIES_AT_ONCE = 512
+
 _LEAF = -1
 _LEAF_POINTS = 64
 _LEAVES_AT_ONCE = 1024
@@ -75,21 +79,29 @@ class KdTree:
 class PointIndex:
     """One task's points, indexed so that most are never looked at. Of equally near points the earlier wins."""
 
-    def __init__(self, points: np.ndarray, groups: np.ndarray, k: int, metric: Metric, slack: float) -> None:
+    def __init__(self, points: np.ndarray, groups: np.ndarray, k: int, metric: Metric, slack: float = 0.0) -> None:
         self.k, self.metric, self.stretch = k, metric, 1 + slack
         self.tree = KdTree(points, groups, groups.max() + 1, _LEAF_POINTS, k)
         leaves = self.tree.locate(points, groups)
-        self.by_leaf = np.argsort(leaves, kind="stable")
+        useful = np.delete(np.arange(len(points)), _surplus_copies(points, leaves, k))
+        self.by_leaf = useful[np.argsort(leaves[useful], kind="stable")]
         self.points = points[self.by_leaf]
-        self.sizes = np.bincount(leaves, minlength=len(self.tree.left))
+        self.sizes = np.bincount(leaves[useful], minlength=self.tree.n_nodes)
         self.starts = self.sizes.cumsum() - self.sizes
         filled = np.flatnonzero(self.sizes)
         low, high = (edge.reduceat(self.points, self.starts[filled]) for edge in (np.minimum, np.maximum))
         self.tree.enclose(filled, low, high)
 
     def nearest(self, queries: np.ndarray, groups: np.ndarray, radii: np.ndarray) -> list[np.ndarray]:
-        """Query, point and distance of each query's neighbours. Nearer leaves go first and shrink the radii."""
-        radii = radii.copy()
+        """Find up to k points within each query's group and radius. Returns query, point and distance."""
+        found = []
+        for part in slices(np.arange(len(queries)), QUERIES_AT_ONCE):
+            who, points, distances = self._search(queries[part], groups[part], radii[part])
+            found.append((part[who], points, distances))
+        return [np.concatenate(column) for column in zip(*found)]
+
+    def _search(self, queries: np.ndarray, groups: np.ndarray, radii: np.ndarray) -> list[np.ndarray]:
+        """Nearer leaves go first; what they hold shrinks ``radii`` and so rules out others."""
         best = [np.empty(0, int), np.empty(0, int), np.empty(0)]
         best = self._improve(best, queries, radii, np.arange(len(queries)), self.tree.locate(queries, groups))
         who, leaves, bounds = self.tree.reach(queries, groups, radii / self.stretch, self.metric)
@@ -117,6 +129,14 @@ class PointIndex:
         return [who[kept], points[kept], distances[kept]]
 
 
+def _surplus_copies(points: np.ndarray, leaves: np.ndarray, k: int) -> np.ndarray:
+    """Equal points can't be split into leaves, but only the first k of them can ever be chosen. Name the others."""
+    crowded = np.flatnonzero(np.bincount(leaves)[leaves] > _LEAF_POINTS)
+    identities = np.column_stack([np.nan_to_num(points[crowded], nan=np.inf), leaves[crowded]])
+    order = np.lexsort(identities.T)
+    return crowded[order[k:][(identities[order[k:]] == identities[order[:-k]]).all(axis=1)]]
+
+
 def _even_split(points: np.ndarray, smallest_side: int) -> tuple[int, float] | None:
     """The axis and cut nearest the median, on the widest axis that allows one; ties are never separated."""
     for axis in np.argsort(-points.var(axis=0)):

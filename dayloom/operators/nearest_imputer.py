@@ -1,24 +1,28 @@
 """Fill a missing daily measure from the most similar days that have it (Troyanskaya et al., Bioinformatics 2001).
 
-Days are compared on the ``incomplete`` and the ``complete`` columns, unscaled. The distance is
+The ``compared`` columns, unscaled, include those to be filled and at least one without gaps. The distance is
 sqrt(p / m * sum of squared differences) over the m of all p columns that both days have. Filled values are never
 used to fill others.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dayloom.operators.kdtree import PointIndex
 from dayloom.operators.neighbours import NeighbourSearch
 from dayloom.operators.skew import attach
-from dayloom.spec import DAY_KEY, PERSON
+from dayloom.spec import DATE, DAY_KEY, PERSON
 from dayloom.workspace import checkpoint
 
 N_DONORS = 5
 
+_BUNDLE_ROWS = 2000
+
 
 def distance_with_gaps(differences: np.ndarray) -> np.ndarray:
     """Euclidean distance, scaled up for the coordinates that are missing."""
@@ -33,61 +37,74 @@ def distance_to_six_decimals(differences: np.ndarray) -> np.ndarray:
     return distance_with_gaps(differences).round(6)
 
 
-@dataclass(frozen=True)
-class NearestImputer:
-    """Which columns to fill and to compare, and how to search. Ties go to the smaller person, then the earlier date.
+EXACT_SEARCH = NeighbourSearch(N_DONORS, distance_to_six_decimals)
+
+
+def find_donors(
+    days: DataFrame, columns: Sequence[str], compared: Sequence[str], search: NeighbourSearch = EXACT_SEARCH
+) -> DataFrame:
+    """For each gap in ``columns`` that has donors of any person: ``measure_name``, ``neighbours``, ``filled_value``."""
+    nan = F.lit(float("nan"))
+    measured = days.select(*DAY_KEY, *compared, F.posexplode(F.array(*columns)).alias("group", "value"))
+    # The column that is being filled never counts towards a distance.
+    hidden = measured.withColumns({name: F.when(F.col("group") != at, F.col(name)) for at, name in enumerate(columns)})
+    cells = hidden.select(*DAY_KEY, "group", "value", F.array(*(F.coalesce(name, nan) for name in compared)).alias("point"))
+    gaps = cells.where(F.isnull("value")).drop("value")
+
+    # Days that are equal in every measure, such as those with the phone off, can be a large part of the table.
+    # Together they ask once, and only the first k of them can ever be chosen. The hash only speeds up the sort.
+    copies = Window.partitionBy(F.xxhash64("point"), "group", "point").orderBy(*DAY_KEY)
+    given = cells.where(F.isnotnull("value")).withColumn("copy_no", F.row_number().over(copies))
+    donors = given.where(F.col("copy_no") <= search.k).select("group", "point", F.struct(*DAY_KEY, "value").alias("donor"))
+    found = search.join(gaps.select("group", "point").distinct(), donors, len(columns), len(compared))
+
+    total = F.aggregate("neighbours.donor.value", F.lit(0.0), lambda so_far, value: so_far + value)
+    return attach(gaps, checkpoint(found), ["group", "point"]).select(
+        *DAY_KEY,
+        F.get(F.lit(list(columns)), "group").alias("measure_name"),
+        "neighbours",
+        (total / F.size("neighbours")).alias("filled_value"),
+    )
+
+
+def fill_from_nearest(
+    days: DataFrame, columns: Sequence[str], compared: Sequence[str], search: NeighbourSearch = EXACT_SEARCH
+) -> DataFrame:
+    """Fill ``columns`` from the nearest days of any person; ties go to the smaller person, then the earlier date."""
+    fills = find_donors(days, columns, compared, search).groupBy(*DAY_KEY).agg(
+        *(F.max(F.when(F.col("measure_name") == name, F.col("filled_value"))).alias(f"fill_{name}") for name in columns)
+    )
+    completed = {name: F.coalesce(name, f"fill_{name}") for name in columns}
+    return days.join(fills, list(DAY_KEY), "left").withColumns(completed).select(*days.columns)
+
+
+def fill_from_own_days(days: DataFrame, columns: Sequence[str], compared: Sequence[str], k: int = N_DONORS) -> DataFrame:
+    """Fill ``columns`` from the same person's nearest days, the earlier on ties, or else with the overall mean.
 
-    With ``own_days``, donors are the same person's days, and a cell without any gets its column's overall mean.
+    The calendar bounds a person's rows, so one shuffle brings each small bundle of people to one task.
     """
 
-    incomplete: Sequence[str]
-    complete: Sequence[str]
-    own_days: bool = False
-    search: NeighbourSearch = NeighbourSearch(N_DONORS, distance_to_six_decimals)
-
-    def donors(self, days: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-        """For each missing cell of ``columns`` that has donors: ``measure_name``, ``neighbours``, ``filled_value``."""
-        columns = list(columns or self.incomplete)
-        cells = days.select(*DAY_KEY, F.inline(F.array(*(self._cell(at, name) for at, name in enumerate(columns)))))
-        missing = cells.where(F.col("value").isNull()).drop("value")
-
-        # Days that are equal in every measure, such as those with the phone off, can be a large part of the table.
-        # Together they ask once, and only the first k of them can ever be chosen. The hash only speeds up the sort.
-        queries = missing.select("group", "point").distinct()
-        copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("point"), "group", "point").orderBy(*DAY_KEY))
-        given = cells.where(F.col("value").isNotNull()).withColumn("copy_no", copy_no)
-        candidates = given.where(F.col("copy_no") <= self.search.k).select(
-            "group", "point", F.struct(*DAY_KEY, "value").alias("donor")
-        )
-        if self.own_days:
-            found = self.search.in_small_groups(queries, candidates)
-        else:
-            n_axes = len(self.incomplete) + len(self.complete)
-            found = self.search.in_large_groups(queries, candidates, len(columns), n_axes)
-
-        total = F.aggregate("neighbours.donor.value", F.lit(0.0), lambda so_far, value: so_far + value)
-        return attach(missing, checkpoint(found), ["group", "point"]).select(
-            *DAY_KEY, "measure_name", "neighbours", (total / F.size("neighbours")).alias("filled_value")
-        )
-
-    def transform(self, days: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-        """Fill ``columns``, by default all incomplete ones. Given values never change."""
-        columns = list(columns or self.incomplete)
-        fills = self.donors(days, columns).groupBy(*DAY_KEY).agg(
-            F.map_from_entries(F.collect_list(F.struct("measure_name", "filled_value"))).alias("fills")
-        )
-        fallbacks = days.agg(*map(F.avg, columns)).first() if self.own_days else [None] * len(columns)
-        completed = {
-            column: F.coalesce(column, F.col("fills")[column], F.lit(fallback))
-            for column, fallback in zip(columns, fallbacks)
-        }
-        return days.join(fills, list(DAY_KEY), "left").withColumns(completed).drop("fills")
-
-    def _cell(self, number: int, column: str) -> Column:
-        """A day as seen by the search for one column, which itself never counts towards a distance."""
-        nan = F.lit(float("nan"))
-        point = F.array(*(nan if name == column else F.coalesce(name, nan) for name in (*self.incomplete, *self.complete)))
-        group = F.concat(F.lit(f"{number}:"), F.col(PERSON)) if self.own_days else F.lit(number)
-        return F.struct(
-            F.lit(column).alias("measure_name"), F.col(column).alias("value"), group.alias("group"), point.alias("point")
-        )
+    def fill_bundle(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by(DATE)
+        people = np.asarray(pc.index_in(rows[PERSON], pc.unique(rows[PERSON])))
+        points = np.column_stack([np.asarray(rows[name]) for name in compared])
+        for name in columns:
+            others = np.where(np.equal(compared, name), np.nan, points)
+            completed = _fill_within_groups(np.asarray(rows[name]), others, people, k)
+            rows = rows.set_column(rows.column_names.index(name), name, pa.array(completed, mask=np.isnan(completed)))
+        return rows.drop_columns("bundle")
+
+    n_days, *means = days.agg(F.count("*"), *map(F.avg, columns)).first()
+    bundled = days.withColumn("bundle", F.pmod(F.xxhash64(PERSON), F.lit(n_days // _BUNDLE_ROWS + 1)))
+    filled = bundled.groupBy("bundle").applyInArrow(fill_bundle, days.schema)
+    return filled.withColumns({name: F.coalesce(name, F.lit(mean)) for name, mean in zip(columns, means)})
+
+
+def _fill_within_groups(values: np.ndarray, points: np.ndarray, groups: np.ndarray, k: int) -> np.ndarray:
+    given, completed = ~np.isnan(values), values.copy()
+    fillable = ~given & np.isin(groups, groups[given])
+    if fillable.any():
+        index = PointIndex(points[given], groups[given], k, distance_to_six_decimals)
+        who, donors, _ = index.nearest(points[fillable], groups[fillable], np.full(fillable.sum(), np.inf))
+        completed[fillable] = np.bincount(who, values[given][donors]) / np.bincount(who)
+    return completed

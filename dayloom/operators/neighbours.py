@@ -1,12 +1,12 @@
 """An exact k-nearest-neighbour join that never forms all pairs.
 
-Both sides have a ``group``, within which neighbours are sought, and a ``point``: a list of doubles with NaN for
-missing coordinates. Donors also carry a struct ``donor``, whose fields break ties in their order. The result is
-each query row, which must be distinct, with ``neighbours``: up to k structs of distance and donor, nearest first.
-A query without any donor in its group is left out.
+Both sides have a ``point``, a list of doubles with NaN for missing coordinates, and a ``group``, numbered from 0,
+which lets a few separate searches share the same jobs. Donors also carry a struct ``donor``, whose fields break ties
+in their order. The result is each query row, which must be distinct, with ``neighbours``: up to k structs of
+distance and donor, nearest first. A query without any donor in its group is left out.
 
-Donors are shuffled into cells, and a query visits only the cells that can hold one of its neighbours, as in
-Lu et al., "Efficient processing of k nearest neighbor joins using MapReduce" (VLDB 2012).
+Donors are shuffled into cells of nearby points, and a query visits only the cells that can hold one of its
+neighbours, as in Lu et al., "Efficient processing of k nearest neighbor joins using MapReduce" (VLDB 2012).
 """
 
 import math
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from dayloom.arrays import slices, to_matrix
-from dayloom.operators.kdtree import KdTree, Metric, PointIndex
+from dayloom.operators.kdtree import QUERIES_AT_ONCE, KdTree, Metric, PointIndex
 from dayloom.operators.skew import spread_groups
 from dayloom.workspace import broadcast, checkpoint
 
@@ -29,8 +29,8 @@ from dayloom.workspace import broadcast, checkpoint
 MAX_CELLS = 16_384
 SAMPLE_PER_CELL = 32
 
-_CELL_ROWS = (1024, 32_768)
-_QUERIES_AT_ONCE = 512
+_CELL_ROWS = (2048, 16_384)
+_CELLS_PER_CORE = 8
 
 
 @dataclass(frozen=True)
@@ -52,14 +52,8 @@ class NeighbourSearch:
     cell_rows: int | None = None
     task_rows: int = 65_536
 
-    def in_small_groups(self, queries: DataFrame, donors: DataFrame) -> DataFrame:
-        """Search among many groups, such as people. A cell holds whole groups, so one visit is enough."""
-        rows = checkpoint(_together(queries.withColumn("radius", F.lit(math.inf)), donors))
-        cell = F.pmod(F.xxhash64("group"), F.lit(self._count_cells(rows, rows.count())))
-        return self._keep_nearest(self._visit(rows.withColumn("cell", cell)))
-
-    def in_large_groups(self, queries: DataFrame, donors: DataFrame, n_groups: int, n_axes: int) -> DataFrame:
-        """Search among a few groups, numbered from 0, each of which is cut into cells of nearby points.
+    def join(self, queries: DataFrame, donors: DataFrame, n_groups: int, n_axes: int) -> DataFrame:
+        """Give each query its ``neighbours``.
 
         A query first visits the cell that it falls in. The k-th neighbour there gives a radius, and a second visit
         goes to those other cells whose bounding box lies within it.
@@ -84,15 +78,12 @@ class NeighbourSearch:
         away = self._visit(_together(checkpoint(self._route(at_home, tree)), donors))
         return self._keep_nearest(at_home.unionByName(away))
 
-    def _count_cells(self, rows: DataFrame, n_rows: int) -> int:
-        to_fill_cluster = n_rows // (2 * rows.sparkSession.sparkContext.defaultParallelism)
-        cell_rows = self.cell_rows or int(np.clip(to_fill_cluster, *_CELL_ROWS))
-        return min(n_rows // cell_rows + 1, MAX_CELLS)
-
     def _draw_cells(self, donors: DataFrame, n_groups: int, n_axes: int) -> KdTree:
         """A sample of the donors places the borders, so no cell is empty. It has no say in the result."""
         n_donors = donors.count()
-        share = min(1.0, SAMPLE_PER_CELL * self._count_cells(donors, n_donors) / max(n_donors, 1))
+        to_fill_cluster = n_donors // (_CELLS_PER_CORE * donors.sparkSession.sparkContext.defaultParallelism)
+        n_cells = min(n_donors // (self.cell_rows or int(np.clip(to_fill_cluster, *_CELL_ROWS))) + 1, MAX_CELLS)
+        share = min(1.0, SAMPLE_PER_CELL * n_cells / max(n_donors, 1))
         sample = donors.select("point", "group").sample(share, seed=0).toArrow()
         points = to_matrix(sample["point"]) if sample.num_rows else np.empty((0, n_axes))
         return KdTree(points, np.asarray(sample["group"]), n_groups, 3 * SAMPLE_PER_CELL // 2, self.k)
@@ -104,7 +95,7 @@ class NeighbourSearch:
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             boxes = cells()
             for batch in batches:
-                for part in slices(batch, _QUERIES_AT_ONCE):
+                for part in slices(batch, QUERIES_AT_ONCE):
                     points, radii = to_matrix(part["point"]), np.asarray(part["radius"]) / stretch
                     who, reached, _ = boxes.reach(points, np.asarray(part["group"]), radii, metric)
                     yield part.take(who).append_column("cell", pa.array(reached))
@@ -155,18 +146,10 @@ def _search_block(queries: pa.Table, donors: pa.Table, k: int, metric: Metric, s
     """Add to one task's queries their ``neighbours`` among its donors."""
     fields = pa.Table.from_struct_array(donors["donor"])
     donors = donors.take(pc.sort_indices(fields, [(name, "ascending") for name in fields.column_names]))
-    names = pc.unique(donors["group"])
-    queries = queries.filter(pc.is_in(queries["group"], names))
-    index = PointIndex(to_matrix(donors["point"]), np.asarray(pc.index_in(donors["group"], names)), k, metric, slack)
-
-    counts, chosen, distances = [np.zeros(1, int)], [np.empty(0, int)], [np.empty(0)]
-    for part in slices(queries, _QUERIES_AT_ONCE):
-        groups = np.asarray(pc.index_in(part["group"], names))
-        who, donor, distance = index.nearest(to_matrix(part["point"]), groups, np.asarray(part["radius"]))
-        counts.append(np.bincount(who, minlength=part.num_rows))
-        chosen.append(donor)
-        distances.append(distance)
-    found = [np.concatenate(distances), donors["donor"].take(np.concatenate(chosen)).combine_chunks()]
-    offsets = np.concatenate(counts).cumsum().astype(np.int32)
+    index = PointIndex(to_matrix(donors["point"]), np.zeros(len(donors), int), k, metric, slack)
+    points, radii = to_matrix(queries["point"]), np.asarray(queries["radius"])
+    who, chosen, distances = index.nearest(points, np.zeros(len(queries), int), radii)
+    found = [distances, donors["donor"].take(chosen).combine_chunks()]
+    offsets = np.searchsorted(who, np.arange(len(queries) + 1)).astype(np.int32)
     neighbours = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(found, ["distance", "donor"]))
     return queries.append_column("neighbours", neighbours)

@@ -1,7 +1,5 @@
 """The whole chain, from the raw log through training to a stored forecast of each person's next mood."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +8,11 @@ from dayloom.models.forest import Forest
 from dayloom.operators.history import by_date, days_with_history, means_of, trailing_name, windows_to_forecast
 from dayloom.operators.regression_imputer import RegressionImputer
 from dayloom.plans.forests import INPUTS, REGRESSORS
-from dayloom.plans.shared import capped_mood_days, to_features
+from dayloom.plans.shared import capped_mood_days
+from dayloom.plans.training_tables import completed_features
 from dayloom.sources.stages import store
 from dayloom.sources.tables import read_log, read_measures
-from dayloom.spec import DATE, DAY_KEY, PERSON, Measure
+from dayloom.spec import DATE, DAY_KEY, PERSON
 from dayloom.study import FEATURES, HISTORY_DAYS, IMPUTED, MOOD, TOTALS
 from dayloom.workspace import checkpoint, output_folder
 
@@ -26,7 +25,7 @@ def forecast_next_day_mood(spark: SparkSession, data_dir: str, out_dir: str | No
     folder, measures = output_folder(spark, out_dir, "forecast"), read_measures(spark, data_dir)
     days = checkpoint(capped_mood_days(read_log(spark, data_dir), measures))
     imputer = RegressionImputer.fit(days, IMPUTED, TOTALS)
-    features = _features(days, imputer, measures)
+    features = completed_features(days, imputer, measures)
 
     examples = days_with_history(features, means_of([MOOD, *FEATURES], HISTORY_DAYS), HISTORY_DAYS)
     examples = examples.select(*DAY_KEY, F.array(*INPUTS).alias("inputs"), F.col(MOOD).alias("label"))
@@ -41,15 +40,10 @@ def forecast_with_saved_model(spark: SparkSession, data_dir: str, out_dir: str)
     """Replace the ``forecast`` in ``out_dir`` by one for the current log, from the imputer and forest saved there."""
     measures = read_measures(spark, data_dir)
     imputer = RegressionImputer.from_table(spark.read.parquet(f"{out_dir}/imputer"))
-    features = _features(capped_mood_days(read_log(spark, data_dir), measures), imputer, measures)
+    features = completed_features(capped_mood_days(read_log(spark, data_dir), measures), imputer, measures)
     return store(_forecast(features, Forest.load(spark, f"{out_dir}/forest")), f"{out_dir}/forecast")
 
 
-def _features(days: DataFrame, imputer: RegressionImputer, measures: Sequence[Measure]) -> DataFrame:
-    """A measure that the imputer never saw can't be predicted; as a constant 0 it has no say in the forest."""
-    return to_features(imputer.transform(days).fillna(0.0, list(IMPUTED)), measures)
-
-
 def _forecast(features: DataFrame, forest: Forest) -> DataFrame:
     marked = features.withColumn("is_latest", F.lead(DATE).over(by_date()).isNull())
     latest = windows_to_forecast(marked, means_of([MOOD, *FEATURES], HISTORY_DAYS), HISTORY_DAYS).where("is_latest")

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from dayloom.functions.values import add_up
 from dayloom.operators.correlation import rank_correlations
 from dayloom.operators.distributions import histogram, to_long
-from dayloom.operators.nearest_imputer import N_DONORS, NearestImputer, distance_with_gaps
+from dayloom.operators.nearest_imputer import (
+    N_DONORS,
+    distance_with_gaps,
+    fill_from_nearest,
+    fill_from_own_days,
+    find_donors,
+)
 from dayloom.operators.neighbours import NeighbourSearch
 from dayloom.operators.regression_imputer import RegressionImputer
 from dayloom.plans.distributions import MEASURE_BINS
@@ -17,6 +23,8 @@ from dayloom.spec import DATE, DAY_KEY, PERSON
 from dayloom.study import IMPUTED, MOOD, TOTALS
 from dayloom.workspace import checkpoint, output_folder
 
+COMPARED = (*IMPUTED, *TOTALS)
+
 # How much farther than the true fifth-nearest day a nearly nearest donor may be, as a share of that distance.
 # At this value about 99 donors in 100 are among the true five; at 0.75 it is only 91 on large tables.
 DONOR_SLACK = 0.3
@@ -35,19 +43,19 @@ def impute_iterative(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def impute_nearest_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill each gap with the mean of the five most similar days, of any person, that have the measure."""
     days = read_table(spark, data_dir, "day_panel")
-    return NearestImputer(IMPUTED, TOTALS).transform(days).select(*DAY_KEY, *IMPUTED)
+    return fill_from_nearest(days, IMPUTED, COMPARED).select(*DAY_KEY, *IMPUTED)
 
 
 def impute_nearest_own_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill each gap from the same person's five most similar days or, without any, with the overall mean."""
     days = read_table(spark, data_dir, "day_panel")
-    return NearestImputer(IMPUTED, TOTALS, own_days=True).transform(days).select(*DAY_KEY, *IMPUTED)
+    return fill_from_own_days(days, IMPUTED, COMPARED).select(*DAY_KEY, *IMPUTED)
 
 
 def approx_nearest_day_imputation(spark: SparkSession, data_dir: str, slack: float = DONOR_SLACK) -> DataFrame:
     """Fill each gap from five nearly nearest days, which halves the comparisons, and name these donors."""
-    imputer = NearestImputer(IMPUTED, TOTALS, search=NeighbourSearch(N_DONORS, distance_with_gaps, slack))
-    cells = imputer.donors(read_table(spark, data_dir, "day_panel"))
+    search = NeighbourSearch(N_DONORS, distance_with_gaps, slack)
+    cells = find_donors(read_table(spark, data_dir, "day_panel"), IMPUTED, COMPARED, search)
     return cells.select("*", F.posexplode("neighbours").alias("place", "neighbour")).select(
         *DAY_KEY,
         "measure_name",
@@ -63,7 +71,7 @@ def compare_imputers(spark: SparkSession, data_dir: str, measure: str = "average
     """Compare both imputers on the mood days: the histogram of filled-in activity and its rank correlation with mood."""
     days, methods = with_mood(read_table(spark, data_dir, "day_panel")), ["iterative", "nearest"]
     by_regression = RegressionImputer.fit(days, IMPUTED, TOTALS).filled(measure)
-    both = NearestImputer(IMPUTED, TOTALS).transform(days.withColumn("iterative", by_regression), [measure])
+    both = fill_from_nearest(days.withColumn("iterative", by_regression), [measure], COMPARED)
     completed = checkpoint(both.select(*DAY_KEY, MOOD, "iterative", F.col(measure).alias("nearest")))
 
     correlations = rank_correlations(completed, [MOOD, *methods], DAY_KEY).where(F.col("column_a") == MOOD)

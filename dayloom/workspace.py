@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-CONCURRENT_ACTIONS = 8
+CONCURRENT_ACTIONS = 10
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")

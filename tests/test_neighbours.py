@@ -6,36 +6,43 @@ import numpy as np
 import pytest
 
 from dayloom.operators.information import jittered_points, neighbour_information
-from dayloom.operators.nearest_imputer import NearestImputer, distance_to_six_decimals
+from dayloom.operators.nearest_imputer import distance_to_six_decimals, fill_from_nearest, fill_from_own_days
 from dayloom.operators.neighbours import NeighbourSearch
-from dayloom.plans import imputation_sql
-from dayloom.plans.imputation import DONOR_SLACK, approx_nearest_day_imputation
+from dayloom.plans.imputation import COMPARED, DONOR_SLACK, approx_nearest_day_imputation, impute_nearest_own_days
+from dayloom.plans.imputation_sql import FILLED_FROM_NEAREST_DAYS, FILLED_FROM_OWN_DAYS
 from dayloom.plans.relations import mutual_information_unbinned
 from dayloom.sources.tables import read_table
 from dayloom.spec import DAY_KEY
-from dayloom.study import FEATURES, IMPUTED, MOOD, TOTALS
+from dayloom.study import FEATURES, IMPUTED, MOOD
 from dayloom.workspace import small_table
 from tests.compare import assert_same_rows, by_day, read_frame, rows_of, run_sql
-from tests.tables import day
+from tests.tables import awkward_tables, day, write_tables
 
 
-@pytest.mark.parametrize("own_days", [False, True])
-def test_tiny_cells_and_salted_tasks_find_the_same_donors(spark, awkward_dir, own_days):
+def test_tiny_cells_and_salted_tasks_find_the_same_donors(spark, awkward_dir):
     search = NeighbourSearch(5, distance_to_six_decimals, cell_rows=20, task_rows=8)
-    filled = NearestImputer(IMPUTED, TOTALS, own_days, search).transform(read_table(spark, awkward_dir, "day_panel"))
-    statement = imputation_sql.FILLED_FROM_OWN_DAYS if own_days else imputation_sql.FILLED_FROM_NEAREST_DAYS
-    assert_same_rows(filled.select(*DAY_KEY, *IMPUTED), run_sql(statement, awkward_dir))
+    filled = fill_from_nearest(read_table(spark, awkward_dir, "day_panel"), IMPUTED, COMPARED, search)
+    assert_same_rows(filled.select(*DAY_KEY, *IMPUTED), run_sql(FILLED_FROM_NEAREST_DAYS, awkward_dir))
 
 
-def test_fewer_donors_than_wanted_or_none(spark):
+def test_one_person_with_very_many_equal_days(spark, tmp_path):
+    rows = [("a", day(at), *row[2:]) for at, row in enumerate(awkward_tables()["day_panel"])]
+    rows += [("a", day(-at), 7.0, None, None, None if at % 3 else at / 500, *[0.0] * 15) for at in range(1, 500)]
+    data_dir = write_tables(tmp_path, day_panel=rows)
+    assert_same_rows(impute_nearest_own_days(spark, data_dir), run_sql(FILLED_FROM_OWN_DAYS, data_dir))
+
+
+@pytest.mark.parametrize("fill", [fill_from_nearest, fill_from_own_days])
+def test_fewer_donors_than_wanted_or_none(spark, fill):
     rows = [("a", day(n), x, y, None) for n, (x, y) in enumerate([(1.0, 10.0), (2.0, 20.0), (9.0, 90.0), (1.4, None)])]
     days = small_table(spark, rows, "person_id string, obs_date date, x double, y double, z double")
-    assert rows_of(NearestImputer(["y", "z"], ["x"]).transform(days))[-1] == ("a", day(3), 1.4, 40.0, None)
+    assert rows_of(fill(days, ["y", "z"], ["x", "y", "z"]))[-1] == ("a", day(3), 1.4, 40.0, None)
 
 
 def test_nearly_nearest_donors_are_mostly_the_nearest_and_never_far(spark, data_dir):
     days = read_frame(data_dir, "day_panel")
-    points, place = days[[*IMPUTED, *TOTALS]].to_numpy(), {key: at for at, key in enumerate(zip(days.person_id, days.obs_date))}
+    points = days[list(COMPARED)].to_numpy()
+    place = {key: at for at, key in enumerate(zip(days.person_id, days.obs_date))}
     cells = by_day(approx_nearest_day_imputation(spark, data_dir)).sort_values("donor_no").groupby([*DAY_KEY, "measure_name"])
     assert cells.ngroups == np.isnan(points).sum()
     hits = []
