@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 _LONGEST_SPAN = 4e11
 
 
+def local_time(text: str) -> Column:
+    """A constant clock time. ``lit`` would read a ``datetime`` as an instant in this machine's zone."""
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def time_of_day(time: Column) -> Column:
     """The time as ``HH:mm:ss.SSSSSS``. ``date_format`` would move times that daylight saving skips."""
     clock = F.substring_index(time.cast("string"), " ", -1)
@@ -21,9 +26,7 @@ def clock_number(time: Column) -> Column:
 def add_seconds(time: Column, seconds: Column) -> Column:
     """Move a time by seconds, to the nearest microsecond; null if that leaves the years 1 to 9999."""
     moved = time + F.expr("INTERVAL '1' SECOND") * F.when(F.abs(seconds) < _LONGEST_SPAN, seconds)
-    earliest = F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
-    latest = F.expr("TIMESTAMP_NTZ '9999-12-31 23:59:59.999999'")
-    return F.when(moved.between(earliest, latest), moved)
+    return F.when(moved.between(local_time("0001-01-01"), local_time("9999-12-31 23:59:59.999999")), moved)
 
 
 def month_of(time: Column) -> Column:

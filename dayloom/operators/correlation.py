@@ -63,7 +63,8 @@ def rank_correlations(table: DataFrame, columns: Sequence[str], keys: Sequence[s
     """
     pairs = _rankings(table, columns)
     rankings = list(dict.fromkeys(ranking for pair in pairs.values() for ranking in pair))
-    partners = list(dict.fromkeys(partner for _, partner in rankings))
+    # Each value is counted once per partner, among the rows that have the partner; the first slot counts all rows.
+    partners = list(dict.fromkeys([None, *(partner for _, partner in rankings)]))
     slots = range(len(partners))
 
     given = F.array(*map(_is_given, partners)).alias("given")
@@ -73,13 +74,13 @@ def rank_correlations(table: DataFrame, columns: Sequence[str], keys: Sequence[s
     amounts = {f"upto{at}": F.col(f"n{at}") for at in slots}
     totals = running_totals(counts, ["column"], ["value"], amounts, are_small=table.count() <= ROWS_PER_KEY)
     average_ranks = F.array(*(F.col(f"upto{at}") - (F.col(f"n{at}") - 1) / 2 for at in slots))
-    value_ranks = checkpoint(totals.select("column", "value", average_ranks.alias("ranks")))
+    value_ranks = checkpoint(totals.select("column", "value", "n0", average_ranks.alias("ranks")))
 
     def rank(column: str, partner: str | None) -> Column:
         at = partners.index(partner)
         return F.expr(f"max(IF(column = {columns.index(column)} AND given[{at}], ranks[{at}], NULL))")
 
-    ranked = attach(cells, value_ranks, ["column", "value"]).groupBy(*keys).agg(
+    ranked = attach(cells, value_ranks, ["column", "value"], counted_in="n0").groupBy(*keys).agg(
         F.array(*(rank(*ranking) for ranking in rankings)).alias("ranks")
     )
     # One narrow aggregate by pair of columns compiles to fast code; hundreds of aggregates side by side don't.

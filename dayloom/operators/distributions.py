@@ -44,8 +44,8 @@ def histogram(values: DataFrame, keys: Sequence[str], n_bins: int) -> DataFrame:
 def with_fences(rows: DataFrame, quartiles: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to each row its group's ``low_fence`` and ``high_fence``, from checkpointed ``q1`` and ``q3``."""
     reach = FENCE_REACH * (F.col("q3") - F.col("q1"))
-    fences = quartiles.select(*keys, (F.col("q1") - reach).alias("low_fence"), (F.col("q3") + reach).alias("high_fence"))
-    return attach(rows, fences, keys)
+    low, high = F.col("q1") - reach, F.col("q3") + reach
+    return attach(rows, quartiles.select(*keys, low.alias("low_fence"), high.alias("high_fence")), keys)
 
 
 def box_figures(values: DataFrame, quartiles: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:

@@ -36,8 +36,8 @@ def with_runs(days: DataFrame) -> DataFrame:
 
 def keep_long_runs(days: DataFrame, shortest: int) -> DataFrame:
     """Keep the rows of runs of at least ``shortest`` days, with the columns of ``with_runs``."""
-    run_length = F.max("day_no").over(Window.partitionBy(PERSON, "run_start"))
-    return with_runs(days).withColumn("run_length", run_length).where(F.col("run_length") >= shortest).drop("run_length")
+    is_long = F.max("day_no").over(Window.partitionBy(PERSON, "run_start")) >= shortest
+    return with_runs(days).withColumn("is_long", is_long).where("is_long").drop("is_long")
 
 
 def merge_stretches(stretches: DataFrame, totals: Sequence[str] = ()) -> DataFrame:

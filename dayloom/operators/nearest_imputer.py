@@ -44,18 +44,19 @@ def find_donors(
     days: DataFrame, columns: Sequence[str], compared: Sequence[str], search: NeighbourSearch = EXACT_SEARCH
 ) -> DataFrame:
     """For each gap in ``columns`` that has donors of any person: ``measure_name``, ``neighbours``, ``filled_value``."""
-    nan = F.lit(float("nan"))
     measured = days.select(*DAY_KEY, *compared, F.posexplode(F.array(*columns)).alias("group", "value"))
     # The column that is being filled never counts towards a distance.
     hidden = measured.withColumns({name: F.when(F.col("group") != at, F.col(name)) for at, name in enumerate(columns)})
-    cells = hidden.select(*DAY_KEY, "group", "value", F.array(*(F.coalesce(name, nan) for name in compared)).alias("point"))
+    point = F.array(*(F.coalesce(name, F.lit(float("nan"))) for name in compared))
+    cells = hidden.select(*DAY_KEY, "group", "value", point.alias("point"))
     gaps = cells.where(F.isnull("value")).drop("value")
 
     # Days that are equal in every measure, such as those with the phone off, can be a large part of the table.
     # Together they ask once, and only the first k of them can ever be chosen. The hash only speeds up the sort.
     copies = Window.partitionBy(F.xxhash64("point"), "group", "point").orderBy(*DAY_KEY)
     given = cells.where(F.isnotnull("value")).withColumn("copy_no", F.row_number().over(copies))
-    donors = given.where(F.col("copy_no") <= search.k).select("group", "point", F.struct(*DAY_KEY, "value").alias("donor"))
+    donor = F.struct(*DAY_KEY, "value").alias("donor")
+    donors = given.where(F.col("copy_no") <= search.k).select("group", "point", donor)
     found = search.join(gaps.select("group", "point").distinct(), donors, len(columns), len(compared))
 
     total = F.aggregate("neighbours.donor.value", F.lit(0.0), lambda so_far, value: so_far + value)
@@ -78,7 +79,7 @@ def fill_from_nearest(
     return days.join(fills, list(DAY_KEY), "left").withColumns(completed).select(*days.columns)
 
 
-def fill_from_own_days(days: DataFrame, columns: Sequence[str], compared: Sequence[str], k: int = N_DONORS) -> DataFrame:
+def fill_from_own_days(days: DataFrame, columns: Sequence[str], compared: Sequence[str]) -> DataFrame:
     """Fill ``columns`` from the same person's nearest days, the earlier on ties, or else with the overall mean.
 
     The calendar bounds a person's rows, so one shuffle brings each small bundle of people to one task.
@@ -90,7 +91,7 @@ def fill_from_own_days(days: DataFrame, columns: Sequence[str], compared: Sequen
         points = np.column_stack([np.asarray(rows[name]) for name in compared])
         for name in columns:
             others = np.where(np.equal(compared, name), np.nan, points)
-            completed = _fill_within_groups(np.asarray(rows[name]), others, people, k)
+            completed = _fill_within_groups(np.asarray(rows[name]), others, people)
             rows = rows.set_column(rows.column_names.index(name), name, pa.array(completed, mask=np.isnan(completed)))
         return rows.drop_columns("bundle")
 
@@ -100,11 +101,11 @@ def fill_from_own_days(days: DataFrame, columns: Sequence[str], compared: Sequen
     return filled.withColumns({name: F.coalesce(name, F.lit(mean)) for name, mean in zip(columns, means)})
 
 
-def _fill_within_groups(values: np.ndarray, points: np.ndarray, groups: np.ndarray, k: int) -> np.ndarray:
+def _fill_within_groups(values: np.ndarray, points: np.ndarray, groups: np.ndarray) -> np.ndarray:
     given, completed = ~np.isnan(values), values.copy()
     fillable = ~given & np.isin(groups, groups[given])
     if fillable.any():
-        index = PointIndex(points[given], groups[given], k, distance_to_six_decimals)
+        index = PointIndex(points[given], groups[given], N_DONORS, distance_to_six_decimals)
         who, donors, _ = index.nearest(points[fillable], groups[fillable], np.full(fillable.sum(), np.inf))
         completed[fillable] = np.bincount(who, values[given][donors]) / np.bincount(who)
     return completed

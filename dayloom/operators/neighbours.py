@@ -128,8 +128,8 @@ class NeighbourSearch:
         settings = self.k, self.metric, self.slack
 
         def search(task: pa.Table) -> pa.Table:
-            is_query = pc.is_valid(task["radius"])
-            return _search_block(task.filter(is_query), task.filter(pc.invert(is_query)), *settings).select(schema.names)
+            queries, donors = (task.filter(pc.is_valid(task[side])) for side in ("radius", "donor"))
+            return _search_block(queries, donors, *settings).select(schema.names)
 
         return spread_groups(tasks, ["cell", "lane", "block"]).applyInArrow(search, schema)
 

@@ -44,8 +44,9 @@ def order_statistics(values: DataFrame, keys: Sequence[str], ranks: Mapping[str,
 
     # A bucket of ties needs no second look, however large it is.
     mixed = wanted.where(F.col("low") < F.col("high"))
-    tied = wanted.where(F.col("low").eqNullSafe(F.col("high"))).withColumns({"value": F.col("low"), "count": F.col("n")})
-    distinct = attach(bucketed, mixed, [*keys, "bucket"]).groupBy(*mixed.columns, "value").count().unionByName(tied)
+    tied = wanted.where(F.col("low").eqNullSafe(F.col("high"))).selectExpr("*", "low AS value", "n AS count")
+    candidates = attach(bucketed, mixed, [*keys, "bucket"], counted_in="n")
+    distinct = candidates.groupBy(*mixed.columns, "value").count().unionByName(tied)
     are_small = mixed.where(F.col("n") > ROWS_PER_KEY).isEmpty()
     ranked = running_totals(distinct, [*keys, "bucket"], ["value"], {"so_far": F.col("count")}, are_small)
 
@@ -79,7 +80,8 @@ def _count_buckets(bucketed: DataFrame, keys: Sequence[str]) -> DataFrame:
     off_centre = F.try_divide("total", "n") - F.col("mean_value")
     squares = F.sum(F.col("n") * (F.col("variance") + off_centre * off_centre)).over(group)
     squares = F.when(F.col("min_value") == F.col("max_value"), 0.0).otherwise(squares)
-    return buckets.withColumn("std_value", F.sqrt(F.try_divide(squares, F.col("n_values") - 1))).drop("total", "variance")
+    deviation = F.sqrt(F.try_divide(squares, F.col("n_values") - 1))
+    return buckets.withColumn("std_value", deviation).drop("total", "variance")
 
 
 def describe(values: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float] = QUARTILES) -> DataFrame:

@@ -24,6 +24,7 @@ MAX_STORED_STEPS = 10_000
 RIDGE = 0.01
 
 _CONSTANT_BELOW = 1e-12
+_STEP_SCHEMA = "step_no int, target string, weights array<double>, incomplete array<string>, complete array<string>"
 
 
 @dataclass(frozen=True)
@@ -87,8 +88,7 @@ class RegressionImputer:
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The regressions as a table to store."""
         rows = [(at, *step, self.incomplete, self.complete) for at, step in enumerate(self.steps)]
-        schema = "step_no int, target string, coefficients array<double>, incomplete array<string>, complete array<string>"
-        return small_table(spark, rows, schema)
+        return small_table(spark, rows, _STEP_SCHEMA)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "RegressionImputer":
@@ -96,7 +96,7 @@ class RegressionImputer:
         rows = sorted(collect_at_most(table, MAX_STORED_STEPS, "regressions"), key=lambda row: row.step_no)
         if not rows:
             return cls((), (), ())
-        steps = tuple((row.target, tuple(row.coefficients)) for row in rows)
+        steps = tuple((row.target, tuple(row.weights)) for row in rows)
         return cls(tuple(rows[0].incomplete), tuple(rows[0].complete), steps)
 
 

@@ -17,14 +17,20 @@ MAX_SALTS = 20_000
 _ROW_OVERHEAD = 64
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str], rows_per_key: int = ROWS_PER_KEY) -> DataFrame:
+def crowded_keys(
+    rows: DataFrame, keys: Sequence[str], rows_per_key: int = ROWS_PER_KEY, counted_in: str | None = None
+) -> DataFrame:
     """The ``key_hash`` and ``key_rows`` of keys too large for one task; always small enough to broadcast.
 
     If there are more than ``MAX_CROWDED_KEYS``, the largest are named. Each of the others then holds less than
-    that fraction of the rows, and callers treat it like any ordinary key, with the same result.
+    that fraction of the rows, and callers treat it like any ordinary key, with the same result. Rows that are
+    already counted by key name the column that they are ``counted_in``.
     """
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.count("*").alias("key_rows"))
-    return checkpoint(sizes.where(F.col("key_rows") > rows_per_key).orderBy(F.desc("key_rows")).limit(MAX_CROWDED_KEYS))
+    key_hash = F.xxhash64(*keys).alias("key_hash")
+    sizes = rows.select(key_hash, counted_in) if counted_in else rows.groupBy(key_hash).count()
+    large = sizes.toDF("key_hash", "key_rows").where(F.col("key_rows") > rows_per_key)
+    largest = large.orderBy(F.desc("key_rows")).limit(MAX_CROWDED_KEYS)
+    return checkpoint(largest.groupBy("key_hash").agg(F.sum("key_rows").alias("key_rows")))
 
 
 def _fits(table: DataFrame, n_bytes: int) -> bool:
@@ -39,6 +45,7 @@ def attach(
     figures: DataFrame,
     keys: Sequence[str],
     how: Literal["inner", "left"] = "inner",
+    counted_in: str | None = None,
     broadcast_bytes: int = BROADCAST_BYTES,
     rows_per_key: int = ROWS_PER_KEY,
 ) -> DataFrame:
@@ -46,12 +53,14 @@ def attach(
 
     The figures are measured first, so they should be checkpointed. If they are small they are broadcast. If not,
     the join shuffles: the rows of each crowded key are salted over many tasks and its figures are copied to all.
+    Figures that say how many rows each key has, in the column ``counted_in``, save the scan that would count them.
     """
     if _fits(figures, broadcast_bytes):
         return rows.join(F.broadcast(figures), list(keys), how)
 
     n_salts = F.least(F.ceil(F.col("key_rows") / rows_per_key), F.lit(MAX_SALTS))
-    crowded = crowded_keys(rows, keys, rows_per_key).select("key_hash", n_salts.alias("n_salts"))
+    crowded = crowded_keys(figures if counted_in else rows, keys, rows_per_key, counted_in)
+    crowded = crowded.select("key_hash", n_salts.alias("n_salts"))
 
     def with_salt_count(table: DataFrame) -> DataFrame:
         hashed = table.withColumn("key_hash", F.xxhash64(*keys))

@@ -38,11 +38,11 @@ def suspect_duration_records(
 
 
 def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List all records that share a person, time and variable, with the size of their key and the number of such keys."""
+    """List all records that share a person, time and variable, with their key's size and the number of such keys."""
     log = read_log(spark, data_dir).select(*RECORD_COLUMNS)
     repeated = checkpoint(log.groupBy(*RECORD_KEY).agg(F.count("*").alias("n_in_key")).where(F.col("n_in_key") > 1))
     n_keys = F.lit(repeated.count()).cast("bigint").alias("n_duplicate_keys")
-    return attach(log, repeated, RECORD_KEY).select(*RECORD_COLUMNS, "n_in_key", n_keys)
+    return attach(log, repeated, RECORD_KEY, counted_in="n_in_key").select(*RECORD_COLUMNS, "n_in_key", n_keys)
 
 
 def clean_and_cap_records(spark: SparkSession, data_dir: str) -> DataFrame:

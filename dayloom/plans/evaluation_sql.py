@@ -50,7 +50,8 @@ PER_CLASS_REPORT = f"""
 WITH {_CLASSES},
 counted AS (
     SELECT model_name, split_name, label, count(*) FILTER (actual_class = label) AS support,
-           count(*) FILTER (predicted_class = label) AS n_picked, count(*) FILTER (actual_class = label AND is_right) AS n
+           count(*) FILTER (predicted_class = label) AS n_picked,
+           count(*) FILTER (actual_class = label AND is_right) AS n
     FROM (SELECT *, unnest(labels) AS label FROM labelled) JOIN scored USING (model_name, split_name) GROUP BY ALL
 ),
 classes AS (

@@ -54,10 +54,8 @@ neighbours AS (
     SELECT sorted[hundredths // 100 + 1] AS below, sorted[(hundredths + 99) // 100 + 1] AS above, hundredths
     FROM positions
 ),
-labelled AS (
-    SELECT *, (SELECT list_sort(list(DISTINCT below + hundredths % 100 / 100 * (above - below))) FROM neighbours) AS edges
-    FROM moods
-)
+quantiles AS (SELECT DISTINCT below + hundredths % 100 / 100 * (above - below) AS edge FROM neighbours),
+labelled AS (SELECT *, (SELECT list(edge ORDER BY edge) FROM quantiles) AS edges FROM moods)
 SELECT person_id, obs_date, average_mood,
        CAST(greatest(len(list_filter(edges, lambda edge: edge < average_mood)), 1) AS INT) AS mood_class,
        edges[mood_class] AS class_low, coalesce(edges[mood_class + 1], edges[1]) AS class_high

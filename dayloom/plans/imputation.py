@@ -68,7 +68,7 @@ def approx_nearest_day_imputation(spark: SparkSession, data_dir: str, slack: flo
 
 
 def compare_imputers(spark: SparkSession, data_dir: str, measure: str = "average_activity") -> DataFrame:
-    """Compare both imputers on the mood days: the histogram of filled-in activity and its rank correlation with mood."""
+    """Compare both imputers on mood days, by the histogram of filled activity and its rank correlation with mood."""
     days, methods = with_mood(read_table(spark, data_dir, "day_panel")), ["iterative", "nearest"]
     by_regression = RegressionImputer.fit(days, IMPUTED, TOTALS).filled(measure)
     both = fill_from_nearest(days.withColumn("iterative", by_regression), [measure], COMPARED)

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from dayloom.sources.exports import HEADER_LINE, REASONS, parse_lines, read_export_files, refused_lines, valid_records
 from dayloom.sources.stages import store_all
 from dayloom.sources.tables import read_table
-from dayloom.workspace import output_folder
+from dayloom.workspace import checkpoint, output_folder
 
 
 def _ingest(lines: DataFrame, folder: str) -> DataFrame:
-    parsed = parse_lines(lines)
+    """Parsing is the costly step, so it runs once for both outputs; only refused lines keep their text."""
+    parsed = checkpoint(parse_lines(lines).withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text"))))
     return store_all({"events": valid_records(parsed), "quarantine": refused_lines(parsed)}, folder)["events"]
 
 
@@ -23,7 +24,7 @@ def ingest_log_export(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def ingest_export_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Do the same for exports that lie in ``data_dir`` as ``*.csv`` files instead of as a table of lines."""
+    """Load exports that lie in ``data_dir`` as ``*.csv`` files into the same ``events`` and ``quarantine``."""
     return _ingest(read_export_files(spark, f"{data_dir}/*.csv"), output_folder(spark, out_dir, "ingest"))
 
 

@@ -53,7 +53,8 @@ def coverage_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     variable = F.col(VARIABLE)
     declared = [name for measure in MEASURES for name in measure.variables]
     counts = [
-        F.count_if(variable.isin(*measure.variables)).alias("n_" + measure.name.partition("_")[2]) for measure in MEASURES
+        F.count_if(variable.isin(*measure.variables)).alias("n_" + measure.name.partition("_")[2])
+        for measure in MEASURES
     ]
     undeclared = F.count_if(~variable.isin(declared)).alias("n_undeclared")
     return read_log(spark, data_dir).groupBy(*DAY_KEY).agg(*counts, undeclared)

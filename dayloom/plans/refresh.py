@@ -1,15 +1,15 @@
 """Jobs that keep stored tables current as uploads arrive, one calendar month of arrivals at a time.
 
-A month is applied once, so run them when it is complete. Run again with the same ``out_dir``, they skip the months
-that are done and go on with the first that is not.
+Run again with the same ``out_dir``, after a stop or with a longer log, they take up just the records that arrived
+after the last finished batch.
 """
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayloom.functions.clock import month_of, week_of
+from dayloom.functions.clock import local_time, month_of, week_of
 from dayloom.operators.daily import reading_of
 from dayloom.operators.history import calendar_days, trailing_name, with_trailing_means
 from dayloom.plans.shared import cleaned, mood_readings
@@ -23,12 +23,23 @@ from dayloom.workspace import checkpoint, collect_at_most, output_folder
 MAX_MONTHS = 119_988
 
 
-def monthly_uploads(log: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    """Each month of arrival as ``yyyy-MM``, earliest first, with its records; the time range reaches the scan."""
+def pending_uploads(log: DataFrame, table: UpsertTable) -> Iterator[tuple[str, DataFrame]]:
+    """The records that ``table`` hasn't seen, as one named batch per month of arrival, earliest first.
+
+    A batch is named after its last arrival, so the last name tells where to go on. Time ranges reach the scan.
+    """
     received = F.col("received_at")
-    for (month,) in sorted(collect_at_most(log.select(month_of(received)).distinct(), MAX_MONTHS, "months")):
-        start, end = (F.add_months(F.lit(month), ahead).cast("timestamp_ntz") for ahead in (0, 1))
-        yield month.isoformat()[:7], log.where((received >= start) & (received < end))
+
+    def end_of(batch: str) -> Column:
+        return local_time(batch.replace("_", ":"))
+
+    applied = table.applied()
+    is_new = received > end_of(applied[-1]) if applied else F.lit(True)
+    months = log.where(is_new).groupBy(month_of(received)).agg(F.max(received))
+    for _, last_arrival in sorted(collect_at_most(months, MAX_MONTHS, "months")):
+        batch = last_arrival.isoformat(timespec="microseconds").replace(":", "_")
+        yield batch, log.where(is_new & (received <= end_of(batch)))
+        is_new = received > end_of(batch)
 
 
 def _daily_parts(records: DataFrame, measures: Sequence[Measure]) -> DataFrame:
@@ -59,19 +70,18 @@ def refresh_daily_table(spark: SparkSession, data_dir: str, out_dir: str | None
     def add_parts(parts: DataFrame) -> DataFrame:
         return _with_means(parts.groupBy(*DAY_KEY).agg(*merged), measures)
 
-    for month, records in monthly_uploads(log):
-        if daily.needs(month):
-            daily.upsert(month, checkpoint(_daily_parts(records, measures)), add_parts)
+    for batch, records in pending_uploads(log, daily):
+        daily.upsert(batch, checkpoint(_daily_parts(records, measures)), add_parts)
     return daily.read().select(*DAY_KEY, *MEASURE_NAMES, F.col("n_batches").cast("int"), "last_received")
 
 
-def _mood_parts(readings: DataFrame, month: str) -> DataFrame:
-    """One batch's share of each mood day, and the batches that first and last rated it."""
+def _mood_parts(readings: DataFrame) -> DataFrame:
+    """One batch's share of each mood day."""
     return readings.groupBy(*DAY_KEY).agg(
         F.sum(READING).alias("mood_sum"),
         F.count("*").alias("mood_count"),
-        F.lit(month).alias("first_rated"),
-        F.lit(month).alias("last_rated"),
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"),
     )
 
 
@@ -80,35 +90,43 @@ def _mood_history(parts: DataFrame) -> DataFrame:
     days = parts.repartition(PERSON).groupBy(*DAY_KEY).agg(
         F.sum("mood_sum").alias("mood_sum"),
         F.sum("mood_count").alias("mood_count"),
-        F.min("first_rated").alias("first_rated"),
-        F.max("last_rated").alias("last_rated"),
+        F.min("first_received").alias("first_received"),
+        F.max("last_received").alias("last_received"),
+        (F.sum("mood_sum") / F.sum("mood_count")).alias(MOOD),
     )
     all_six = calendar_days(-HISTORY_DAYS, 0)
-    return with_trailing_means(days.withColumn(MOOD, F.col("mood_sum") / F.col("mood_count")), [MOOD], HISTORY_DAYS).select(
-        "*",
-        F.max("first_rated").over(all_six).alias("first_batch"),
-        F.max("last_rated").over(all_six).alias("last_batch"),
-        week_of(F.col(DATE)).alias("week"),
+    return with_trailing_means(days, [MOOD], HISTORY_DAYS).withColumns(
+        {
+            "completed_at": F.max("first_received").over(all_six),
+            "changed_at": F.max("last_received").over(all_six),
+            "week": week_of(F.col(DATE)),
+        }
     )
 
 
 def _repaired_days(stored: DataFrame, parts: DataFrame) -> DataFrame:
     """The rows of the days in ``parts`` and of the five days after each, from only the stored weeks around them."""
-    first, last = parts.agg(week_of(F.date_sub(F.min(DATE), HISTORY_DAYS)), F.date_add(F.max(DATE), HISTORY_DAYS)).first()
-    nearby = stored.where(F.col("week").between(F.lit(first), F.lit(last))).select(*parts.columns)
-    affected = parts.select(PERSON, F.explode(F.sequence(DATE, F.date_add(DATE, HISTORY_DAYS))).alias(DATE))
-    return _mood_history(nearby.unionByName(parts)).join(affected, list(DAY_KEY), "left_semi")
+    first_week, last_date, first_arrival = parts.agg(
+        week_of(F.date_sub(F.min(DATE), HISTORY_DAYS)),
+        F.date_add(F.max(DATE), HISTORY_DAYS),
+        F.min("first_received").cast("string"),
+    ).first()
+    nearby = stored.where(F.col("week").between(first_week, last_date)).select(*parts.columns)
+    return _mood_history(nearby.unionByName(parts)).where(F.col("changed_at") >= local_time(first_arrival))
 
 
 def refresh_mood_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the stored five-day mood ``history`` current, repairing the rows whose window a late rating changes.
 
-    The table also holds the mood days whose window isn't complete yet; the complete ones are returned.
+    The table also holds the mood days whose window isn't complete yet. The complete ones are returned, with the
+    months in which their window was completed and last changed.
     """
     readings, folder = mood_readings(read_log(spark, data_dir)), output_folder(spark, out_dir, "history-refresh")
-    history = UpsertTable(spark, f"{folder}/history", _mood_history(_mood_parts(readings, "")).schema, DAY_KEY, "week")
-    for month, uploaded in monthly_uploads(readings):
-        if history.needs(month):
-            history.upsert(month, checkpoint(_repaired_days(history.read(), checkpoint(_mood_parts(uploaded, month)))))
+    history = UpsertTable(spark, f"{folder}/history", _mood_history(_mood_parts(readings)).schema, DAY_KEY, "week")
+    for batch, uploaded in pending_uploads(readings, history):
+        history.upsert(batch, checkpoint(_repaired_days(history.read(), checkpoint(_mood_parts(uploaded)))))
+
     mean = trailing_name(MOOD, HISTORY_DAYS)
-    return history.read().where(F.isnotnull(mean)).select(*DAY_KEY, MOOD, mean, "first_batch", "last_batch")
+    first, last = (F.date_format(month_of(F.col(time)), "yyyy-MM") for time in ("completed_at", "changed_at"))
+    complete = history.read().where(F.isnotnull(mean))
+    return complete.select(*DAY_KEY, MOOD, mean, first.alias("first_batch"), last.alias("last_batch"))

@@ -28,4 +28,5 @@ def mutual_information_ranking(spark: SparkSession, data_dir: str, keep: int = F
 
 def mutual_information_unbinned(spark: SparkSession, data_dir: str, keep: int = FEATURES_TO_KEEP) -> DataFrame:
     """Rank features by a nearest-neighbour estimate of their mutual information with the continuous mood."""
-    return best_features(neighbour_information(read_table(spark, data_dir, "feature_days"), FEATURES, MOOD, DAY_KEY), keep)
+    days = read_table(spark, data_dir, "feature_days")
+    return best_features(neighbour_information(days, FEATURES, MOOD, DAY_KEY), keep)

@@ -25,7 +25,9 @@ DAILY_MEASURES = f"""
     {each("coalesce(sum(reading) FILTER (daily_column = '{0}'), 0) AS {0}", TOTALS)}"""
 
 DAILY = f"""{CLEANED},
-daily AS (SELECT person_id, obs_date, {DAILY_MEASURES} FROM cleaned LEFT JOIN variable_spec USING (var_name) GROUP BY ALL)"""
+daily AS (
+    SELECT person_id, obs_date, {DAILY_MEASURES} FROM cleaned LEFT JOIN variable_spec USING (var_name) GROUP BY ALL
+)"""
 
 CAPPED = each("least({0}, (SELECT daily_cap FROM variable_spec WHERE daily_column = '{0}')) AS {0}", TOTALS)
 

@@ -28,8 +28,14 @@ def markers(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def count(spark: SparkSession, path: str) -> int:
+    """The number of files at or under ``path``, markers included."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getFileCount()
+
+
 def version_of(spark: SparkSession, path: str) -> str:
     """Text that changes when the file or folder at ``path`` is rewritten or grows."""
     file_system, location = _locate(spark, path)
     status, content = file_system.getFileStatus(location), file_system.getContentSummary(location)
-    return f"{status.getPath().toString()} {status.getModificationTime()} {content.getFileCount()} {content.getLength()}"
+    return f"{status.getPath()} {status.getModificationTime()} {content.getFileCount()} {content.getLength()}"

@@ -4,6 +4,7 @@ import hashlib
 import logging
 from collections.abc import Callable, Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -59,15 +60,17 @@ def _folder_name(text: Column) -> Column:
 def read_csv(spark: SparkSession, path: str, schema: StructType, line_breaks_in_values: bool = True) -> DataFrame:
     """Read the declared columns of headered CSV by name; others, such as a leading unnamed index, are dropped.
 
-    Spark can split one large file among tasks only if ``line_breaks_in_values`` is turned off.
+    A folder without files is an empty table. Spark can split one large file among tasks only if
+    ``line_breaks_in_values`` is turned off.
     """
     # With a null token that no text equals, a quoted empty text stays apart from an empty, and so missing, field.
     options = {**_CSV_DIALECT, "multiLine": line_breaks_in_values, "nullValue": "\0", "recursiveFileLookup": True}
-    declared = spark.read.options(**options).schema(schema).csv(path)
-    found = declared.inputFiles()
-    header = spark.read.options(**options).csv(found[0]).columns if found else []
-    if not header:
-        return declared
+    try:
+        header = spark.read.options(**options).csv(path).columns
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return small_table(spark, [], schema)
     if missing := [name for name in schema.names if name not in header]:
         raise SchemaError(f"{path} lacks the columns {', '.join(missing)}")
     layout = StructType([schema[name] if name in schema.names else StructField(name, StringType()) for name in header])

@@ -93,4 +93,4 @@ def read_measures(spark: SparkSession, data_dir: str) -> tuple[Measure, ...]:
     if sorted(row.daily_column for row in rows) != sorted(MEASURE_NAMES):
         raise SchemaError(f"variable_spec must name each of these daily columns once: {', '.join(MEASURE_NAMES)}")
     rows.sort(key=lambda row: MEASURE_NAMES.index(row.daily_column))
-    return tuple(Measure(row.daily_column, (row.var_name,), row.daily_rule, row.daily_cap, row.composite) for row in rows)
+    return tuple(Measure(column, (variable,), rule, cap, composite) for variable, column, rule, cap, composite in rows)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dayloom.functions.values import constant
 from dayloom.sources import files
 from dayloom.sources.stages import read_or_empty
 from dayloom.workspace import collect_at_most
@@ -36,8 +37,13 @@ class UpsertTable:
         """The table as it stands; empty before the first batch."""
         return read_or_empty(self._spark, self._path, self._schema).select(*self._schema.names)
 
+    def applied(self) -> list[str]:
+        """The sorted names of all applied batches. One that was interrupted while being copied in is finished first."""
+        self._publish()
+        return files.markers(self._spark, f"{self._path}/_applied")
+
     def needs(self, batch: str) -> bool:
-        """Finish a batch that was interrupted while being copied in, then tell whether ``batch`` is still to do."""
+        """Whether ``batch`` is still to be applied. An interrupted batch is finished first."""
         self._publish()
         return not files.exists(self._spark, f"{self._path}/_applied/{batch}")
 
@@ -51,20 +57,21 @@ class UpsertTable:
         if not self.needs(batch):
             return
         touched = collect_at_most(changes.select(self._partition).distinct(), MAX_PARTITIONS, "partitions")
-        stored = self.read().where(F.col(self._partition).isin([date.isoformat() for (date,) in touched]))
+        dates = constant([date.isoformat() for (date,) in touched], "array<date>")
+        stored = self.read().where(F.array_contains(dates, F.col(self._partition)))
         if combine:
             merged = combine(stored.unionByName(changes))
         else:
             merged = stored.join(changes, self._keys, "left_anti").unionByName(changes)
-        merged.hint("rebalance", self._partition).write.mode("overwrite").parquet(f"{self._staged}/rows")
-        files.touch(self._spark, f"{self._staged}/rows/_batch/{batch}")
+        merged.hint("rebalance", self._partition).write.mode("overwrite").parquet(self._staged)
+        files.touch(self._spark, f"{self._staged}/_batch/{batch}")
         self._publish()
 
     def _publish(self) -> None:
-        for batch in files.markers(self._spark, f"{self._staged}/rows/_batch"):
+        for batch in files.markers(self._spark, f"{self._staged}/_batch"):
             applied = f"{self._path}/_applied/{batch}"
             if not files.exists(self._spark, applied):
-                staged = self._spark.read.schema(self._schema).parquet(f"{self._staged}/rows")
+                staged = self._spark.read.schema(self._schema).parquet(self._staged)
                 writer = staged.write.partitionBy(self._partition).option("partitionOverwriteMode", "dynamic")
                 writer.mode("overwrite").parquet(self._path)
                 files.touch(self._spark, applied)

@@ -7,8 +7,9 @@ from dayloom.functions.sampling import TEST
 from dayloom.operators.evaluation import error_scores
 from dayloom.plans.scoring import REGRESSOR, stored_outputs
 from dayloom.plans.shared import in_split
-from dayloom.spec import DATE, PERSON
-from dayloom.streaming.runner import maintain, stream_table
+from dayloom.sources.stages import read_or_empty, store
+from dayloom.spec import DATE, DAY_KEY, PERSON
+from dayloom.streaming.runner import drain, maintain, stream_table
 from dayloom.study import FEATURES, HISTORY_DAYS, NEAR_MISS
 from dayloom.workspace import output_folder
 
@@ -16,16 +17,18 @@ from dayloom.workspace import output_folder
 def stream_sequence_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Forecast a person's next mood with the stored regressor as soon as five consecutive days have arrived.
 
-    Every day is added to the five windows that contain it, and a window is scored in the batch that fills it.
+    Every day is added, once, to the five windows that contain it. The batch that fills a window scores it and
+    appends it to ``forecasts``.
     """
     folder, window = output_folder(spark, out_dir, "sequence-scoring"), (PERSON, "forecast_date")
-    days = stream_table(spark, data_dir, "feature_days", folder)
+    days = stream_table(spark, data_dir, "feature_days", folder).dropDuplicates(list(DAY_KEY))
     served = F.explode(F.array(*(F.date_add(DATE, ahead) for ahead in range(1, HISTORY_DAYS + 1))))
-    arrived = F.sort_array(F.collect_set(F.struct(DATE, F.array(*FEATURES).alias("features"))))
+    arrived = F.sort_array(F.collect_list(F.struct(DATE, F.array(*FEATURES).alias("features"))))
     windows = days.withColumn("forecast_date", served).groupBy(*window).agg(arrived["features"].alias("history"))
     predicted = stored_outputs(spark, data_dir, REGRESSOR)[0].alias("predicted_mood")
     forecasts = windows.where(F.size("history") == HISTORY_DAYS).select(*window, predicted)
-    return maintain(forecasts, folder, window, "forecast_date")
+    drain(forecasts, folder, lambda rows, batch: store(rows, f"{folder}/forecasts/batch={batch}"))
+    return read_or_empty(spark, f"{folder}/forecasts", forecasts.schema).drop("batch")
 
 
 def stream_forecast_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -19,6 +19,9 @@ from dayloom.workspace import checkpoint
 FEWEST_BATCHES = 3
 MAX_BATCH_FILES = 2000
 
+_PIECES_PER_BATCH = 4
+_POSITION = "position"
+
 # State never expires here, so it belongs on the executors' disks and not on their heaps.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -35,27 +38,27 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, folder: str) ->
     A file is the smallest batch, so a table of very few files is first cut into more, unchanged, under ``folder``.
     """
     source, landing = table_path(data_dir, name), f"{folder}/landing"
-    stored = spark.read.parquet(source)
+    stored, n_files = spark.read.parquet(source), files.count(spark, source)
     conform(stored, COLUMNS[name], name)
-    arrived = stored.inputFiles()
-    n_files = len(arrived)
-    if n_files < FEWEST_BATCHES or files.exists(spark, landing):
-        source, n_files = f"{landing}/*", sum(_cut(stored, file, landing) for file in arrived)
-    per_batch = min(math.ceil(n_files / FEWEST_BATCHES), MAX_BATCH_FILES)
+    # The saved position lists files, so a stream must stay with the folder that it first read.
+    has_started = files.exists(spark, f"{folder}/{_POSITION}")
+    if files.exists(spark, landing) or (n_files < 2 * FEWEST_BATCHES and not has_started):
+        for file in stored.inputFiles():
+            _cut_once(spark, file, landing)
+        source, n_files = f"{landing}/*", files.count(spark, landing)
+    per_batch = min(max(n_files // FEWEST_BATCHES, 1), MAX_BATCH_FILES)
     stream = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", per_batch).parquet(source)
     return conform(stream, COLUMNS[name], name)
 
 
-def _cut(stored: DataFrame, file: str, landing: str) -> int:
-    """Cut a file into enough pieces for every batch to use several tasks, once; return their number."""
-    spark = stored.sparkSession
+def _cut_once(spark: SparkSession, file: str, landing: str) -> None:
+    """Cut a file into enough pieces for every batch to use several tasks."""
     target = f"{landing}/{hashlib.sha256(file.encode()).hexdigest()[:16]}"
     if not files.exists(spark, f"{target}/_CUT"):
-        rows = spark.read.schema(stored.schema).parquet(file)
-        piece_rows = math.ceil(rows.count() / (FEWEST_BATCHES * spark.sparkContext.defaultParallelism))
+        rows = spark.read.parquet(file)
+        piece_rows = math.ceil(rows.count() / (FEWEST_BATCHES * _PIECES_PER_BATCH))
         rows.write.mode("overwrite").option("maxRecordsPerFile", piece_rows).parquet(target)
         files.touch(spark, f"{target}/_CUT")
-    return len(spark.read.schema(stored.schema).parquet(target).inputFiles())
 
 
 def stream_log(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
@@ -82,7 +85,7 @@ def drain(stream: DataFrame, folder: str, write: Callable[[DataFrame, str], None
     ``write`` gets each batch's checkpointed rows and its name. After a stop it may get the last batch once more,
     and must then leave the same result.
     """
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/position")
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/{_POSITION}")
     writer = writer.foreachBatch(lambda rows, batch_id: write(checkpoint(rows), str(batch_id)))
     with _state_on_disk(stream.sparkSession):
         query = writer.trigger(availableNow=True).start()

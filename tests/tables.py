@@ -158,7 +158,7 @@ def _network_weights(dice: random.Random) -> list[tuple]:
     for network, n_outputs in (("class_net", 5), ("value_net", 1)):
         shapes = {"lstm1_input": (60, 10), "lstm2_input": (60, 15), "dense_weight": (128, 15), "dense_bias": (128, 1)}
         shapes |= {"output_weight": (n_outputs, 128), "output_bias": (n_outputs, 1)}
-        shapes |= {f"lstm{n}_{part}": shape for n in (1, 2) for part, shape in (("hidden", (60, 15)), ("bias", (60, 1)))}
+        shapes |= {"lstm1_hidden": (60, 15), "lstm1_bias": (60, 1), "lstm2_hidden": (60, 15), "lstm2_bias": (60, 1)}
         rows += [(network, name, a, b, [dice.gauss(0, 0.5) for _ in range(a * b)]) for name, (a, b) in shapes.items()]
         rows += [(network, "input_min", 10, 1, [-1.0] * 10), (network, "input_max", 10, 1, [2.0] * 5 + [9e3] * 5)]
     return rows
@@ -171,13 +171,12 @@ def awkward_tables() -> dict[str, list[tuple]]:
     headers = [("a.csv", 1, EXPORT_LINES[0][0]), *[("header only.csv", 1, ",id,time,variable,value")] * 2]
     kinds = [None, "view", "view", "click", "purchase", "signup", "error", "View"]
     values = [None, NAN, float("inf"), -5.0, 0.0, 12.5, 60.0, 150.0, 300.0]
-    events = [
-        (dice.choice([None, 1, 2, 3]), dice.choice([None, *map(moment, range(14))]), dice.choice(kinds), dice.choice(values))
-        for _ in range(600)
-    ]
+    users, times = [None, 1, 2, 3], [None, *map(moment, range(14))]
+    events = [tuple(map(dice.choice, (users, times, kinds, values))) for _ in range(600)]
     scores = [None, [0.0] * 5, [0.2] * 5, [0.0, 0.5, 0.5, 0.0, 0.0], [0.1, 0.0, 0.0, 0.7, 0.1], [0, 0, 1.0, 0, 0]]
+    regrouped = {"attr1": "attr1", "attr3": "attr3", "attr4": "attr4"}
     spec = [
-        (*each.variables, each.name, each.rule, each.cap and each.cap / 2, None if each.composite == "attr2" else each.composite)
+        (*each.variables, each.name, each.rule, each.cap and each.cap / 2, regrouped.get(each.composite))
         for each in reversed(MEASURES)
     ]
     return {

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dayloom.models.deep_forest import DeepForest
 from dayloom.models.examples import shard
-from dayloom.models.forest import Forest, ForestSettings
+from dayloom.models.forest import Forest, ForestSettings, Size
 from dayloom.models.trees import grow
 from dayloom.plans import forests, one_day
 from dayloom.plans.forecast import forecast_next_day_mood, forecast_with_saved_model
@@ -72,7 +72,7 @@ def test_smaller_forests_are_read_off_a_larger_one(spark, impurity):
     smaller = {(60, 4): forest, (50, 4): Forest(forest.groves[:1])}
     if impurity == "variance":
         smaller[50, 2] = Forest.fit(examples, ForestSettings(50, 2, impurity))
-    read_off = forest.predict_sizes(examples, list(smaller))
+    read_off = forest.predict_sizes(examples, [Size(*size) for size in smaller])
     for (n_trees, depth), own in smaller.items():
         found = read_off.where((F.col("n_trees") == n_trees) & (F.col("max_depth") == depth))
         assert_same_rows(*(each.select("label", "predicted") for each in (found, own.predict(examples, "predicted"))))
@@ -99,7 +99,8 @@ def test_regression_forests_beat_the_mean(spark, sample_dir, tmp_path):
     assert 0.2 < len(test) / len(predicted) < 0.3
     for name in forests.REGRESSORS:
         mse = ((test[f"predicted_{name}"] - test.actual) ** 2).mean()
-        assert mse == pytest.approx(reported.mse[name]) and mse < 0.8 * ((train.actual.mean() - test.actual) ** 2).mean()
+        assert mse == pytest.approx(reported.mse[name])
+        assert mse < 0.8 * ((train.actual.mean() - test.actual) ** 2).mean()
         assert predicted[f"predicted_{name}"].between(train.actual.min(), train.actual.max()).all()
     assert ((train.predicted_default - train.actual) ** 2).mean() < 0.25 * reported.mse["default"]
 
@@ -136,7 +137,8 @@ def test_classification_grid_search(spark, sample_dir):
     assert len(set(forests.CLASSIFICATION_GRID)) == 30
     settings = [ForestSettings(n, depth, kind) for depth in (2, 5) for n in (10, 40) for kind in ("gini", "entropy")]
     grid = forests.forest_classification_grid_search(spark, sample_dir, grid=settings).toArrow().to_pandas()
-    ranked = grid.sort_values(["mean_accuracy", "max_depth", "n_trees", "impurity"], ascending=[False, True, True, False])
+    order = {"mean_accuracy": False, "max_depth": True, "n_trees": True, "impurity": False}
+    ranked = grid.sort_values(list(order), ascending=list(order.values()))
     assert ranked.rank_no.tolist() == list(range(1, 9)) and grid.mean_accuracy.between(0.3, 0.6).all()
 
 

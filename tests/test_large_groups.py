@@ -43,6 +43,13 @@ def test_figures_too_large_to_broadcast_are_joined_with_salt(spark, skewed, how)
     assert largest_share(salted) < 0.3
 
 
+def test_figures_that_count_their_rows_are_salted_without_another_scan(skewed):
+    counts = checkpoint(skewed.groupBy("key").count())
+    salted = checkpoint(attach(skewed, counts, ["key"], counted_in="count", broadcast_bytes=100, rows_per_key=100))
+    assert_same_rows(salted, skewed.join(counts, "key"))
+    assert largest_share(salted) < 0.3
+
+
 def test_small_figures_are_broadcast_unless_their_rows_are_wide(spark, skewed, capsys):
     for width, join in ((1, "BroadcastHashJoin"), (100_000, "SortMergeJoin")):
         figures = spark.range(3).select(F.col("id").alias("key"), F.repeat(F.lit("x"), width).alias("figure"))

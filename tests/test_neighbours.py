@@ -43,7 +43,8 @@ def test_nearly_nearest_donors_are_mostly_the_nearest_and_never_far(spark, data_
     days = read_frame(data_dir, "day_panel")
     points = days[list(COMPARED)].to_numpy()
     place = {key: at for at, key in enumerate(zip(days.person_id, days.obs_date))}
-    cells = by_day(approx_nearest_day_imputation(spark, data_dir)).sort_values("donor_no").groupby([*DAY_KEY, "measure_name"])
+    found = by_day(approx_nearest_day_imputation(spark, data_dir))
+    cells = found.sort_values("donor_no").groupby([*DAY_KEY, "measure_name"])
     assert cells.ngroups == np.isnan(points).sum()
     hits = []
     for (*key, measure), donors in cells:
@@ -65,7 +66,8 @@ def digamma(count):
 
 
 def test_unbinned_information_equals_the_estimate_from_all_pairs(spark, awkward_dir):
-    points = jittered_points(read_table(spark, awkward_dir, "feature_days"), FEATURES, MOOD, DAY_KEY).toArrow().to_pandas()
+    days = read_table(spark, awkward_dir, "feature_days")
+    points = jittered_points(days, FEATURES, MOOD, DAY_KEY).toArrow().to_pandas()
     ranking = sorted(mutual_information_unbinned(spark, awkward_dir).collect(), key=lambda row: row.rank_no)
     assert [row.score for row in ranking] == sorted((row.score for row in ranking), reverse=True)
     assert sorted(row.feature_name for row in ranking) == sorted(FEATURES)

@@ -13,7 +13,7 @@ from dayloom.plans import scoring, sequences
 from dayloom.sources.run_log import read_run_log
 from dayloom.streaming.predictions import stream_sequence_scoring
 from dayloom.study import FEATURES
-from tests.compare import by_day, read_frame
+from tests.compare import by_day, read_frame, rows_of
 from tests.tables import as_log, awkward_tables, day, moment, write_tables
 
 
@@ -86,7 +86,7 @@ def test_stored_classifier(spark, data_dir):
 def test_stored_regressor_against_plain_forecasts(spark, data_dir):
     wanted = windows_by_hand(data_dir, stored_tensors(data_dir, "value_net")).dropna(subset="average_mood")
     moods, truth = np.stack(wanted.moods), wanted.average_mood.to_numpy()
-    forecasts = {"value_net": np.hstack(wanted.outputs), "trailing_mean": moods.mean(axis=1), "previous_day": moods[:, -1]}
+    forecasts = {"value_net": np.hstack(wanted.outputs), "trailing_mean": moods.mean(1), "previous_day": moods[:, -1]}
     scores = {name: figures for name, *figures in scoring.evaluate_stored_regressor(spark, data_dir).collect()}
     for name, forecast in forecasts.items():
         mse, mae = np.mean((forecast - truth) ** 2), np.mean(np.abs(forecast - truth))
@@ -107,7 +107,7 @@ def test_a_raw_log_is_cleaned_capped_and_combined_before_scoring(spark, tmp_path
     data_dir = write_tables(tmp_path, sensor_log=as_log(records), network_weights=awkward_tables()["network_weights"])
     window = np.array([[0, 0, 0.5, 0, 1, 0, 3500 + n + 1, 0, 0, 0] for n in range(5)])
     (wanted,) = plain_outputs(stored_tensors(data_dir, "value_net"), window)
-    assert [tuple(row) for row in scoring.score_raw_log(spark, data_dir).collect()] == [("a", day(5), pytest.approx(wanted))]
+    assert rows_of(scoring.score_raw_log(spark, data_dir)) == [("a", day(5), pytest.approx(wanted))]
 
 
 def test_trained_weights_score_well_as_stored(spark, sample_dir, tmp_path):
@@ -128,7 +128,8 @@ def test_trained_weights_score_well_as_stored(spark, sample_dir, tmp_path):
 
 
 def test_training_on_odd_rows_is_finite_and_repeatable(spark, awkward_dir, tmp_path):
-    read_frame(awkward_dir, "feature_days")[::-1].astype({"mood_class": "Int32"}).to_parquet(tmp_path / "feature_days.parquet")
+    backwards = read_frame(awkward_dir, "feature_days")[::-1]
+    backwards.astype({"mood_class": "Int32"}).to_parquet(tmp_path / "feature_days.parquet")
     brief = NetworkSettings(5, max_epochs=7)
     first, second = (
         Network.from_table(sequences.train_recurrent_network(spark, folder, settings=brief)).tensors

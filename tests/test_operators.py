@@ -104,8 +104,9 @@ def test_tied_values_share_their_rank_within_the_rows_of_each_pair(spark):
 
 
 def test_information_of_a_copy_and_of_a_constant(spark):
-    table = small_table(spark, [(n % 2 * 1.0, 5.0, n % 2 * 1.0) for n in range(20)], "copy double, flat double, y double")
-    assert rows_of(binned_information(table, ["copy", "flat"], "y")) == [("copy", pytest.approx(math.log(2))), ("flat", 0)]
+    table = small_table(spark, [(0.0, 5.0, 0.0), (1.0, 5.0, 1.0)] * 10, "copy double, flat double, y double")
+    scores = dict(binned_information(table, ["copy", "flat"], "y").collect())
+    assert scores == pytest.approx({"copy": math.log(2), "flat": 0})
 
 
 def test_error_scores(spark):
@@ -123,6 +124,23 @@ def test_a_class_that_is_never_true_counts_in_the_macro_mean_only(spark):
     assert report["weighted"][1] == pytest.approx(table.agg(accuracy()).first()[0])
 
 
+def test_the_report_for_a_known_confusion_matrix(spark):
+    # Test days by true class (rows) and predicted class (columns), then precision, recall and F1 to two decimals.
+    counts = [[27, 11, 9, 6, 6], [13, 7, 9, 12, 9], [6, 3, 6, 21, 9], [9, 11, 8, 19, 12], [6, 3, 4, 12, 25]]
+    wanted = {
+        "1": [0.44, 0.46, 0.45],
+        "2": [0.20, 0.14, 0.16],
+        "3": [0.17, 0.13, 0.15],
+        "4": [0.27, 0.32, 0.29],
+        "5": [0.41, 0.50, 0.45],
+        "macro": [0.30, 0.31, 0.30],
+        "weighted": [0.30, 0.32, 0.31],
+    }
+    rows = [(a, p) for a, line in enumerate(counts, 1) for p, count in enumerate(line, 1) for _ in range(count)]
+    report = class_report(small_table(spark, rows, "actual int, predicted int"), []).collect()
+    assert {name: [round(score, 2) for score in scores] for name, *scores, _ in report} == wanted
+
+
 def test_scaling_of_constant_and_empty_columns(spark):
     table = small_table(spark, [(2.0, 5.0, None), (4.0, None, None), (6.0, 5.0, None)], "a double, b double, c double")
     scaled = RangeScaler.fit(table, table.columns).transform(table)

@@ -29,7 +29,7 @@ def test_csv_keeps_every_digit_and_every_odd_text(spark, tmp_path):
     rows = [(text, day(0), 0.1 + 0.2, None) for text in (*PEOPLE, "back\\", "#", "a\r\nb")] + [(None, None, 5e-324, 0)]
     table = small_table(spark, rows, "text string, date date, x double, n int")
     write_csv(table, str(tmp_path))
-    assert sorted(map(tuple, read_csv(spark, str(tmp_path), table.schema).collect()), key=repr) == sorted(rows, key=repr)
+    assert sorted(rows_of(read_csv(spark, str(tmp_path), table.schema)), key=repr) == sorted(rows, key=repr)
 
 
 @pytest.mark.parametrize("index_name", ["", '""', "Unnamed: 0"])
@@ -138,7 +138,7 @@ def test_an_interrupted_batch_counts_exactly_once(spark, tmp_path, marker):
     ],
     ids=["daily", "history"],
 )
-def test_a_refresh_resumes_and_a_repeat_changes_nothing(spark, tmp_path, job, statement):
+def test_a_refresh_resumes_after_a_stop_and_in_the_middle_of_a_month(spark, tmp_path, job, statement):
     on_time = [("a", moment(n), "mood", float(n)) for n in range(10) if n != 4]
     late = [("a", moment(n), "mood", 9.0, moment(20)) for n in (4, 7)]
     data_dir, out = write_tables(tmp_path, sensor_log=as_log(on_time + late)), tmp_path / "out"
@@ -149,6 +149,10 @@ def test_a_refresh_resumes_and_a_repeat_changes_nothing(spark, tmp_path, job, st
     job(spark, data_dir, str(out))
     assert data_files(out) == written
 
+    later_that_month = [("a", moment(n), "mood", 2.0, moment(20, 43_200.000001)) for n in (3, 10)]
+    write_tables(tmp_path, sensor_log=as_log(on_time + late + later_that_month))
+    assert_same_rows(job(spark, data_dir, str(out)), run_sql(statement, data_dir))
+
 
 def test_outputs_go_to_the_shared_folder_by_default(spark):
     first, second = (output_folder(spark, None, "job") for _ in range(2))
