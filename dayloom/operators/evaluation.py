@@ -1,11 +1,19 @@
 """Scores for predictions. Every function takes a table with non-null ``actual`` and ``predicted`` columns."""
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dayloom.functions.values import constant
+from dayloom.workspace import collect_at_most
+
+CLASS_SCORES = ("precision_score", "recall_score", "f1_score")
+MAX_MODELS = 10_000
+
+_RIVALS_AT_ONCE = 5
+
 
 def _miss(noise: float) -> Column:
     miss = F.abs(F.col("predicted") - F.col("actual"))
@@ -69,9 +77,6 @@ def confusion_matrix(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     return square.select(*keys, "actual", "predicted", n_rows.alias("n_rows"))
 
 
-CLASS_SCORES = ("precision_score", "recall_score", "f1_score")
-
-
 def class_report(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give precision, recall, F1 and ``support`` per group and ``label_name``; a ratio with divisor 0 is 0.
 
@@ -99,23 +104,33 @@ def class_report(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def head_to_head(answers: DataFrame, example: Sequence[str], scores: Sequence[Column]) -> DataFrame:
-    """Aggregate ``scores`` for every two models over the examples that both answered.
+def head_to_head(
+    answers: DataFrame, example: Sequence[str], scores: Callable[[Column, Column], Sequence[Column]]
+) -> DataFrame:
+    """Give ``n_shared`` and the ``scores`` of every two models over the examples that both answered.
 
-    ``answers`` holds ``model_name`` and ``predicted``, at most once per model and ``example``; the scores see the
-    two predictions as ``a`` and ``b``. There is no self-join: one shuffle lines up an example's answers, one per
-    model, and the comparisons are summed in the same task, so only the totals per pair of models move on.
+    ``answers`` holds ``model_name`` and ``predicted``, at most once per model and ``example``. ``scores`` makes
+    aggregates from two predictions, which are both null where an example isn't shared. There is no self-join: one
+    shuffle pivots each example's answers into a row, and one aggregate scores each model against the others.
     """
-    lined_up = answers.groupBy(*example).agg(
-        F.sort_array(F.collect_list(F.struct("model_name", "predicted"))).alias("answers")
+    models = sorted(name for (name,) in collect_at_most(answers.select("model_name").distinct(), MAX_MODELS, "models"))
+    names = constant(models, "array<string>")
+    by_name = F.map_from_entries(F.collect_list(F.struct("model_name", "predicted")))
+    pivoted = answers.groupBy(*example).agg(by_name.alias("by_name")).select(
+        *example, F.transform(names, lambda name: F.try_element_at("by_name", name)).alias("answers")
     )
-    firsts = lined_up.select(*example, "answers", F.posexplode("answers").alias("place", "first"))
-    rivals = F.slice("answers", F.col("place") + 2, F.size("answers"))
-    compared = firsts.withColumn("second", F.explode(rivals)).select(
-        *example,
-        F.col("first.model_name").alias("model_a"),
-        F.col("second.model_name").alias("model_b"),
-        F.col("first.predicted").alias("a"),
-        F.col("second.predicted").alias("b"),
+
+    def against(offset: int) -> Column:
+        place = F.col("first_rival") + offset
+        other = F.get("answers", place)
+        own = F.when(other.isNotNull(), F.col("own"))
+        return F.struct(F.get(names, place).alias("model_b"), F.count(own).alias("n_shared"), *scores(own, other))
+
+    # Each model meets the later ones a few at a time, so that the aggregate stays narrow however many there are.
+    given = pivoted.select("*", F.posexplode("answers").alias("place", "own"))
+    rivals = F.sequence(F.col("place") + 1, F.lit(len(models) - 1), F.lit(_RIVALS_AT_ONCE))
+    meetings = given.where(F.isnotnull("own") & (F.col("place") < len(models) - 1))
+    totals = meetings.withColumn("first_rival", F.explode(rivals)).groupBy("place", "first_rival").agg(
+        F.array(*map(against, range(_RIVALS_AT_ONCE))).alias("results")
     )
-    return compared.groupBy("model_a", "model_b").agg(*scores)
+    return totals.select(F.get(names, "place").alias("model_a"), F.inline("results")).where(F.col("n_shared") > 0)

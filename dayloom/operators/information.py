@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayloom.functions.sampling import uniform
-from dayloom.functions.values import add_up, digamma
+from dayloom.functions.values import digamma
 from dayloom.operators.neighbours import NeighbourSearch
 from dayloom.operators.ordering import running_totals
 from dayloom.operators.quantiles import order_statistics
@@ -31,7 +31,7 @@ def binned_information(table: DataFrame, features: Sequence[str], target: str, n
     edges = {columns[at]: row for at, row in collect_at_most(found, len(columns), "columns")}
 
     def bin_of(column: str) -> Column:
-        return add_up(((F.col(column) > edge).cast("int") for edge in edges.get(column, ())), zero=0)
+        return F.expr(" + ".join(["0", *(f"int(`{column}` > {edge!r}D)" for edge in edges.get(column, ()))]))
 
     binned = table.select(bin_of(target).alias("y"), *(bin_of(feature).alias(feature) for feature in features))
     cells = binned.unpivot("y", list(features), "feature_name", "x").groupBy("feature_name", "x", "y").count()

@@ -3,9 +3,9 @@
 from collections.abc import Sequence
 from typing import Literal
 
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StringType
 
 from dayloom.workspace import checkpoint
 
@@ -33,11 +33,12 @@ def crowded_keys(
     return checkpoint(largest.groupBy("key_hash").agg(F.sum("key_rows").alias("key_rows")))
 
 
-def _fits(table: DataFrame, n_bytes: int) -> bool:
-    """Whether a table takes at most ``n_bytes``. It is read only as far as it takes to tell."""
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD
-    sizes = table.select(row_bytes).limit(n_bytes // _ROW_OVERHEAD + 1).toArrow()
-    return pc.sum(sizes[0], min_count=0).as_py() <= n_bytes
+def size_in_bytes(table: DataFrame) -> int:
+    """About how much memory a table would take as the hashed side of a join, from its actual values."""
+    texts = [F.col(field.name) for field in table.schema if isinstance(field.dataType, StringType)]
+    nested = [F.to_json(field.name) for field in table.schema if not isinstance(field.dataType, AtomicType)]
+    n_rows, n_bytes = table.agg(F.count("*"), F.sum(F.octet_length(F.concat_ws("", *texts, *nested)))).first()
+    return n_rows * (_ROW_OVERHEAD + 8 * len(table.columns)) + (n_bytes or 0)
 
 
 def attach(
@@ -55,7 +56,7 @@ def attach(
     the join shuffles: the rows of each crowded key are salted over many tasks and its figures are copied to all.
     Figures that say how many rows each key has, in the column ``counted_in``, save the scan that would count them.
     """
-    if _fits(figures, broadcast_bytes):
+    if size_in_bytes(figures) <= broadcast_bytes:
         return rows.join(F.broadcast(figures), list(keys), how)
 
     n_salts = F.least(F.ceil(F.col("key_rows") / rows_per_key), F.lit(MAX_SALTS))

@@ -1,6 +1,6 @@
 """Jobs that score, compare, export and log saved predictions. Rows without a truth or a prediction aren't scored."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayloom.functions.classes import cross_entropy, top_class
@@ -53,11 +53,9 @@ def per_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_report(_classes(spark, data_dir), _MODEL_AND_SPLIT)
 
 
-def compare_value_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare every two regression models on the test days that both predicted against the same truth."""
-    miss_a, miss_b = F.abs(F.col("a") - F.col("actual")), F.abs(F.col("b") - F.col("actual"))
-    scores = [
-        F.count("*").alias("n_shared"),
+def _value_duel(a: Column, b: Column) -> list[Column]:
+    miss_a, miss_b = F.abs(a - F.col("actual")), F.abs(b - F.col("actual"))
+    return [
         F.avg(miss_a * miss_a).alias("mse_a"),
         F.avg(miss_b * miss_b).alias("mse_b"),
         F.avg(miss_a).alias("mae_a"),
@@ -65,21 +63,27 @@ def compare_value_models(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(miss_a < miss_b).alias("n_a_closer"),
         F.count_if(miss_b < miss_a).alias("n_b_closer"),
     ]
-    return head_to_head(in_split(_values(spark, data_dir), TEST), _EXAMPLE, scores)
 
 
-def compare_class_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare every two classifiers on the test days that both scored against the same true class."""
-    right_a, right_b = F.col("a") == F.col("actual"), F.col("b") == F.col("actual")
-    scores = [
-        F.count("*").alias("n_shared"),
+def compare_value_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare every two regression models on the test days that both predicted against the same truth."""
+    return head_to_head(in_split(_values(spark, data_dir), TEST), _EXAMPLE, _value_duel)
+
+
+def _class_duel(a: Column, b: Column) -> list[Column]:
+    right_a, right_b = a == F.col("actual"), b == F.col("actual")
+    return [
         F.avg(right_a.cast("double")).alias("accuracy_a"),
         F.avg(right_b.cast("double")).alias("accuracy_b"),
         F.count_if(right_a & ~right_b).alias("n_only_a"),
         F.count_if(right_b & ~right_a).alias("n_only_b"),
-        F.avg((F.col("a") == F.col("b")).cast("double")).alias("agreement"),
+        F.avg((a == b).cast("double")).alias("agreement"),
     ]
-    return head_to_head(in_split(_classes(spark, data_dir), TEST), _EXAMPLE, scores)
+
+
+def compare_class_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare every two classifiers on the test days that both scored against the same true class."""
+    return head_to_head(in_split(_classes(spark, data_dir), TEST), _EXAMPLE, _class_duel)
 
 
 def export_class_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

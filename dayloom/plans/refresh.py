@@ -42,8 +42,8 @@ def pending_uploads(log: DataFrame, table: UpsertTable) -> Iterator[tuple[str, D
         is_new = received > end_of(batch)
 
 
-def _daily_parts(records: DataFrame, measures: Sequence[Measure]) -> DataFrame:
-    """One batch's share of each day. Means are also kept as sum and count, to which later records can be added."""
+def _daily_parts(measures: Sequence[Measure]) -> list[Column]:
+    """Aggregates for a batch's share of a day. A mean is kept as sum and count, so that late records can be added."""
     parts = {}
     for measure in measures:
         total = F.coalesce(F.sum(reading_of(measure)), F.lit(0.0))
@@ -52,26 +52,23 @@ def _daily_parts(records: DataFrame, measures: Sequence[Measure]) -> DataFrame:
         else:
             parts |= {f"{measure.name}_sum": total, f"{measure.name}_count": F.count(reading_of(measure))}
     parts |= {"n_batches": F.lit(1).cast("bigint"), "last_received": F.max("received_at")}
-    return _with_means(records.groupBy(*DAY_KEY).agg(*(part.alias(name) for name, part in parts.items())), measures)
-
-
-def _with_means(parts: DataFrame, measures: Sequence[Measure]) -> DataFrame:
-    means = (measure.name for measure in measures if measure.rule == "mean")
-    return parts.withColumns({name: F.try_divide(f"{name}_sum", f"{name}_count") for name in means})
+    return [part.alias(name) for name, part in parts.items()]
 
 
 def refresh_daily_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the stored ``daily`` table current: late records are merged into their days, other dates stay untouched."""
     log, measures = cleaned(read_log(spark, data_dir)), read_measures(spark, data_dir)
-    schema = _daily_parts(log, measures).schema
-    daily = UpsertTable(spark, f"{output_folder(spark, out_dir, 'daily-refresh')}/daily", schema, DAY_KEY, DATE)
-    merged = [(F.max if name == "last_received" else F.sum)(name).alias(name) for name in schema.names[len(DAY_KEY) :]]
+    parts, averaged = _daily_parts(measures), [measure.name for measure in measures if measure.rule == "mean"]
+    means = {name: F.try_divide(f"{name}_sum", f"{name}_count") for name in averaged}
 
-    def add_parts(parts: DataFrame) -> DataFrame:
-        return _with_means(parts.groupBy(*DAY_KEY).agg(*merged), measures)
+    def by_day(rows: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
+        return rows.groupBy(*DAY_KEY).agg(*aggregates).withColumns(means)
 
+    layout = by_day(log, parts)
+    merged = [(F.max if name == "last_received" else F.sum)(name).alias(name) for name in layout.drop(*DAY_KEY).columns]
+    daily = UpsertTable(spark, f"{output_folder(spark, out_dir, 'daily-refresh')}/daily", layout.schema, DAY_KEY, DATE)
     for batch, records in pending_uploads(log, daily):
-        daily.upsert(batch, checkpoint(_daily_parts(records, measures)), add_parts)
+        daily.upsert(batch, checkpoint(by_day(records, parts)), combine=lambda rows: by_day(rows, merged))
     return daily.read().select(*DAY_KEY, *MEASURE_NAMES, F.col("n_batches").cast("int"), "last_received")
 
 

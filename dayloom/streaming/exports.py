@@ -1,5 +1,8 @@
 """Streaming load of CSV export lines."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +13,17 @@ from dayloom.streaming.runner import drain, stream_table
 from dayloom.workspace import output_folder
 
 
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's ``dropDuplicates`` combines nothing before its shuffle, so one line's copies could swamp a task."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 def stream_ingest_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append arriving export lines, each exactly once, to ``events`` or ``quarantine``, and summarise the events."""
     folder = output_folder(spark, out_dir, "stream-ingest")
-    parsed = parse_lines(stream_table(spark, data_dir, "export_lines", folder).dropDuplicates(list(LINE_KEY)))
+    arriving = stream_table(spark, data_dir, "export_lines", folder)
+    parsed = parse_lines(arriving.mapInArrow(_drop_nearby_copies, arriving.schema).dropDuplicates(list(LINE_KEY)))
 
     def append(lines: DataFrame, batch: str) -> None:
         # Each batch owns a partition, so a repeated batch replaces its own rows and no others.

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -31,10 +32,14 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     with _folder_lock:
-        if context.getCheckpointDir() is None:
-            if not configured and not context.master.startswith("local"):
+        in_use = context.getCheckpointDir()
+        if configured:
+            if in_use is None or urlparse(configured).path.rstrip("/") not in in_use:
+                context.setCheckpointDir(configured)
+        elif in_use is None:
+            if not context.master.startswith("local"):
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="dayloom-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="dayloom-"))
     return configured or context.getCheckpointDir()
 
 
@@ -73,8 +78,10 @@ def broadcast(spark: SparkSession, value: Item) -> Callable[[], Item]:
     return lambda: pickle.loads(payload.value)
 
 
-def concurrently(action: Callable[[Item], Result], items: Iterable[Item], spark: SparkSession) -> list[Result]:
+def concurrently(
+    action: Callable[[Item], Result], items: Iterable[Item], spark: SparkSession, at_once: int = CONCURRENT_ACTIONS
+) -> list[Result]:
     """Run one Spark action per item side by side, so that small jobs don't leave the cluster idle."""
-    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in started]
