@@ -1,4 +1,4 @@
-"""Marker files, on whatever file system Spark itself writes to. Nothing here deletes."""
+"""Markers and listings, on whatever file system Spark itself writes to. Nothing here deletes."""
 
 from pyspark.sql import SparkSession
 
@@ -20,8 +20,8 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def markers(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the files in a folder of markers, which need not exist yet."""
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what lies directly in a folder, which need not exist yet."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
@@ -34,6 +34,12 @@ def count(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getFileCount()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The number of bytes at or under ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def version_of(spark: SparkSession, path: str) -> str:
     """Text that changes when the file or folder at ``path`` is rewritten or grows."""
     file_system, location = _locate(spark, path)

@@ -1,19 +1,20 @@
 """A date-partitioned Parquet table that takes changes batch by batch, each batch exactly once."""
 
-from collections.abc import Callable, Sequence
+import datetime
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dayloom.functions.values import constant
 from dayloom.sources import files
 from dayloom.sources.stages import read_or_empty
-from dayloom.workspace import collect_at_most
+from dayloom.workspace import collect_at_most, small_table
 
 # Every date of the years 1 to 9999.
 MAX_PARTITIONS = 3_652_059
 
+_SMALL_BATCH_BYTES = 8 * 2**20
+
 
 class UpsertTable:
     """Plain partitioned Parquet, of which a batch rewrites only the partitions that it touches.
@@ -40,7 +41,7 @@ class UpsertTable:
     def applied(self) -> list[str]:
         """The sorted names of all applied batches. One that was interrupted while being copied in is finished first."""
         self._publish()
-        return files.markers(self._spark, f"{self._path}/_applied")
+        return files.names_in(self._spark, f"{self._path}/_applied")
 
     def needs(self, batch: str) -> bool:
         """Whether ``batch`` is still to be applied. An interrupted batch is finished first."""
@@ -57,8 +58,7 @@ class UpsertTable:
         if not self.needs(batch):
             return
         touched = collect_at_most(changes.select(self._partition).distinct(), MAX_PARTITIONS, "partitions")
-        dates = constant([date.isoformat() for (date,) in touched], "array<date>")
-        stored = self.read().where(F.array_contains(dates, F.col(self._partition)))
+        stored = self._read_partitions(date for (date,) in touched)
         if combine:
             merged = combine(stored.unionByName(changes))
         else:
@@ -67,11 +67,24 @@ class UpsertTable:
         files.touch(self._spark, f"{self._staged}/_batch/{batch}")
         self._publish()
 
+    def _read_partitions(self, dates: Iterable[datetime.date]) -> DataFrame:
+        """Naming the folders, instead of filtering the table, spares every batch a listing of all its files."""
+        wanted = {f"{self._partition}={date}" for date in dates}
+        folders = [f"{self._path}/{name}" for name in files.names_in(self._spark, self._path) if name in wanted]
+        if not folders:
+            return small_table(self._spark, [], self._schema)
+        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
+        return reader.parquet(*folders).select(*self._schema.names)
+
     def _publish(self) -> None:
-        for batch in files.markers(self._spark, f"{self._staged}/_batch"):
+        for batch in files.names_in(self._spark, f"{self._staged}/_batch"):
             applied = f"{self._path}/_applied/{batch}"
-            if not files.exists(self._spark, applied):
-                staged = self._spark.read.schema(self._schema).parquet(self._staged)
-                writer = staged.write.partitionBy(self._partition).option("partitionOverwriteMode", "dynamic")
-                writer.mode("overwrite").parquet(self._path)
-                files.touch(self._spark, applied)
+            if files.exists(self._spark, applied):
+                continue
+            staged = self._spark.read.schema(self._schema).parquet(self._staged)
+            if files.size(self._spark, self._staged) < _SMALL_BATCH_BYTES:
+                # One task would otherwise open the files of all partitions, one after the other.
+                staged = staged.repartition(self._spark.sparkContext.defaultParallelism, self._partition)
+            writer = staged.write.partitionBy(self._partition).option("partitionOverwriteMode", "dynamic")
+            writer.mode("overwrite").parquet(self._path)
+            files.touch(self._spark, applied)

@@ -1,10 +1,12 @@
 """Streaming jobs on the live sensing log."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayloom.functions.clock import month_of
-from dayloom.functions.values import clip_above
+from dayloom.functions.values import clip_above, constant
 from dayloom.operators.cleaning import duration_fault_counts
 from dayloom.operators.daily import readings_for
 from dayloom.operators.history import merge_stretches
@@ -25,14 +27,11 @@ def stream_daily_measures(spark: SparkSession, data_dir: str, out_dir: str | Non
     readings = readings_for(cleaned(stream_log(spark, data_dir, folder)), measures)
     sums = readings.groupBy(*DAY_KEY, VARIABLE).agg(F.count("*").alias("n_readings"), F.sum(READING).alias("total"))
 
-    name, rule, cap = (
-        F.coalesce(*(F.when(F.col(VARIABLE).isin(*each.variables), F.lit(getattr(each, field))) for each in measures))
-        for field in ("name", "rule", "cap")
-    )
-    value = F.when(rule == "mean", F.col("total") / F.col("n_readings")).otherwise(F.col("total"))
-    updates = sums.select(
-        *DAY_KEY, name.alias("measure_name"), "n_readings", clip_above(value, cap.cast("double")).alias("daily_value")
-    )
+    declared = {variable: asdict(each) for each in measures for variable in each.variables}
+    measure = constant(declared, "map<string, struct<name: string, rule: string, cap: double>>")[F.col(VARIABLE)]
+    value = F.when(measure["rule"] == "mean", F.col("total") / F.col("n_readings")).otherwise(F.col("total"))
+    capped = clip_above(value, measure["cap"])
+    updates = sums.select(*DAY_KEY, measure["name"].alias("measure_name"), "n_readings", capped.alias("daily_value"))
     return maintain(updates, folder, [*DAY_KEY, "measure_name"], DATE)
 
 
