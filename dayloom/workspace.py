@@ -1,5 +1,6 @@
 """The cluster's shared folder, and the few ways in which jobs leave the lazy plan."""
 
+import gc
 import pickle
 import tempfile
 import threading
@@ -56,6 +57,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def release_unused(spark: SparkSession) -> None:
+    """Let Spark drop now the shuffle files that no DataFrame needs any more; unprompted, it looks twice an hour."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a list that is meant to be short. A longer one is an error, never a shortened result."""
     found = rows.limit(limit + 1).collect()
