@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dayloom.llm.corpus import computed_once, each_below, unpack_row, whole_row, words_of
+from dayloom.llm.corpus import computed_once, document_key, each_below, unpack_row, whole_row, words_of
 from dayloom.operators.ordering import running_totals
 from dayloom.operators.skew import attach
 from dayloom.workspace import checkpoint
@@ -54,12 +54,6 @@ def word_variety(words: Column) -> Column:
     return F.try_divide(F.log1p(F.size(F.array_distinct(words))), F.log1p(F.size(words)))
 
 
-def _identity(mix: Mix) -> Column:
-    content = F.xxhash64(mix.text_column, *([mix.quality_column] if mix.quality_column else []))
-    source = F.struct(F.isnull(mix.source_column).alias("is_null"), F.col(mix.source_column).alias("name"))
-    return F.struct(source.alias("source"), F.col(mix.id_column).alias("id"), content.alias("content")).alias("doc")
-
-
 def _weighted(sources: DataFrame, mix: Mix) -> DataFrame:
     if isinstance(mix.weights, Mapping):
         by_name = F.map_from_arrays(F.lit(list(mix.weights)), F.lit([float(each) for each in mix.weights.values()]))
@@ -88,34 +82,42 @@ def _source_targets(sources: DataFrame, mix: Mix) -> DataFrame:
     return summed.select("source", "source_size", F.least(ceiling.cast("double"), weight * level).alias("target"))
 
 
-def _draw(docs: DataFrame, mix: Mix) -> DataFrame:
-    """One row per distinct ``doc``: its ``n_rows`` are taken for all ``epochs``, and ``n_extra`` of them once more."""
+def _drawn(docs: DataFrame, mix: Mix, *kept: Column) -> DataFrame:
+    """Each row's ``source``, ``size`` and ``place`` in its source's queue: its key, then what identifies it."""
     given = [F.col(mix.quality_column).cast("double").alias("quality")] if mix.quality_column else []
-    split = docs.select(_identity(mix), *given, computed_once(words=words_of(mix.text_column)))
+    split = docs.select(
+        *kept,
+        *given,
+        F.struct(F.isnull(mix.source_column).alias("is_null"), F.col(mix.source_column).alias("name")).alias("source"),
+        document_key(mix.id_column, mix.text_column).alias("doc"),
+        computed_once(words=words_of(mix.text_column)),
+    )
     quality = F.nanvl(F.col("quality") if given else word_variety(F.col("words")), F.lit(0.0))
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(mix.seed), "doc"), 12) + 0.5) / 2.0**52
-    key = -F.log(uniform) / F.greatest(quality, F.lit(_LEAST_QUALITY))
-    sized = split.select("doc", "doc.source", F.size("words").cast("long").alias("size"), key.alias("key"))
-    sized = checkpoint(sized.groupBy(*sized.columns).agg(F.count("*").alias("n_rows")))
+    place = F.struct((-F.log(uniform) / F.greatest(quality, F.lit(_LEAST_QUALITY))).alias("key"), "doc")
+    sized = split.select("*", computed_once(size=F.size("words").cast("long"), place=place))
+    return sized.drop("quality", "doc", "words")
+
 
+def _queued(docs: DataFrame, mix: Mix) -> DataFrame:
+    """One row per source and place: its ``n_rows`` are taken for all ``epochs``, and ``n_extra`` of them once more."""
+    sized = checkpoint(_drawn(docs, mix).groupBy("source", "place", "size").agg(F.count("*").alias("n_rows")))
     words = F.col("size") * F.col("n_rows")
     targets = _source_targets(sized.groupBy("source").agg(F.sum(words).alias("source_size")), mix)
-    ordered = attach(running_totals(sized, ["source"], ["key", "doc"], {"words_so_far": words}), targets, ["source"])
+    queued = attach(running_totals(sized, ["source"], ["place"], {"words_so_far": words}), targets, ["source"])
 
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     room = F.col("target") - epochs * F.col("source_size") - (F.col("words_so_far") - words)
     n_extra = F.least(F.greatest(F.floor(F.try_divide(room, "size") + 0.5), F.lit(0)), "n_rows")
-    return ordered.select(
-        "doc", "size", "source_size", "target", "n_rows", epochs.alias("epochs"), n_extra.alias("n_extra")
-    )
+    return queued.withColumns({"epochs": epochs, "n_extra": n_extra})
 
 
 def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     """For each row: its id and source, ``size`` in words, ``source_size``, the source's ``target``, and ``copies``."""
-    rows = _draw(docs, mix).withColumn("row_no", each_below(F.col("n_rows")))
+    rows = _queued(docs, mix).withColumn("row_no", each_below(F.col("n_rows")))
     return rows.select(
-        F.col("doc.id").alias(mix.id_column),
-        F.col("doc.source.name").alias(mix.source_column),
+        F.col("place.doc.id").alias(mix.id_column),
+        F.col("source.name").alias(mix.source_column),
         "size",
         "source_size",
         "target",
@@ -124,10 +126,22 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 
 
 def apply_mix(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The mixed corpus: the rows of ``docs``, with all their columns, as often as ``plan_mix`` says."""
-    copies = (F.col("epochs") * F.col("n_rows") + F.col("n_extra")).alias("copies")
-    taken = checkpoint(_draw(docs, mix).select("doc", "n_rows", copies).where("copies > 0"))
-    rows = attach(docs.select(whole_row(), _identity(mix)), taken, ["doc"])
-    if not taken.where("n_rows > 1").isEmpty():
-        rows = rows.where("n_rows = 1").unionByName(rows.where("n_rows > 1").dropDuplicates(["doc"]))
-    return unpack_row(rows.select("row", each_below(F.col("copies"))))
+    """The mixed corpus: the rows of ``docs``, with all their columns, as often as ``plan_mix`` says.
+
+    Rows draw their keys again and compare them with their source's last place taken, so no text is joined by id.
+    """
+    is_whole, is_split = F.col("n_extra") == F.col("n_rows"), F.col("n_extra").between(1, F.col("n_rows") - 1)
+    cuts = _queued(docs, mix).groupBy("source", "epochs")
+    cuts = cuts.agg(
+        F.max(F.when(is_whole, F.col("place"))).alias("last"),
+        F.max(F.when(is_split, F.struct("place", "n_extra"))).alias("split"),
+    )
+    cuts = checkpoint(cuts)
+    rows = attach(_drawn(docs, mix, whole_row()), cuts, ["source"])
+    once_more = F.when((F.col("place") <= F.col("last")) & (F.col("size") > 0), 1).otherwise(0)
+    mixed = rows.select("row", each_below(F.col("epochs") + once_more))
+    if cuts.where("split IS NOT NULL").count():
+        # The target ends among repeats of one row, so one of them stands for those that fit.
+        repeats = rows.where("place = split.place").dropDuplicates(["source"])
+        mixed = mixed.union(repeats.select("row", each_below(F.col("split.n_extra"))))
+    return unpack_row(mixed)
