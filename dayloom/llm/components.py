@@ -10,22 +10,23 @@ from pyspark.sql import functions as F
 from dayloom.workspace import checkpoint
 
 
-def local_roots(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For the nodes ``0 .. n_nodes - 1`` of one tile, the smallest node that each reaches over these links."""
-    roots = np.arange(n_nodes)
+def local_roots(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of one tile's ``ids``, the smallest that it reaches. Links are given as positions in ``ids``."""
+    distinct, place = np.unique(ids, return_inverse=True)
+    left, right, roots = place[left], place[right], np.arange(len(distinct))
     while (apart := roots[left] != roots[right]).any():
         left, right = roots[left[apart]], roots[right[apart]]
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
         while (roots != (higher := roots[roots])).any():
             roots = higher
-    return roots
+    return distinct[roots[place]]
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each batch of links by stars that connect the same nodes."""
     for batch in batches:
         ids, ends = np.unique(np.concatenate([column.to_numpy() for column in batch.columns]), return_inverse=True)
-        roots = ids[local_roots(len(ids), ends[: len(batch)], ends[len(batch) :])]
+        roots = local_roots(ids, ends[: len(batch)], ends[len(batch) :])
         yield pa.record_batch({"id": ids[ids != roots], "to": roots[ids != roots]})
 
 
@@ -52,3 +53,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = moved.drop("moved")
         if not moved.where("moved").count():
             return edges.toDF("id", "component_id")
+
+
+def with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Add ``component_id`` and ``kept`` to rows with an ``id``. An unlinked row is its own component, and is kept."""
+    joined = rows.join(components, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
+    return joined.withColumn("kept", F.col("id").eqNullSafe(F.col("component_id")))

@@ -4,15 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayloom.llm.corpus import in_fold, read_corpus_table
+from dayloom.llm.embedding_dedup import near_duplicate_vectors
+from dayloom.llm.katz import fit_katz, score_texts
 from dayloom.llm.line_dedup import dedup_lines
+from dayloom.llm.minhash_dedup import ChosenPath, near_duplicate_documents
 from dayloom.llm.mixing import Mix, plan_mix
+from dayloom.llm.neighbour_search import nearest_neighbours
+from dayloom.llm.piece_model import load_piece_model
+from dayloom.llm.pieces import decode_texts, encode_texts
 from dayloom.llm.quality import RuleEnsemble, fit_rule_ensemble, score_quality
+from dayloom.llm.sharding import shard_documents
+from dayloom.llm.web_archive import archive_pages, archived_payloads
+from dayloom.workspace import output_folder
 
 GOOD_FROM = 0.7
 TRAINING_MIX = Mix(weights=(5, 2, 1), volume=1.5, max_epochs=2)
 
 _HELD_OUT_FOLD = 2
 _QUALITY_FOLDS = 4
+_LANGUAGE_FOLDS = 7
 
 
 def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> RuleEnsemble:
@@ -32,14 +42,66 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and component, where vectors of one label link from a cosine of 0.98."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"), 0.98, group_column="label")
+
+
+def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component, where documents link from a Jaccard similarity of 0.8 on four-word shingles."""
+    return near_duplicate_documents(read_corpus_table(spark, data_dir, "documents"), ChosenPath(shingle_words=4))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 other vectors with the largest inner product, for every vector whose id is divisible by 20."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that are within two edits of an earlier line, and the numbers of those lines."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     return dedup_lines(docs).withColumn("n_removed", F.size("removed_lines"))
 
 
+def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, their number, and whether decoding them gives the text back."""
+    model, docs = load_piece_model(model_path), read_corpus_table(spark, data_dir, "documents")
+    return decode_texts(encode_texts(docs, model), model, output="decoded").select(
+        "doc_id",
+        "token_ids",
+        F.array_size("token_ids").alias("n_tokens"),
+        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
+    )
+
+
+def page_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all pages to new WARC files, with revisits for large repeated payloads, and describe what is read back."""
+    folder = output_folder(spark, out_dir, "page_archive")
+    archive_pages(read_corpus_table(spark, data_dir, "pages"), folder)
+    return archived_payloads(spark, folder)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train a bigram Katz model on six folds in seven, and give every document its log probability."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold("doc_id", _LANGUAGE_FOLDS, _HELD_OUT_FOLD)
+    model = fit_katz(docs.where(~held_out), order=2, out_dir=out_dir)
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document when sources weigh 5, 2, 1 in turn and share 150% in at most two epochs."""
     plan = plan_mix(read_corpus_table(spark, data_dir, "documents"), TRAINING_MIX)
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard and slot among eight shards of near equal bytes, with equal texts together."""
+    shards = shard_documents(read_corpus_table(spark, data_dir, "documents"), n_shards=8)
+    # Balance is by bytes, not by key, so there is no saying where a row would go if a shard were added.
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return shards.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
