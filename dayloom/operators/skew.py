@@ -68,7 +68,8 @@ def attach(
         return hashed.join(F.broadcast(crowded), "key_hash", "left").fillna({"n_salts": 1}).drop("key_hash")
 
     # The partition number separates even rows that are equal in every column.
-    row_hash = F.xxhash64(*rows.columns, F.spark_partition_id())
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    row_hash = F.xxhash64(*hashable, F.spark_partition_id())
     salted = with_salt_count(rows.withColumn("salt", row_hash)).withColumn("salt", F.pmod("salt", "n_salts"))
     copied = with_salt_count(figures).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)))
     return salted.drop("n_salts").join(copied.drop("n_salts").hint("merge"), [*keys, "salt"], how).drop("salt")

@@ -4,6 +4,7 @@ import gc
 import pickle
 import tempfile
 import threading
+import time
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -60,6 +61,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def release_unused(spark: SparkSession) -> None:
     """Let Spark drop now the shuffle files that no DataFrame needs any more; unprompted, it looks twice an hour."""
     gc.collect()
+    # Python lets go of JVM objects in a thread that wakes once a second.
+    time.sleep(1.2)
     spark._jvm.System.gc()
 
 
