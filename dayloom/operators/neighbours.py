@@ -7,11 +7,14 @@ distance and donor, nearest first. A query without any donor in its group is lef
 
 Donors are shuffled into cells of nearby points, and a query visits only the cells that can hold one of its
 neighbours, as in Lu et al., "Efficient processing of k nearest neighbor joins using MapReduce" (VLDB 2012).
+A broadcast map of bounded size draws the first cells. Those that are still too large are halved by their coordinates,
+as often as needed, through joins with tables of cuts, so only equal points ever share an oversize cell.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +25,10 @@ from pyspark.sql.types import ArrayType, StructType
 
 from dayloom.arrays import slices, to_matrix
 from dayloom.operators.kdtree import QUERIES_AT_ONCE, KdTree, Metric, PointIndex
-from dayloom.operators.skew import spread_groups
+from dayloom.operators.skew import attach, spread_groups
 from dayloom.workspace import broadcast, checkpoint
 
-# The map of cells is broadcast, and drawn from a sample of this many points per cell; both are thus bounded.
-MAX_CELLS = 16_384
+# The first map is drawn from a sample of this many points per cell.
 SAMPLE_PER_CELL = 32
 
 _CELL_ROWS = (2048, 16_384)
@@ -43,7 +45,8 @@ class NeighbourSearch:
         slack: 0 for exact results. Otherwise whatever can't be nearer by a factor of ``1 + slack`` is skipped, so
             no neighbour is more than that factor farther away than the true k-th (Arya et al., JACM 1998).
         cell_rows: Donors per cell; by default this follows from the sizes of the table and of the cluster.
-        task_rows: A cell with more queries or donors than this is salted over several tasks.
+        task_rows: A cell with more donors than this is halved. More queries, or equal donors, are salted over tasks.
+        map_cells: The most cells in the first map, which bounds its sample and its broadcast.
     """
 
     k: int
@@ -51,6 +54,7 @@ class NeighbourSearch:
     slack: float = 0.0
     cell_rows: int | None = None
     task_rows: int = 65_536
+    map_cells: int = 16_384
 
     def join(self, queries: DataFrame, donors: DataFrame, n_groups: int, n_axes: int) -> DataFrame:
         """Give each query its ``neighbours``.
@@ -66,31 +70,76 @@ class NeighbourSearch:
         def cell_of(point: pa.Array, group: pa.Array) -> pa.Array:
             return pa.array(cuts().locate(to_matrix(point), np.asarray(group)))
 
-        rows = checkpoint(rows.withColumn("cell", cell_of("point", "group")))
+        mapped = checkpoint(rows.withColumn("cell", cell_of("point", "group")))
+        rows, halvings = self._halve_oversize(mapped, n_axes)
         at_home = self._keep_nearest(self._visit(rows))
-        if tree.n_nodes == n_groups:
+        if tree.n_nodes == n_groups and not halvings:
             return at_home
 
-        at_home, donors = checkpoint(at_home), rows.where(F.isnull("radius"))
-        axes = [F.col("point")[axis] for axis in range(n_axes)]
-        boxes = donors.groupBy("cell").agg(F.array(*map(F.min, axes)), F.array(*map(F.max, axes))).toArrow()
+        boxes = mapped.where(F.isnull("radius")).groupBy("cell").agg(*_box(n_axes)).toArrow()
         tree.enclose(np.asarray(boxes[0]), to_matrix(boxes[1]), to_matrix(boxes[2]))
-        away = self._visit(_together(checkpoint(self._route(at_home, tree)), donors))
+        at_home = checkpoint(at_home)
+        radius = F.coalesce(F.get("neighbours", self.k - 1)["distance"], F.lit(math.inf))
+        bounded = at_home.withColumn("radius", radius).drop("neighbours")
+        visits = self._route(bounded, tree)
+        if halvings:
+            own = bounded.withColumns({"cell": cell_of("point", "group"), "is_home": F.lit(True)})
+            visits = self._descend(visits.withColumn("is_home", F.lit(False)).unionByName(own), halvings)
+        away = self._visit(_together(checkpoint(visits), rows.where(F.isnull("radius"))))
         return self._keep_nearest(at_home.unionByName(away))
 
+    def _halve_oversize(self, rows: DataFrame, n_axes: int) -> tuple[DataFrame, list[DataFrame]]:
+        """Halve cells at the median of their widest axis until each is small or holds only equal donors.
+
+        Returns the rows in their final cells, and a table per halving with each cell's cut and its ``halves``.
+        """
+        settled, halvings, columns = [], [], rows.columns
+        while True:
+            donors = rows.where(F.isnull("radius"))
+            oversize = checkpoint(donors.groupBy("cell").count().where(F.col("count") > self.task_rows))
+            if oversize.isEmpty() or (cuts := checkpoint(_median_cuts(attach(donors, oversize, ["cell"])))).isEmpty():
+                return reduce(DataFrame.unionByName, settled, rows), halvings
+            met = checkpoint(attach(rows, cuts, ["cell"], "left").withColumn("half", _own_half()))
+            settled.append(met.where(F.isnull("axis")).select(*columns))
+            moved = met.where(F.isnotnull("axis"))
+            boxes = moved.where(F.isnull("radius")).groupBy(*cuts.columns, "half").agg(*_box(n_axes))
+            halves = F.collect_list(F.struct("half", "low", "high")).alias("halves")
+            halvings.append(checkpoint(boxes.groupBy(*cuts.columns).agg(halves)))
+            rows = moved.withColumn("cell", F.col("half")).select(*columns)
+
+    def _descend(self, visits: DataFrame, halvings: list[DataFrame]) -> DataFrame:
+        """Pass visits to halved cells on to the halves within their radius, but not to the query's final home."""
+        metric, stretch, arrived, columns = self.metric, 1 + self.slack, [], visits.columns
+
+        @F.arrow_udf("double")
+        def distance_to_box(point: pa.Array, low: pa.Array, high: pa.Array) -> pa.Array:
+            at, low, high = map(to_matrix, (point, low, high))
+            low, high = np.where(np.isnan(high), -np.inf, low), np.where(np.isnan(high), np.inf, high)
+            return pa.array(metric(np.maximum(np.maximum(low - at, at - high), 0)))
+
+        for halving in halvings:
+            met = checkpoint(attach(visits, halving, ["cell"], "left"))
+            arrived.append(met.where(F.isnull("axis")).select(*columns))
+            near = met.select("*", F.inline("halves"))
+            near = near.where(distance_to_box("point", "low", "high") <= F.col("radius") / stretch)
+            steps = {"cell": F.col("half"), "is_home": F.col("is_home") & (F.col("half") == _own_half())}
+            visits = near.withColumns(steps).select(*columns)
+        return reduce(DataFrame.unionByName, arrived, visits).where(~F.col("is_home")).drop("is_home")
+
     def _draw_cells(self, donors: DataFrame, n_groups: int, n_axes: int) -> KdTree:
         """A sample of the donors places the borders, so no cell is empty. It has no say in the result."""
         n_donors = donors.count()
         to_fill_cluster = n_donors // (_CELLS_PER_CORE * donors.sparkSession.sparkContext.defaultParallelism)
-        n_cells = min(n_donors // (self.cell_rows or int(np.clip(to_fill_cluster, *_CELL_ROWS))) + 1, MAX_CELLS)
+        cell_rows = self.cell_rows or int(np.clip(to_fill_cluster, *_CELL_ROWS))
+        n_cells = min(n_donors // cell_rows + 1, self.map_cells)
         share = min(1.0, SAMPLE_PER_CELL * n_cells / max(n_donors, 1))
         sample = donors.select("point", "group").sample(share, seed=0).toArrow()
         points = to_matrix(sample["point"]) if sample.num_rows else np.empty((0, n_axes))
         return KdTree(points, np.asarray(sample["group"]), n_groups, 3 * SAMPLE_PER_CELL // 2, self.k)
 
-    def _route(self, at_home: DataFrame, tree: KdTree) -> DataFrame:
-        """One copy of each query, with its ``radius``, for every further ``cell`` that it must visit."""
-        cells, metric, stretch = broadcast(at_home.sparkSession, tree), self.metric, 1 + self.slack
+    def _route(self, bounded: DataFrame, tree: KdTree) -> DataFrame:
+        """One copy of each query, with its ``radius``, for every further ``cell`` of the map that it must visit."""
+        cells, metric, stretch = broadcast(bounded.sparkSession, tree), self.metric, 1 + self.slack
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             boxes = cells()
@@ -100,15 +149,13 @@ class NeighbourSearch:
                     who, reached, _ = boxes.reach(points, np.asarray(part["group"]), radii, metric)
                     yield part.take(who).append_column("cell", pa.array(reached))
 
-        radius = F.coalesce(F.get("neighbours", self.k - 1)["distance"], F.lit(math.inf))
-        bounded = at_home.withColumn("radius", radius).drop("neighbours")
         return bounded.mapInArrow(route, StructType(list(bounded.schema)).add("cell", "long"))
 
     def _visit(self, rows: DataFrame) -> DataFrame:
         """Find each query's neighbours in its ``cell`` and within its ``radius``; donors are the rows without one.
 
         A cell with too many queries is split into lanes and one with too many donors into blocks. Every lane meets
-        every block in a task of its own, so no task grows with the skew. The broadcast has one row per cell.
+        every block in a task of its own, so no task grows with the skew.
         """
         loads = rows.groupBy("cell").agg(
             F.ceil(F.count("radius") / self.task_rows).alias("n_lanes"),
@@ -120,7 +167,7 @@ class NeighbourSearch:
             one = F.pmod(F.xxhash64(*asked.names, "donor"), n_parts)
             return F.explode(F.when(picks_one, F.array(one)).otherwise(F.sequence(F.lit(0), F.col(n_parts) - 1)))
 
-        busy = rows.join(F.broadcast(loads.where(F.least("n_lanes", "n_blocks") > 0)), "cell")
+        busy = attach(rows, checkpoint(loads.where(F.least("n_lanes", "n_blocks") > 0)), ["cell"])
         tasks = busy.withColumn("lane", one_or_all("n_lanes", F.isnotnull("radius")))
         tasks = tasks.withColumn("block", one_or_all("n_blocks", F.isnull("radius"))).drop("n_lanes", "n_blocks")
         neighbour = StructType().add("distance", "double").add("donor", rows.schema["donor"].dataType)
@@ -142,6 +189,30 @@ def _together(queries: DataFrame, donors: DataFrame) -> DataFrame:
     return queries.unionByName(donors, allowMissingColumns=True)
 
 
+def _box(n_axes: int) -> list[Column]:
+    """Aggregates for the corners of a bounding box. A missing coordinate makes ``high`` NaN."""
+    axes = [F.col("point")[axis] for axis in range(n_axes)]
+    return [F.array(*map(F.min, axes)).alias("low"), F.array(*map(F.max, axes)).alias("high")]
+
+
+def _median_cuts(donors: DataFrame) -> DataFrame:
+    """For each ``cell`` whose donors differ, an ``axis`` and a ``cut`` with some, but not all, of them above it."""
+    values = donors.select("cell", F.posexplode("point").alias("axis", "value")).where(~F.isnan("value"))
+    median, highest = F.percentile_approx("value", 0.5, 100), F.max("value")
+    below_highest = (F.when(each < highest, each) for each in (median, F.avg("value"), F.min("value")))
+    axes = values.groupBy("cell", "axis").agg(
+        F.when(F.min("value") < highest, F.greatest(F.coalesce(*below_highest), F.min("value"))).alias("cut"),
+        F.var_pop("value").alias("spread"),
+    )
+    widest = F.max(F.struct("spread", "axis", "cut")).alias("widest")
+    return axes.where(F.isnotnull("cut")).groupBy("cell").agg(widest).select("cell", "widest.axis", "widest.cut")
+
+
+def _own_half() -> Column:
+    """The cell that a point goes to when its cell is cut. A missing coordinate counts as above the cut."""
+    return F.xxhash64("cell", F.get("point", "axis") > F.col("cut"))
+
+
 def _search_block(queries: pa.Table, donors: pa.Table, k: int, metric: Metric, slack: float) -> pa.Table:
     """Add to one task's queries their ``neighbours`` among its donors."""
     fields = pa.Table.from_struct_array(donors["donor"])

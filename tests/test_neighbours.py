@@ -5,9 +5,11 @@ import math
 import numpy as np
 import pytest
 
+from dayloom.operators import neighbours
 from dayloom.operators.information import jittered_points, neighbour_information
 from dayloom.operators.nearest_imputer import distance_to_six_decimals, fill_from_nearest, fill_from_own_days
 from dayloom.operators.neighbours import NeighbourSearch
+from dayloom.operators.skew import spread_groups
 from dayloom.plans.imputation import COMPARED, DONOR_SLACK, approx_nearest_day_imputation, impute_nearest_own_days
 from dayloom.plans.imputation_sql import FILLED_FROM_NEAREST_DAYS, FILLED_FROM_OWN_DAYS
 from dayloom.plans.relations import mutual_information_unbinned
@@ -25,6 +27,25 @@ def test_tiny_cells_and_salted_tasks_find_the_same_donors(spark, awkward_dir):
     assert_same_rows(filled.select(*DAY_KEY, *IMPUTED), run_sql(FILLED_FROM_NEAREST_DAYS, awkward_dir))
 
 
+def test_cells_beyond_a_tiny_first_map_are_halved_and_not_multiplied(spark, monkeypatch):
+    shuffled = []
+
+    def counting(rows, keys):
+        shuffled[-1] += rows.count()
+        return spread_groups(rows, keys)
+
+    monkeypatch.setattr(neighbours, "spread_groups", counting)
+    search = NeighbourSearch(3, distance_to_six_decimals, cell_rows=50, task_rows=100, map_cells=2)
+    for n_points in (400, 1600):
+        points = np.random.default_rng(0).random((n_points, 2))
+        queries = small_table(spark, enumerate(points), "at int, point array<double>").selectExpr("*", "0 AS group")
+        shuffled.append(0)
+        found = search.join(queries, queries.selectExpr("group", "point", "struct(at) AS donor"), n_groups=1, n_axes=2)
+        nearest = np.argsort(np.linalg.norm(points[:, None] - points, axis=2).round(6), axis=1, kind="stable")[:, :3]
+        assert sorted(found.select("at", "neighbours.donor.at").collect()) == list(enumerate(nearest.tolist()))
+    assert shuffled[1] < 5 * shuffled[0]
+
+
 def test_one_person_with_very_many_equal_days(spark, tmp_path):
     rows = [("a", day(at), *row[2:]) for at, row in enumerate(awkward_tables()["day_panel"])]
     rows += [("a", day(-at), 7.0, None, None, None if at % 3 else at / 500, *[0.0] * 15) for at in range(1, 500)]
