@@ -17,9 +17,9 @@ Job = Callable[..., DataFrame]
 
 
 def _is_job(function: Job) -> bool:
-    """A job is a public function that needs nothing but a session, a data folder and perhaps an output folder."""
+    """A job is a public function that needs nothing but a session and a data folder."""
     parameters = inspect.signature(function).parameters.values()
-    required = [each.name for each in parameters if each.default is each.empty and each.name != "out_dir"]
+    required = [each.name for each in parameters if each.default is each.empty]
     return required == ["spark", "data_dir"] and not function.__name__.startswith("_")
 
 
@@ -49,8 +49,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command line."""
     jobs = find_jobs()
-    parser = _parser(jobs)
-    options = parser.parse_args(arguments)
+    options = _parser(jobs).parse_args(arguments)
     if options.command == "list":
         for name, job in jobs.items():
             print(f"{name:36}{inspect.getdoc(job).splitlines()[0].replace('``', '')}")
@@ -58,8 +57,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     job = jobs[options.job]
     out_dir = inspect.signature(job).parameters.get("out_dir")
-    if out_dir and out_dir.default is out_dir.empty and not options.out:
-        parser.error(f"{options.job} needs --out")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("dayloom").setLevel(logging.INFO)
     spark = local_session(options.local) if options.local else build_session()

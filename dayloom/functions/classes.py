@@ -21,9 +21,13 @@ def class_by_edges(value: Column, edges: Sequence[float]) -> Column:
     return label
 
 
-def step_label(value: Column, steps_per_unit: int = 2, decimals: int = 1) -> Column:
-    """The nearest half (or other step) as text. Ties go to the even step: 6.25 gives "6.0" and 6.75 gives "7.0"."""
-    nearest = F.bround(value * steps_per_unit) / steps_per_unit
+def step_label(value: Column, step: float = 0.5) -> Column:
+    """The nearest multiple of ``step``, a whole fraction of 1, as text with as many decimals as the step has.
+
+    Ties go to the even multiple: in halves, 6.25 gives "6.0" and 6.75 gives "7.0".
+    """
+    steps_per_unit, decimals = round(1 / step), len(str(float(step)).partition(".")[2])
+    nearest = F.rint(value * steps_per_unit) / steps_per_unit + 0.0
     return F.when(value.isNotNull(), F.format_string(f"%.{decimals}f", nearest))
 
 

@@ -10,20 +10,19 @@ from pyspark.sql import functions as F
 from dayloom.spec import DAY_KEY
 from dayloom.workspace import checkpoint
 
+N_SHARDS = 8
 MAX_SHARD_ROWS = 250_000
 
 
-def shard(examples: DataFrame, fewest_rows: int = 4000) -> DataFrame:
-    """Deal examples into random shards of bounded size, one per partition, with a ``draw`` that orders each.
+def shard(examples: DataFrame, n_shards: int = N_SHARDS) -> DataFrame:
+    """Deal examples into ``n_shards`` random shards, one per partition, with a ``draw`` that orders each.
 
-    There are as many shards as cores, unless that leaves fewer than ``fewest_rows`` or more than ``MAX_SHARD_ROWS``
-    in each. Place and order follow from the keys and are checkpointed, so that seeded training gives the same model
-    whatever the order of the input and whichever tasks are retried. Splits and folds are filters on the result.
+    A shard must fit one task, so there are more where each would exceed ``MAX_SHARD_ROWS``. Place and order follow
+    from the keys and are checkpointed, so that seeded training gives the same model on any cluster, whatever the order
+    of the input and whichever tasks are retried. Splits and folds are filters on the result.
     """
     examples = checkpoint(examples)
-    n_rows = examples.count()
-    to_fill_cluster = min(examples.sparkSession.sparkContext.defaultParallelism, n_rows // fewest_rows)
-    n_shards = max(to_fill_cluster, math.ceil(n_rows / MAX_SHARD_ROWS), 1)
+    n_shards = max(n_shards, math.ceil(examples.count() / MAX_SHARD_ROWS))
     drawn = examples.withColumn("draw", F.xxhash64(F.lit("shard"), *DAY_KEY))
     return checkpoint(drawn.repartition(n_shards, "draw").sortWithinPartitions("draw"))
 

@@ -1,27 +1,33 @@
 """Jobs that build and store the table of daily measures."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayloom.operators.cleaning import cap_columns
 from dayloom.operators.daily import roll_up
 from dayloom.plans.shared import cleaned
-from dayloom.sources.stages import read_csv, store_all, write_csv
+from dayloom.sources.stages import read_written_csv, store_all, write_csv
 from dayloom.sources.tables import read_log, read_table
-from dayloom.spec import VARIABLE, caps_of
+from dayloom.spec import VARIABLE, Measure, caps_of
 from dayloom.study import LONGEST_DAILY_USE, MEASURES, TOTALS
 from dayloom.workspace import output_folder
 
 
+def unused_variables(log: DataFrame, measures: Sequence[Measure]) -> DataFrame:
+    """The names in the log that feed none of the ``measures``, with their numbers of records."""
+    declared = [name for measure in measures for name in measure.variables]
+    return log.where(~F.col(VARIABLE).isin(declared)).groupBy(VARIABLE).agg(F.count("*").alias("n_records"))
+
+
 def build_daily_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the log and store its 19 measures per person and day as ``daily``, in place of an earlier table.
 
     ``unused_variables`` reports the names that feed no column, so that a new or misspelt one is noticed.
     """
     log = read_log(spark, data_dir)
-    declared = [name for measure in MEASURES for name in measure.variables]
-    unused = log.where(~F.col(VARIABLE).isin(declared)).groupBy(VARIABLE).agg(F.count("*").alias("n_records"))
-    tables = {"daily": roll_up(cleaned(log), MEASURES), "unused_variables": unused}
+    tables = {"daily": roll_up(cleaned(log), MEASURES), "unused_variables": unused_variables(log, MEASURES)}
     return store_all(tables, output_folder(spark, out_dir, "daily"))["daily"]
 
 
@@ -30,7 +36,7 @@ def cap_daily_table(spark: SparkSession, data_dir: str, out_dir: str | None = No
     capped = cap_columns(read_table(spark, data_dir, "day_panel"), caps_of(MEASURES))
     path = f"{output_folder(spark, out_dir, 'capped')}/capped"
     write_csv(capped, path)
-    return read_csv(spark, path, capped.schema)
+    return read_written_csv(spark, path, capped.schema)
 
 
 def cap_totals_uniformly(spark: SparkSession, data_dir: str, cap: float = LONGEST_DAILY_USE) -> DataFrame:

@@ -9,7 +9,7 @@ from dayloom.operators.evaluation import accuracy_scores, class_report, confusio
 from dayloom.operators.history import days_with_history
 from dayloom.plans.shared import daily_moods, in_split
 from dayloom.sources.run_log import append_entries, as_entries, read_run_log
-from dayloom.sources.stages import read_csv, write_csv
+from dayloom.sources.stages import read_written_csv, write_csv
 from dayloom.sources.tables import read_log, read_table
 from dayloom.spec import DAY_KEY, PERSON, SPLIT
 from dayloom.study import HISTORY_DAYS, MOOD, NEAR_MISS
@@ -97,7 +97,7 @@ def export_class_predictions(spark: SparkSession, data_dir: str, out_dir: str |
     )
     path = f"{output_folder(spark, out_dir, 'class-predictions')}/predictions"
     write_csv(decoded, path, folder_per="model_name")
-    return read_csv(spark, path, decoded.schema)
+    return read_written_csv(spark, path, decoded.schema)
 
 
 def append_run_log(

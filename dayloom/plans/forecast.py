@@ -1,5 +1,7 @@
 """The whole chain, from the raw log through training to a stored forecast of each person's next mood."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +12,16 @@ from dayloom.operators.regression_imputer import RegressionImputer
 from dayloom.plans.forests import INPUTS, REGRESSORS
 from dayloom.plans.shared import capped_mood_days
 from dayloom.plans.training_tables import completed_features
+from dayloom.sources import files
 from dayloom.sources.stages import store
 from dayloom.sources.tables import read_log, read_measures
-from dayloom.spec import DATE, DAY_KEY, PERSON
+from dayloom.spec import DATE, DAY_KEY, PERSON, Measure
 from dayloom.study import FEATURES, HISTORY_DAYS, IMPUTED, MOOD, TOTALS
 from dayloom.workspace import checkpoint, output_folder
 
+# Written after the forest, inside the imputer that is replaced before it, so it stands only while the two match.
+_SAVED = "imputer/_SAVED_WITH_FOREST"
+
 
 def forecast_next_day_mood(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train a forest on the whole log and store a ``forecast`` for everyone whose last five days have a mood.
@@ -33,15 +39,29 @@ def forecast_next_day_mood(spark: SparkSession, data_dir: str, out_dir: str | No
 
     store(imputer.to_table(spark), f"{folder}/imputer")
     forest.save(spark, f"{folder}/forest")
+    files.touch(spark, f"{folder}/{_SAVED}")
     return store(_forecast(features, forest), f"{folder}/forecast")
 
 
-def forecast_with_saved_model(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Replace the ``forecast`` in ``out_dir`` by one for the current log, from the imputer and forest saved there."""
-    measures = read_measures(spark, data_dir)
-    imputer = RegressionImputer.from_table(spark.read.parquet(f"{out_dir}/imputer"))
-    features = completed_features(capped_mood_days(read_log(spark, data_dir), measures), imputer, measures)
-    return store(_forecast(features, Forest.load(spark, f"{out_dir}/forest")), f"{out_dir}/forecast")
+def forecast_from_folder(log: DataFrame, measures: Sequence[Measure], folder: str) -> DataFrame:
+    """Replace the ``forecast`` in ``folder`` by one for ``log``, from the imputer and forest that are saved there."""
+    spark = log.sparkSession
+    imputer = RegressionImputer.from_table(spark.read.parquet(f"{folder}/imputer"))
+    features = completed_features(capped_mood_days(log, measures), imputer, measures)
+    return store(_forecast(features, Forest.load(spark, f"{folder}/forest")), f"{folder}/forecast")
+
+
+def forecast_with_saved_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, log_name: str = "newer_log"
+) -> DataFrame:
+    """Forecast from the newer log with the model that ``forecast_next_day_mood`` saved in ``out_dir``.
+
+    Only if no whole model lies there is that job run first; otherwise the training log isn't read.
+    """
+    folder, log = output_folder(spark, out_dir, "forecast"), read_log(spark, data_dir, log_name)
+    if not files.exists(spark, f"{folder}/{_SAVED}"):
+        forecast_next_day_mood(spark, data_dir, folder)
+    return forecast_from_folder(log, read_measures(spark, data_dir), folder)
 
 
 def _forecast(features: DataFrame, forest: Forest) -> DataFrame:
@@ -49,4 +69,4 @@ def _forecast(features: DataFrame, forest: Forest) -> DataFrame:
     latest = windows_to_forecast(marked, means_of([MOOD, *FEATURES], HISTORY_DAYS), HISTORY_DAYS).where("is_latest")
     rows = latest.select(PERSON, "forecast_date", trailing_name(MOOD, HISTORY_DAYS), F.array(*INPUTS).alias("inputs"))
     forecast = forest.predict(rows, "predicted_mood").drop("inputs")
-    return forecast if forest.groves else forecast.limit(0)
+    return forecast.limit(0) if forest.model is None else forecast

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dayloom.functions.values import is_finite
@@ -19,7 +19,7 @@ from dayloom.operators.history import (
 from dayloom.plans.shared import cleaned, with_mood
 from dayloom.sources.tables import read_log, read_measures, read_table, table_path
 from dayloom.spec import DATE, DAY_KEY, PERSON, READING, TIME, VARIABLE, LogRoles, Measure, caps_of
-from dayloom.study import FEATURES, HISTORY_DAYS, MEASURE_NAMES, MOOD, MOOD_CLASS
+from dayloom.study import FEATURES, HISTORY_DAYS, MEASURE_NAMES, MOOD, MOOD_CLASS, MOOD_VARIABLE
 
 # A web shop's event log: its column roles, the measure to predict, the totals, and the types that must be positive.
 EVENT_ROLES = LogRoles(entity="user_id", time="ts", variable="event_type", value="value")
@@ -29,6 +29,9 @@ EVENT_TOTALS = tuple(
 )
 EVENT_DURATIONS = ("signup", "error")
 
+# What can become of a logged day, from the first way to be left out of the training tables to being predicted.
+FATES = ("never_rated", "leading", "trailing", "gap", "short_run", "history", "example")
+
 
 def daily_history(log: DataFrame, target: Measure, others: Sequence[Measure], length: int) -> DataFrame:
     """From a cleaned log to each day's target and the means of all capped measures over the days before it.
@@ -102,3 +105,43 @@ def sliding_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.select(
         *DAY_KEY, "history", F.col(MOOD).alias("target_mood"), (F.col(MOOD_CLASS) - 1).alias("target_index")
     )
+
+
+def training_day_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every logged day and record: which reach the training tables, and why the others don't.
+
+    A day without a mood belongs to someone who ``never_rated``, or is ``leading``, ``trailing`` or a ``gap`` among
+    their mood days. A mood day is in a ``short_run``, or is a long run's ``history`` or an ``example`` after that.
+    """
+    has_mood, date, person = F.col("has_mood"), F.col(DATE), Window.partitionBy(PERSON)
+    days = read_log(spark, data_dir).groupBy(*DAY_KEY).agg(
+        F.count("*").alias("n_records"),
+        F.max((F.col(VARIABLE) == MOOD_VARIABLE) & F.isnotnull(READING)).alias("has_mood"),
+    )
+    # Within a run, dates and mood days advance together, so their difference names the run.
+    days = days.withColumn("run", F.when(has_mood, F.unix_date(date) - F.count_if(has_mood).over(person.orderBy(DATE))))
+    first, last = (edge(F.when(has_mood, date)).over(person) for edge in (F.min, F.max))
+    run = Window.partitionBy(PERSON, "run")
+    tests = (
+        first.isNull(),
+        date < first,
+        date > last,
+        ~has_mood,
+        F.count("*").over(run) <= HISTORY_DAYS,
+        F.datediff(date, F.min(date).over(run)) < HISTORY_DAYS,
+        F.lit(True),
+    )
+    fates = days.withColumn("fate", F.coalesce(*(F.when(test, fate) for test, fate in zip(tests, FATES))))
+    per_person = fates.groupBy(PERSON, "fate").agg(F.count("*").alias("n_days"), F.sum("n_records").alias("n_records"))
+
+    def line(fate: str) -> Column:
+        is_own, units = F.col("fate") == fate, ("days", "records")
+        counts = {unit: F.coalesce(F.sum(F.when(is_own, F.col(f"n_{unit}"))), F.lit(0)) for unit in units}
+        return F.struct(
+            F.lit(fate).alias("fate"),
+            F.count_if(is_own).alias("n_people"),
+            *(count.alias(f"n_{unit}") for unit, count in counts.items()),
+            *((100 * count / F.sum(f"n_{unit}")).alias(f"pct_{unit}") for unit, count in counts.items()),
+        )
+
+    return per_person.agg(F.array(*map(line, FATES)).alias("lines")).select(F.inline("lines"))

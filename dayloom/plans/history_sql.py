@@ -1,6 +1,6 @@
 """What the history jobs return, as DuckDB SQL."""
 
-from dayloom.plans.shared_sql import CAPPED, DAILY, FEATURE_LIST, FIVE_DAYS_BEFORE, each, runs_of
+from dayloom.plans.shared_sql import CAPPED, DAILY, FEATURE_LIST, FIVE_DAYS_BEFORE, LOG, each, runs_of
 from dayloom.study import MEASURE_NAMES, MOOD, TOTALS
 
 _MOOD_DAYS = "(SELECT * FROM day_panel WHERE average_mood IS NOT NULL)"
@@ -54,3 +54,29 @@ SELECT person_id, obs_date, list({FEATURE_LIST}) OVER before AS history,
        average_mood AS target_mood, mood_class - 1 AS target_index
 FROM feature_days WINDOW {FIVE_DAYS_BEFORE} QUALIFY count(*) OVER before = 5
 """
+
+DAY_FATES = f"""
+WITH {LOG},
+days AS (
+    SELECT person_id, obs_date, count(*) AS n_records, count(reading) FILTER (var_name = 'mood') > 0 AS has_mood
+    FROM log GROUP BY ALL
+),
+runs AS ({runs_of("(SELECT person_id, obs_date FROM days WHERE has_mood)")}),
+spans AS (SELECT person_id, min(obs_date) AS first_mood, max(obs_date) AS last_mood FROM runs GROUP BY ALL),
+judged AS (
+    SELECT person_id, n_records,
+           CASE WHEN day_no > 5 THEN 'example' WHEN run_days >= 6 THEN 'history' WHEN has_mood THEN 'short_run'
+                WHEN first_mood IS NULL THEN 'never_rated' WHEN obs_date < first_mood THEN 'leading'
+                WHEN obs_date > last_mood THEN 'trailing' ELSE 'gap' END AS fate
+    FROM days LEFT JOIN runs USING (person_id, obs_date) LEFT JOIN spans USING (person_id)
+),
+fates AS (SELECT unnest(['never_rated', 'leading', 'trailing', 'gap', 'short_run', 'history', 'example']) AS fate),
+counted AS (
+    SELECT fate, count(DISTINCT person_id) AS n_people, count(person_id) AS n_days,
+           CAST(coalesce(sum(n_records), 0) AS BIGINT) AS n_records
+    FROM fates LEFT JOIN judged USING (fate) GROUP BY fate
+)
+SELECT *, 100 * n_days / nullif(sum(n_days) OVER (), 0) AS pct_days,
+       100 * n_records / nullif(sum(n_records) OVER (), 0) AS pct_records
+FROM counted
+"""

@@ -1,7 +1,7 @@
 """What the nearest-day imputers return, as DuckDB SQL that searches by brute force and so suits only small tables."""
 
-from dayloom.plans.shared_sql import each
-from dayloom.study import IMPUTED, TOTALS
+from dayloom.plans.shared_sql import CAPPED, each, runs_of
+from dayloom.study import CLASS_EDGES, COMPOSITES, IMPUTED, TOTALS
 
 _COMPARED = (*IMPUTED, *TOTALS)
 
@@ -11,21 +11,38 @@ _DISTANCE = f"""sqrt(
 )"""
 
 
-def _completed(donor_condition: str, fallback: str) -> str:
+def _completed(donor_condition: str, fallback: str, days: str = "day_panel") -> str:
     fills = f"""
     LEFT JOIN (
         SELECT person_id, obs_date, (
             SELECT avg({{0}}) FROM (
-                SELECT donor.{{0}} FROM day_panel donor WHERE donor.{{0}} IS NOT NULL AND {donor_condition}
+                SELECT donor.{{0}} FROM {days} donor WHERE donor.{{0}} IS NOT NULL AND {donor_condition}
                 ORDER BY round({_DISTANCE}, 6), donor.person_id, donor.obs_date LIMIT 5
             )
         ) AS filled_{{0}}
-        FROM day_panel AS day WHERE {{0}} IS NULL
+        FROM {days} AS day WHERE {{0}} IS NULL
     ) USING (person_id, obs_date)"""
     columns = each(f"coalesce({{0}}, filled_{{0}}, {fallback}) AS {{0}}", IMPUTED)
-    return f"SELECT person_id, obs_date, {columns} FROM day_panel {each(fills, IMPUTED, '')}"
+    return f"SELECT person_id, obs_date, {columns} FROM {days} {each(fills, IMPUTED, '')}"
 
 
 FILLED_FROM_NEAREST_DAYS = _completed("true", "NULL")
 
 FILLED_FROM_OWN_DAYS = _completed("donor.person_id = day.person_id", "(SELECT avg({0}) FROM day_panel)")
+
+_COMPOSITE_SUMS = ", ".join(
+    each(f"if((SELECT composite FROM variable_spec WHERE daily_column = '{{0}}') = '{name}', {{0}}, 0)", TOTALS, " + ")
+    + f" AS {name}"
+    for name in COMPOSITES
+)
+
+NEAREST_FILLED_TEMPORAL_TABLE = f"""
+WITH capped AS (SELECT * REPLACE ({CAPPED}) FROM day_panel WHERE average_mood IS NOT NULL),
+kept AS MATERIALIZED (SELECT * FROM ({runs_of("capped")}) WHERE run_days >= 6),
+filled AS ({_completed("true", "NULL", "kept")})
+SELECT person_id, obs_date, run_start,
+       CASE WHEN average_mood BETWEEN {CLASS_EDGES[0]}e0 AND {CLASS_EDGES[-1]}e0
+            THEN 1 + {each("CAST(average_mood > {0}e0 AS INT)", CLASS_EDGES[1:-1], " + ")} END AS mood_class,
+       average_mood, {each("filled.{0}", IMPUTED)}, total_sms, total_calls, total_other, {_COMPOSITE_SUMS}
+FROM kept JOIN filled USING (person_id, obs_date)
+"""

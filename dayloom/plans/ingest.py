@@ -9,10 +9,10 @@ from dayloom.sources.tables import read_table
 from dayloom.workspace import checkpoint, output_folder
 
 
-def _ingest(lines: DataFrame, folder: str) -> DataFrame:
+def _ingest(lines: DataFrame, folder: str, *kept: str) -> DataFrame:
     """Parsing is the costly step, so it runs once for both outputs; only refused lines keep their text."""
     parsed = checkpoint(parse_lines(lines).withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text"))))
-    return store_all({"events": valid_records(parsed), "quarantine": refused_lines(parsed)}, folder)["events"]
+    return store_all({"events": valid_records(parsed, *kept), "quarantine": refused_lines(parsed)}, folder)["events"]
 
 
 def ingest_log_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -24,8 +24,8 @@ def ingest_log_export(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def ingest_export_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load exports that lie in ``data_dir`` as ``*.csv`` files into the same ``events`` and ``quarantine``."""
-    return _ingest(read_export_files(spark, f"{data_dir}/*.csv"), output_folder(spark, out_dir, "ingest"))
+    """Load exports that lie in ``data_dir`` as ``*.csv`` files likewise; each event keeps its ``file_name``."""
+    return _ingest(read_export_files(spark, data_dir), output_folder(spark, out_dir, "ingest"), "file_name")
 
 
 def validate_log_export(spark: SparkSession, data_dir: str) -> DataFrame:

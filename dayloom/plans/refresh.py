@@ -1,7 +1,9 @@
 """Jobs that keep stored tables current as uploads arrive, one calendar month of arrivals at a time.
 
-Run again with the same ``out_dir``, after a stop or with a longer log, they take up just the records that arrived
-after the last finished batch.
+One scan of the log sums it into *parts*, one per month of arrival, person and date, each with a fingerprint of its
+records. A stored day keeps its parts, and a batch replaces those of its month. A batch is named after its month and
+that month's fingerprint, so running again with the same ``out_dir`` applies just the months that are unfinished or
+have gained a record, whatever time of arrival that record bears. Records that leave the log aren't looked for.
 """
 
 from collections.abc import Iterator, Sequence
@@ -9,7 +11,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayloom.functions.clock import local_time, month_of, week_of
+from dayloom.functions.clock import MAX_MONTHS, month_of, week_of
 from dayloom.operators.daily import reading_of
 from dayloom.operators.history import calendar_days, trailing_name, with_trailing_means
 from dayloom.plans.shared import cleaned, mood_readings
@@ -19,111 +21,95 @@ from dayloom.spec import DATE, DAY_KEY, PERSON, READING, Measure
 from dayloom.study import HISTORY_DAYS, MEASURE_NAMES, MOOD
 from dayloom.workspace import checkpoint, collect_at_most, output_folder
 
-# Every month of the years 1 to 9999.
-MAX_MONTHS = 119_988
 
-
-def pending_uploads(log: DataFrame, table: UpsertTable) -> Iterator[tuple[str, DataFrame]]:
-    """The records that ``table`` hasn't seen, as one named batch per month of arrival, earliest first.
-
-    A batch is named after its last arrival, so the last name tells where to go on. Time ranges reach the scan.
-    """
-    received = F.col("received_at")
-
-    def end_of(batch: str) -> Column:
-        return local_time(batch.replace("_", ":"))
-
-    applied = table.applied()
-    is_new = received > end_of(applied[-1]) if applied else F.lit(True)
-    months = log.where(is_new).groupBy(month_of(received)).agg(F.max(received))
-    for _, last_arrival in sorted(collect_at_most(months, MAX_MONTHS, "months")):
-        batch = last_arrival.isoformat(timespec="microseconds").replace(":", "_")
-        yield batch, log.where(is_new & (received <= end_of(batch)))
-        is_new = received > end_of(batch)
+def _monthly_parts(log: DataFrame, figures: Sequence[Column]) -> DataFrame:
+    """The log's parts, written once by ``month`` so that a batch reads only its own."""
+    spark, month = log.sparkSession, month_of(F.col("received_at")).alias("month")
+    fingerprint = F.sum(F.xxhash64(*log.columns).cast("decimal(38, 0)")).alias("fingerprint")
+    parts, path = log.groupBy(*DAY_KEY, month).agg(fingerprint, *figures), output_folder(spark, None, "monthly-parts")
+    parts.write.partitionBy("month").parquet(path)
+    return spark.read.schema(parts.schema).parquet(path).select(*parts.columns)
+
+
+def _pending(parts: DataFrame, table: UpsertTable) -> Iterator[tuple[str, DataFrame]]:
+    """The name and the parts of each month that ``table`` hasn't seen in its present state, earliest first."""
+    months = collect_at_most(parts.groupBy("month").sum("fingerprint"), MAX_MONTHS, "months")
+    for month, fingerprint in sorted(months):
+        if table.needs(batch := f"{month.isoformat()[:7]}-{int(fingerprint) % 2**64:016x}"):
+            yield batch, parts.where(F.col("month") == month)
+
+
+def _merged_days(arrived: DataFrame, stored: DataFrame | None, totals: Sequence[Column]) -> DataFrame:
+    """Each day's ``totals`` and ``parts`` once the arrived parts replace stored ones, and whether it ``is_changed``."""
+    parts, fields = arrived.withColumn("is_new", F.lit(True)), arrived.drop(*DAY_KEY).columns
+    if stored is not None:
+        parts = parts.unionByName(stored.select(*DAY_KEY, F.inline("parts"), F.lit(False).alias("is_new")))
+    new, old = (F.max(F.when(F.col("is_new") == side, F.col("fingerprint"))) for side in (True, False))
+    latest = parts.repartition(PERSON).groupBy(*DAY_KEY, "month").agg(
+        F.max_by(F.struct(*fields), "is_new").alias("part"),
+        (new.isNotNull() & ~new.eqNullSafe(old)).alias("is_changed"),
+    )
+    days = latest.select(*DAY_KEY, "part", "part.*", "is_changed").groupBy(*DAY_KEY)
+    return days.agg(*totals, F.collect_list("part").alias("parts"), F.max("is_changed").alias("is_changed"))
 
 
-def _daily_parts(measures: Sequence[Measure]) -> list[Column]:
-    """Aggregates for a batch's share of a day. A mean is kept as sum and count, so that late records can be added."""
-    parts = {}
+def _daily_figures(measures: Sequence[Measure]) -> tuple[list[Column], list[Column]]:
+    """The aggregates that make a part from records, and those that make a day from parts."""
+    part, day = {"last_received": F.max("received_at")}, {}
     for measure in measures:
-        total = F.coalesce(F.sum(reading_of(measure)), F.lit(0.0))
-        if measure.rule == "sum":
-            parts[measure.name] = total
-        else:
-            parts |= {f"{measure.name}_sum": total, f"{measure.name}_count": F.count(reading_of(measure))}
-    parts |= {"n_batches": F.lit(1).cast("bigint"), "last_received": F.max("received_at")}
-    return [part.alias(name) for name, part in parts.items()]
+        part[measure.name], day[measure.name] = F.coalesce(F.sum(reading_of(measure)), F.lit(0.0)), F.sum(measure.name)
+        if measure.rule == "mean":
+            part[f"{measure.name}_count"] = F.count(reading_of(measure))
+            day[measure.name] = F.try_divide(day[measure.name], F.sum(f"{measure.name}_count"))
+    day |= {"n_batches": F.count("*").cast("int"), "last_received": F.max("last_received")}
+    return tuple([figure.alias(name) for name, figure in figures.items()] for figures in (part, day))
 
 
 def refresh_daily_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the stored ``daily`` table current: late records are merged into their days, other dates stay untouched."""
-    log, measures = cleaned(read_log(spark, data_dir)), read_measures(spark, data_dir)
-    parts, averaged = _daily_parts(measures), [measure.name for measure in measures if measure.rule == "mean"]
-    means = {name: F.try_divide(f"{name}_sum", f"{name}_count") for name in averaged}
-
-    def by_day(rows: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
-        return rows.groupBy(*DAY_KEY).agg(*aggregates).withColumns(means)
-
-    layout = by_day(log, parts)
-    merged = [(F.max if name == "last_received" else F.sum)(name).alias(name) for name in layout.drop(*DAY_KEY).columns]
-    daily = UpsertTable(spark, f"{output_folder(spark, out_dir, 'daily-refresh')}/daily", layout.schema, DAY_KEY, DATE)
-    for batch, records in pending_uploads(log, daily):
-        daily.upsert(batch, checkpoint(by_day(records, parts)), combine=lambda rows: by_day(rows, merged))
-    return daily.read().select(*DAY_KEY, *MEASURE_NAMES, F.col("n_batches").cast("int"), "last_received")
-
-
-def _mood_parts(readings: DataFrame) -> DataFrame:
-    """One batch's share of each mood day."""
-    return readings.groupBy(*DAY_KEY).agg(
-        F.sum(READING).alias("mood_sum"),
-        F.count("*").alias("mood_count"),
-        F.min("received_at").alias("first_received"),
-        F.max("received_at").alias("last_received"),
-    )
-
-
-def _mood_history(parts: DataFrame) -> DataFrame:
-    """Add up each day's parts and give it its window. The mean is null while one of the five days is missing."""
-    days = parts.repartition(PERSON).groupBy(*DAY_KEY).agg(
-        F.sum("mood_sum").alias("mood_sum"),
-        F.sum("mood_count").alias("mood_count"),
-        F.min("first_received").alias("first_received"),
-        F.max("last_received").alias("last_received"),
+    figures, totals = _daily_figures(read_measures(spark, data_dir))
+    parts = _monthly_parts(cleaned(read_log(spark, data_dir)), figures)
+    layout = _merged_days(parts, None, totals).drop("is_changed").schema
+    daily = UpsertTable(spark, f"{output_folder(spark, out_dir, 'daily-refresh')}/daily", layout, DAY_KEY, DATE)
+    for batch, arrived in _pending(parts, daily):
+        days = _merged_days(arrived, daily.read_partitions_of(arrived), totals)
+        daily.upsert(batch, checkpoint(days.where("is_changed").drop("is_changed")))
+    return daily.read().select(*DAY_KEY, *MEASURE_NAMES, "n_batches", "last_received")
+
+
+def _repaired_days(arrived: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The rows of the changed days and of the five after each. A mean is null while one of its five days is missing."""
+    totals = [
         (F.sum("mood_sum") / F.sum("mood_count")).alias(MOOD),
-    )
-    all_six = calendar_days(-HISTORY_DAYS, 0)
-    return with_trailing_means(days, [MOOD], HISTORY_DAYS).withColumns(
-        {
-            "completed_at": F.max("first_received").over(all_six),
-            "changed_at": F.max("last_received").over(all_six),
-            "week": week_of(F.col(DATE)),
-        }
-    )
-
-
-def _repaired_days(stored: DataFrame, parts: DataFrame) -> DataFrame:
-    """The rows of the days in ``parts`` and of the five days after each, from only the stored weeks around them."""
-    first_week, last_date, first_arrival = parts.agg(
-        week_of(F.date_sub(F.min(DATE), HISTORY_DAYS)),
-        F.date_add(F.max(DATE), HISTORY_DAYS),
-        F.min("first_received").cast("string"),
-    ).first()
-    nearby = stored.where(F.col("week").between(first_week, last_date)).select(*parts.columns)
-    return _mood_history(nearby.unionByName(parts)).where(F.col("changed_at") >= local_time(first_arrival))
+        F.min("month").alias("first_month"),
+        F.max("month").alias("last_month"),
+    ]
+    days = with_trailing_means(_merged_days(arrived, stored, totals), [MOOD], HISTORY_DAYS)
+    over_all_six = {
+        name: F.max(name).over(calendar_days(-HISTORY_DAYS, 0)) for name in ("first_month", "last_month", "is_changed")
+    }
+    return days.withColumns(over_all_six | {"week": week_of(F.col(DATE))}).where("is_changed").drop("is_changed")
 
 
 def refresh_mood_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the stored five-day mood ``history`` current, repairing the rows whose window a late rating changes.
 
     The table also holds the mood days whose window isn't complete yet. The complete ones are returned, with the
-    months in which their window was completed and last changed.
+    months in which their window was completed and last changed. A batch takes up only the stored weeks around its own
+    days, and only of its own people.
     """
-    readings, folder = mood_readings(read_log(spark, data_dir)), output_folder(spark, out_dir, "history-refresh")
-    history = UpsertTable(spark, f"{folder}/history", _mood_history(_mood_parts(readings)).schema, DAY_KEY, "week")
-    for batch, uploaded in pending_uploads(readings, history):
-        history.upsert(batch, checkpoint(_repaired_days(history.read(), checkpoint(_mood_parts(uploaded)))))
+    figures = [F.sum(READING).alias("mood_sum"), F.count("*").alias("mood_count")]
+    parts = _monthly_parts(mood_readings(read_log(spark, data_dir)), figures)
+    path = f"{output_folder(spark, out_dir, 'history-refresh')}/history"
+    history = UpsertTable(spark, path, _repaired_days(parts, None).schema, DAY_KEY, "week")
+    first_week, last_week = (week_of(F.date_add(DATE, offset)) for offset in (-HISTORY_DAYS, HISTORY_DAYS))
+    weeks_around = F.array_distinct(F.array(first_week, week_of(F.col(DATE)), last_week))
+    for batch, arrived in _pending(parts, history):
+        weeks = arrived.select(PERSON, F.explode(weeks_around).alias("week"))
+        nearby = history.read_partitions_of(weeks).join(weeks.distinct(), [PERSON, "week"], "left_semi")
+        history.upsert(batch, checkpoint(_repaired_days(arrived, nearby)))
 
     mean = trailing_name(MOOD, HISTORY_DAYS)
-    first, last = (F.date_format(month_of(F.col(time)), "yyyy-MM") for time in ("completed_at", "changed_at"))
+    first, last = (F.date_format(month, "yyyy-MM") for month in ("first_month", "last_month"))
     complete = history.read().where(F.isnotnull(mean))
     return complete.select(*DAY_KEY, MOOD, mean, first.alias("first_batch"), last.alias("last_batch"))

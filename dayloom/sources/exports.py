@@ -23,10 +23,12 @@ _TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:[0-5]\d(?:\.\d{1,6})?\z"
 _NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
-def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read export files as ``file_name``, ``line_no`` and ``line_text``. Large files are split among tasks."""
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
+def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a folder's CSV files as ``file_name``, ``line_no`` and ``line_text``. Large files are split among tasks."""
+    # Spark gives the name as it stands in a URI, where a plus sign is itself and not a space.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    lines = spark.read.text(folder, pathGlobFilter="*.[cC][sS][vV]").select(
+        name.alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),
@@ -61,9 +63,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason).drop("fields")
 
 
-def valid_records(parsed: DataFrame) -> DataFrame:
-    """The typed event table: one record per valid line after the header."""
+def valid_records(parsed: DataFrame, *kept: str) -> DataFrame:
+    """The typed event table: one record per valid line after the header, after the line's ``kept`` columns."""
     return parsed.where((F.col("line_no") != HEADER_LINE) & F.col("reason").isNull()).select(
+        *kept,
         PERSON,
         TIME,
         F.col(TIME).cast("date").alias(DATE),

@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is one file and not a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isFile()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file. Having no content, it can't be half written."""
     file_system, location = _locate(spark, path)

@@ -57,11 +57,11 @@ def _folder_name(text: Column) -> Column:
     return F.when((plain == text) & (text != ""), text).otherwise(F.concat_ws("-", plain, F.md5(text)))
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, line_breaks_in_values: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, line_breaks_in_values: bool = False) -> DataFrame:
     """Read the declared columns of headered CSV by name; others, such as a leading unnamed index, are dropped.
 
-    A folder without files is an empty table. Spark can split one large file among tasks only if
-    ``line_breaks_in_values`` is turned off.
+    A folder without files is an empty table. Allowing ``line_breaks_in_values`` keeps Spark from splitting a large
+    file among tasks.
     """
     # With a null token that no text equals, a quoted empty text stays apart from an empty, and so missing, field.
     options = {**_CSV_DIALECT, "multiLine": line_breaks_in_values, "nullValue": "\0", "recursiveFileLookup": True}
@@ -77,27 +77,45 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, line_breaks_in_
     return spark.read.options(**options, mode="FAILFAST").schema(layout).csv(path).select(*schema.names)
 
 
+def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read back what ``write_csv`` wrote. Any text may be in it, and no file is larger than one task made it."""
+    return read_csv(spark, path, schema, line_breaks_in_values=True)
+
+
 class Stages:
     """The stored stages of one job.
 
     A stage is finished once a marker lies beside its files. The marker is written last and is named after the
-    state of the job's inputs, so neither a half-written stage nor one built from other inputs is ever reused.
+    job's settings and the state of its inputs, so neither a half-written stage nor one built otherwise is ever reused.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, inputs: Iterable[str]) -> None:
-        versions = "\n".join(files.version_of(spark, path) for path in inputs)
+    def __init__(self, spark: SparkSession, folder: str, inputs: Iterable[str], settings: str = "") -> None:
+        versions = "\n".join([settings, *(files.version_of(spark, path) for path in inputs)])
         self._spark = spark
         self._folder = folder
         self._marker = f"_FINISHED-{hashlib.sha256(versions.encode()).hexdigest()[:16]}"
         self.tables: dict[str, DataFrame] = {}
 
+    def _is_finished(self, path: str) -> bool:
+        if found := files.exists(self._spark, f"{path}/{self._marker}"):
+            logger.info("reusing %s", path)
+        return found
+
     def run(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Return the stage as stored, calling ``build`` only if it isn't finished yet."""
         path = f"{self._folder}/{name}"
-        if files.exists(self._spark, f"{path}/{self._marker}"):
-            logger.info("reusing %s", path)
+        if self._is_finished(path):
             self.tables[name] = self._spark.read.parquet(path)
         else:
             self.tables[name] = store(build(), path)
             files.touch(self._spark, f"{path}/{self._marker}")
         return self.tables[name]
+
+    def run_as_csv(self, name: str, table: DataFrame) -> DataFrame:
+        """The same for a stage that is kept as headered CSV."""
+        path = f"{self._folder}/{name}"
+        if not self._is_finished(path):
+            write_csv(table, path)
+            files.touch(self._spark, f"{path}/{self._marker}")
+        self.tables[name] = read_written_csv(self._spark, path, table.schema)
+        return self.tables[name]

@@ -11,18 +11,20 @@ from dayloom.workspace import collect_at_most
 
 MAX_DECLARED_VARIABLES = 1000
 
+_LOG = {
+    "record_id": "bigint",
+    "person_id": "string",
+    "event_time": "timestamp_ntz",
+    "var_name": "string",
+    "reading": "double",
+    "received_at": "timestamp_ntz",
+}
 _DAY = {"person_id": "string", "obs_date": "date"}
 _FORECAST = {"model_name": "string", **_DAY, "split_name": "string"}
 
 COLUMNS = {
-    "sensor_log": {
-        "record_id": "bigint",
-        "person_id": "string",
-        "event_time": "timestamp_ntz",
-        "var_name": "string",
-        "reading": "double",
-        "received_at": "timestamp_ntz",
-    },
+    "sensor_log": _LOG,
+    "newer_log": _LOG,
     "export_lines": {"file_name": "string", "line_no": "bigint", "line_text": "string"},
     "day_panel": {**_DAY, **dict.fromkeys(MEASURE_NAMES, "double")},
     "feature_days": {**_DAY, "mood_class": "int", "average_mood": "double", **dict.fromkeys(FEATURES, "double")},
@@ -82,9 +84,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(data_dir, name)), COLUMNS[name], name)
 
 
-def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the sensing log with each record's date added and NaN readings turned into nulls."""
-    return normalize_log(read_table(spark, data_dir, "sensor_log"))
+def read_log(spark: SparkSession, data_dir: str, name: str = "sensor_log") -> DataFrame:
+    """Read a sensing log with each record's date added and NaN readings turned into nulls."""
+    return normalize_log(read_table(spark, data_dir, name))
 
 
 def read_measures(spark: SparkSession, data_dir: str) -> tuple[Measure, ...]:

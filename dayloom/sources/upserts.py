@@ -1,7 +1,6 @@
 """A date-partitioned Parquet table that takes changes batch by batch, each batch exactly once."""
 
-import datetime
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -38,38 +37,36 @@ class UpsertTable:
         """The table as it stands; empty before the first batch."""
         return read_or_empty(self._spark, self._path, self._schema).select(*self._schema.names)
 
-    def applied(self) -> list[str]:
-        """The sorted names of all applied batches. One that was interrupted while being copied in is finished first."""
-        self._publish()
-        return files.names_in(self._spark, f"{self._path}/_applied")
-
     def needs(self, batch: str) -> bool:
         """Whether ``batch`` is still to be applied. An interrupted batch is finished first."""
         self._publish()
         return not files.exists(self._spark, f"{self._path}/_applied/{batch}")
 
-    def upsert(self, batch: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Apply ``changes`` unless a batch of this name has been applied before.
+    def upsert(self, batch: str, changes: DataFrame, removals: DataFrame | None = None) -> None:
+        """Apply ``changes``, and drop the keys of ``removals``, unless a batch of this name has been applied before.
 
-        A changed row replaces the stored row with the same keys. If ``combine`` is given, it gets stored and
-        changed rows together instead, and returns one row per key. ``changes`` is read more than once, so it
+        A changed row replaces the stored row with the same keys. Both tables are read more than once, so they
         should be checkpointed.
         """
         if not self.needs(batch):
             return
-        touched = collect_at_most(changes.select(self._partition).distinct(), MAX_PARTITIONS, "partitions")
-        stored = self._read_partitions(date for (date,) in touched)
-        if combine:
-            merged = combine(stored.unionByName(changes))
-        else:
-            merged = stored.join(changes, self._keys, "left_anti").unionByName(changes)
+        named = changes if removals is None else changes.unionByName(removals, allowMissingColumns=True)
+        merged = self.read_partitions_of(named).join(named, self._keys, "left_anti").unionByName(changes)
         merged.hint("rebalance", self._partition).write.mode("overwrite").parquet(self._staged)
+        if removals is not None:
+            staged = self._spark.read.schema(self._schema).parquet(self._staged)
+            for name in self._partitions_of(removals) - self._partitions_of(staged):
+                files.touch(self._spark, f"{self._staged}/_emptied/{name}")
         files.touch(self._spark, f"{self._staged}/_batch/{batch}")
         self._publish()
 
-    def _read_partitions(self, dates: Iterable[datetime.date]) -> DataFrame:
-        """Naming the folders, instead of filtering the table, spares every batch a listing of all its files."""
-        wanted = {f"{self._partition}={date}" for date in dates}
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        dates = collect_at_most(rows.select(self._partition).distinct(), MAX_PARTITIONS, "partitions")
+        return {f"{self._partition}={date}" for (date,) in dates}
+
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored partitions that ``rows`` name. Opening just these spares a listing of all the table's files."""
+        wanted = self._partitions_of(rows)
         folders = [f"{self._path}/{name}" for name in files.names_in(self._spark, self._path) if name in wanted]
         if not folders:
             return small_table(self._spark, [], self._schema)
@@ -87,4 +84,7 @@ class UpsertTable:
                 staged = staged.repartition(self._spark.sparkContext.defaultParallelism, self._partition)
             writer = staged.write.partitionBy(self._partition).option("partitionOverwriteMode", "dynamic")
             writer.mode("overwrite").parquet(self._path)
+            # That replaces only the partitions that it has rows for.
+            for name in files.names_in(self._spark, f"{self._staged}/_emptied"):
+                staged.drop(self._partition).limit(0).write.mode("overwrite").parquet(f"{self._path}/{name}")
             files.touch(self._spark, applied)

@@ -18,7 +18,7 @@ from dayloom.streaming.runner import drain, maintain, stream_log
 from dayloom.study import HISTORY_DAYS, LONGEST_USE, SHORTEST_USE
 from dayloom.workspace import checkpoint, output_folder
 
-_RUN_KEY = (PERSON, "first_date")
+_RUN_KEY = (PERSON, "last_date")
 
 
 def stream_daily_measures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -76,34 +76,33 @@ def _as_stretches(readings: DataFrame) -> DataFrame:
     )
 
 
-def _as_stored(runs: DataFrame, absorbed: bool) -> DataFrame:
-    return runs.withColumns({"absorbed": F.lit(absorbed), "month": month_of(F.col("first_date"))})
+def _as_stored(runs: DataFrame) -> DataFrame:
+    return runs.withColumn("month", month_of(F.col("last_date")))
 
 
 def stream_mood_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Maintain each person's runs of consecutive mood days, joining two when a late day closes the gap.
 
-    The stored runs are the only state. A batch is first reduced to days, so a person with very many records costs
-    no more than any other, and these days are then merged with the runs that they could touch. A run that
-    becomes part of an earlier one stays in the stored table, marked as ``absorbed``.
+    The stored runs are the only state. They are partitioned by the month in which they end, so a batch never reads
+    the months that ended before its days could reach them. It is first reduced to days, so a person with very many
+    records costs no more than any other. Only the runs that it changes are written, and those it absorbs are dropped.
     """
     folder = output_folder(spark, out_dir, "mood-runs")
     readings = mood_readings(stream_log(spark, data_dir, folder)).select(*DAY_KEY)
-    table = UpsertTable(spark, f"{folder}/table", _as_stored(_as_stretches(readings), False).schema, _RUN_KEY, "month")
+    table = UpsertTable(spark, f"{folder}/table", _as_stored(_as_stretches(readings)).schema, _RUN_KEY, "month")
 
     def merge(arrived: DataFrame, batch: str) -> None:
         if not table.needs(batch):
             return
         days = _as_stretches(arrived)
-        (earliest,) = arrived.agg(F.min(DATE)).first()
-        in_reach = table.read().where(~F.col("absorbed") & (F.col("last_date") >= F.date_sub(F.lit(earliest), 1)))
-        stored = in_reach.join(days, PERSON, "left_semi").select(*days.columns)
+        (first_month,) = arrived.agg(month_of(F.date_sub(F.min(DATE), 1))).first()
+        in_reach = table.read().where(F.col("month") >= F.lit(first_month))
+        stored = checkpoint(in_reach.join(days, PERSON, "left_semi").select(*days.columns))
         runs = checkpoint(merge_stretches(stored.unionByName(days), ["n_readings"]))
-        absorbed = stored.join(runs, list(_RUN_KEY), "left_anti")
-        table.upsert(batch, checkpoint(_as_stored(runs, False).unionByName(_as_stored(absorbed, True))))
+        changed, absorbed = runs.join(stored, days.columns, "left_anti"), stored.join(runs, list(_RUN_KEY), "left_anti")
+        table.upsert(batch, checkpoint(_as_stored(changed)), checkpoint(_as_stored(absorbed)))
 
     drain(readings, folder, merge, mode="append")
     n_days = F.datediff("last_date", "first_date") + 1
-    return table.read().where(~F.col("absorbed")).select(
-        *_RUN_KEY, "last_date", n_days.alias("n_days"), "n_readings", (n_days > HISTORY_DAYS).alias("long_enough")
-    )
+    long_enough = (n_days > HISTORY_DAYS).alias("long_enough")
+    return table.read().select(PERSON, "first_date", "last_date", n_days.alias("n_days"), "n_readings", long_enough)

@@ -1,6 +1,5 @@
 """Reading an input table as a stream, and writing a stream's results exactly once."""
 
-import hashlib
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -33,32 +32,27 @@ _STATE_SETTINGS = {
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, folder: str) -> DataFrame:
-    """Stream an input table file by file.
+    """Stream an input table file by file. The files of a folder, early or late, are read where they lie.
 
-    A file is the smallest batch, so a table of very few files is first cut into more, unchanged, under ``folder``.
+    Spark streams only from folders, so a table that is one file is first cut into pieces, unchanged, under ``folder``.
     """
-    source, landing = table_path(data_dir, name), f"{folder}/landing"
-    stored, n_files = spark.read.parquet(source), files.count(spark, source)
+    source = table_path(data_dir, name)
+    stored = spark.read.parquet(source)
     conform(stored, COLUMNS[name], name)
-    # The saved position lists files, so a stream must stay with the folder that it first read.
-    has_started = files.exists(spark, f"{folder}/{_POSITION}")
-    if files.exists(spark, landing) or (n_files < 2 * FEWEST_BATCHES and not has_started):
-        for file in stored.inputFiles():
-            _cut_once(spark, file, landing)
-        source, n_files = f"{landing}/*", files.count(spark, landing)
-    per_batch = min(max(n_files // FEWEST_BATCHES, 1), MAX_BATCH_FILES)
+    if files.is_file(spark, source):
+        source = _cut_once(stored, f"{folder}/landing")
+    per_batch = min(max(files.count(spark, source) // FEWEST_BATCHES, 1), MAX_BATCH_FILES)
     stream = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", per_batch).parquet(source)
     return conform(stream, COLUMNS[name], name)
 
 
-def _cut_once(spark: SparkSession, file: str, landing: str) -> None:
-    """Cut a file into enough pieces for every batch to use several tasks."""
-    target = f"{landing}/{hashlib.sha256(file.encode()).hexdigest()[:16]}"
-    if not files.exists(spark, f"{target}/_CUT"):
-        rows = spark.read.parquet(file)
+def _cut_once(rows: DataFrame, landing: str) -> str:
+    """Cut a file into enough pieces for every batch to use several tasks, and return their folder."""
+    if not files.exists(rows.sparkSession, f"{landing}/_CUT"):
         piece_rows = math.ceil(rows.count() / (FEWEST_BATCHES * _PIECES_PER_BATCH))
-        rows.write.mode("overwrite").option("maxRecordsPerFile", piece_rows).parquet(target)
-        files.touch(spark, f"{target}/_CUT")
+        rows.write.mode("overwrite").option("maxRecordsPerFile", piece_rows).parquet(landing)
+        files.touch(rows.sparkSession, f"{landing}/_CUT")
+    return landing
 
 
 def stream_log(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:

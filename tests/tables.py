@@ -189,4 +189,5 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "variable_spec": spec,
         "network_weights": _network_weights(dice),
         "events": events + events[:50],
+        "newer_log": _sensor_log(dice),
     }

@@ -20,6 +20,6 @@ def test_a_run_stores_the_outputs_and_the_result(spark, tiny_dir, tmp_path, caps
     assert len(pd.read_parquet(tmp_path / "result")) == len(pd.read_parquet(tmp_path / "daily")) > 0
 
 
-def test_a_job_that_reads_its_output_folder_needs_one(tiny_dir):
+def test_an_unknown_job_is_refused(tiny_dir):
     with pytest.raises(SystemExit):
-        cli.main(["run", "forecast_with_saved_model", "--data", tiny_dir])
+        cli.main(["run", "forecast_from_folder", "--data", tiny_dir])

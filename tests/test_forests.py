@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from dayloom.models.deep_forest import DeepForest
 from dayloom.models.examples import shard
 from dayloom.models.forest import Forest, ForestSettings, Size
-from dayloom.models.trees import grow
+from dayloom.models.search import fit_forest
+from dayloom.models.trees import finish_node
 from dayloom.plans import forests, one_day
 from dayloom.plans.forecast import forecast_next_day_mood, forecast_with_saved_model
-from dayloom.plans.one_day_sql import DAYS_WITH_NEXT_CLASS
-from dayloom.plans.shared_sql import DAILY_MOODS
-from dayloom.workspace import concurrently, small_table
+from dayloom.plans.one_day_sql import DAYS_WITH_NEXT_CLASS, SHIFTED_MOODS
+from dayloom.plans.shared_sql import DAILY_MOODS, FIVE_DAYS_BEFORE, each
+from dayloom.study import FEATURES, MOOD
+from dayloom.workspace import checkpoint, concurrently, small_table
 from tests.compare import assert_same_rows, by_day, run_sql
 from tests.tables import day
 
@@ -23,6 +25,16 @@ def examples_of(spark, inputs, labels):
     return shard(small_table(spark, rows, "person_id string, obs_date date, inputs array<double>, label double"))
 
 
+def in_order(n_features):
+    return lambda lines, _: np.tile(np.arange(n_features), (len(lines), 1))
+
+
+def lagged_by_hand(data_dir: str) -> pd.DataFrame:
+    means = each("avg({0}) OVER before AS last_5day_{0}", (MOOD, *FEATURES))
+    windows = f"FROM feature_days WINDOW {FIVE_DAYS_BEFORE} QUALIFY count(*) OVER before = 5"
+    return by_day(run_sql(f"SELECT person_id, obs_date, mood_class, average_mood, {means} {windows}", data_dir))
+
+
 def splits_of(frame: pd.DataFrame) -> list[pd.DataFrame]:
     return [frame[frame.split_name == split] for split in ("train", "test")]
 
@@ -34,15 +46,11 @@ def test_every_split_is_the_best_one_and_every_leaf_is_pure(classify):
     targets = np.eye(4)[labels.astype(int)] if classify else labels[:, None]
     drawn = random.integers(3, size=(2, 80))
 
-    class FixedBags(np.random.Generator):
-        def multinomial(self, *_):
-            return drawn
-
     def error(rows, feature, threshold):
         left = inputs[rows, feature] <= threshold
         return sum(len(side) * targets[side].var(axis=0).sum() for side in (rows[left], rows[~left]))
 
-    trees = grow(inputs, labels, classify, 2, 30, 3, FixedBags(np.random.PCG64(0)))
+    trees = finish_node(inputs, labels, drawn, 1, classify, 30, 3, in_order(3))
     pending = [(root, np.repeat(np.arange(80), bag)) for root, bag in zip(trees.roots, drawn)]
     while pending:
         node, rows = pending.pop()
@@ -59,7 +67,7 @@ def test_every_split_is_the_best_one_and_every_leaf_is_pure(classify):
 
 def test_a_node_looks_further_when_its_drawn_features_are_constant():
     inputs = np.column_stack([np.zeros((40, 8)), np.arange(40) // 20])
-    trees = grow(inputs, inputs[:, -1], True, 10, 30, 1, np.random.default_rng(0))
+    trees = finish_node(inputs, inputs[:, -1], np.ones((10, 40)), 1, True, 30, 1, in_order(9))
     ((_, leaves),) = trees.walk(inputs, [1])
     assert (trees.value[leaves] == inputs[:, -1:]).all()
 
@@ -68,29 +76,36 @@ def test_a_node_looks_further_when_its_drawn_features_are_constant():
 def test_smaller_forests_are_read_off_a_larger_one(spark, impurity):
     inputs = np.random.default_rng(0).random((300, 4))
     examples = examples_of(spark, inputs, (2 * inputs[:, 0] + inputs[:, 1]).round())
-    forest = Forest.fit(examples, ForestSettings(60, 4, impurity))
-    smaller = {(60, 4): forest, (50, 4): Forest(forest.groves[:1])}
-    if impurity == "variance":
-        smaller[50, 2] = Forest.fit(examples, ForestSettings(50, 2, impurity))
-    read_off = forest.predict_sizes(examples, [Size(*size) for size in smaller])
+    # MLlib draws a node's inputs in the order in which it visits nodes, so only trying all gives the very same tops.
+    settings = [ForestSettings(60, depth, impurity, inputs_per_split=4) for depth in (4, 2)]
+    forest, shallow = (Forest.fit(examples, own) for own in settings)
+    smaller = {(60, 4): forest, (60, 2): shallow, (1, 4): Forest(forest.model.trees[0])}
+    read_off = checkpoint(forest.predict_sizes(examples, [Size(*size) for size in smaller]))
     for (n_trees, depth), own in smaller.items():
         found = read_off.where((F.col("n_trees") == n_trees) & (F.col("max_depth") == depth))
-        assert_same_rows(*(each.select("label", "predicted") for each in (found, own.predict(examples, "predicted"))))
-
-
-def test_a_deep_forest_with_salted_branches_learns_and_survives_storage(spark, tmp_path):
-    inputs = np.random.default_rng(0).random((4500, 3))
-    inputs[:1200] = 0.0
-    labels = np.sin(6 * inputs[:, 0]) + inputs[:, 1]
-    train, test = examples_of(spark, inputs[:3500], labels[:3500]), examples_of(spark, inputs[3500:], labels[3500:])
-    forest = DeepForest.fit(train, ForestSettings(16, impurity="variance"), branch_rows=400)
-    assert forest.leaves.agg(F.max("n_branches")).first()[0] >= 3
-    predicted = by_day(forest.predict(test, "predicted"))
-    assert len(predicted) == 1000 and ((predicted.predicted - predicted.label) ** 2).mean() < 0.02 * labels.var()
-
-    forest.save(spark, str(tmp_path))
-    again = by_day(DeepForest.load(spark, str(tmp_path)).predict(test, "predicted"))
-    np.testing.assert_allclose(again.predicted, predicted.predicted)
+        assert_same_rows(*(rows.select("label", "predicted") for rows in (found, own.predict(examples, "predicted"))))
+
+
+@pytest.mark.parametrize("impurity", ["variance", "gini"])
+def test_a_deep_forest_is_the_same_whatever_the_size_of_a_task(spark, tmp_path, impurity):
+    random = np.random.default_rng(0)
+    inputs = random.random((1500, 4))
+    inputs[::3] = 0.0
+    labels = 3 * inputs[:, 0] + inputs[:, 1] + random.normal(0, 0.3, 1500)
+    labels = labels if impurity == "variance" else labels.round().clip(0)
+    train, test = examples_of(spark, inputs[:1200], labels[:1200]), examples_of(spark, inputs[1200:], labels[1200:])
+    settings, sizes = ForestSettings(8, impurity=impurity, deep=True), [Size(8, 30), Size(3, 1)]
+    in_tasks, by_spark = DeepForest.fit(train, settings), DeepForest.fit(train, settings, task_rows=220)
+    assert in_tasks.splits.isEmpty()
+    assert by_spark.splits.where("node = 1").select("feature", "threshold").distinct().count() > 3
+
+    by_spark.save(spark, str(tmp_path))
+    predicted = DeepForest.load(spark, str(tmp_path)).predict_sizes(test, sizes).toArrow()
+    assert_same_rows(predicted, in_tasks.predict_sizes(test, sizes))
+    whole = predicted.to_pandas().query("n_trees == 8")
+    assert ((whole.predicted - whole.label) ** 2).mean() < 0.15 * labels.var()
+    of_equal_inputs = whole.predicted[whole.person_id.str[1:].astype(int) % 3 == 0]
+    assert len(of_equal_inputs) == 100 and np.ptp(of_equal_inputs) < 1e-12
 
 
 def test_regression_forests_beat_the_mean(spark, sample_dir, tmp_path):
@@ -124,12 +139,51 @@ def test_importances_are_shares_and_a_constant_input_has_none(spark, awkward_dir
         assert (task.feature_name.iloc[-1], task.importance.iloc[-1]) == ("last_5day_attr4", 0)
 
 
+def test_the_most_important_input_is_among_the_most_correlated(spark, sample_dir):
+    examples, ranking = lagged_by_hand(sample_dir), forests.forest_feature_importance(spark, sample_dir)
+    tops = dict(ranking.where("rank_no = 1").select("task_name", "feature_name").collect())
+    for task, label in (("regression", MOOD), ("classification", "mood_class")):
+        assert tops[task] in examples[list(forests.INPUTS)].corrwith(examples[label]).abs().nlargest(3)
+
+
+def test_a_forest_too_large_for_one_machine_is_refused_and_not_swapped(spark):
+    with pytest.raises(ValueError, match="deep forest"):
+        fit_forest(examples_of(spark, [], []), ForestSettings(500, 11))
+
+
+def test_splits_that_try_more_inputs_lean_more_on_the_best(spark, sample_dir):
+    assert [(each.n_trees, each.max_depth, each.n_tried(11)) for each in forests.SPLIT_INPUTS_GRID] == [
+        (500, 7, n_tried) for n_tried in (1, 3, 11)
+    ]
+    grid = [ForestSettings(40, 4, inputs_per_split=n_tried) for n_tried in (1, 11)]
+    few, many = sorted(forests.forest_split_inputs_search(spark, sample_dir, grid=grid).collect())
+    assert (few.inputs_per_split, many.inputs_per_split) == (1, 11) and few.top_importance < many.top_importance
+    assert (few.rank_no == 1) == (few.mean_accuracy >= many.mean_accuracy)
+    commonest = lagged_by_hand(sample_dir).mood_class.value_counts(normalize=True).max()
+    assert min(few.mean_accuracy, many.mean_accuracy) > commonest + 0.04
+
+
+def test_a_backtest_uses_only_earlier_months(spark, sample_dir, tmp_path):
+    predicted = by_day(forests.backtest_mood_forecasts(spark, sample_dir, str(tmp_path)))
+    examples = lagged_by_hand(sample_dir)
+    months = examples.obs_date.map(lambda date: date.replace(day=1))
+    later = examples[months > months.min()]
+    np.testing.assert_allclose(predicted[["actual", "predicted_trailing"]], later[[MOOD, forests.INPUTS[0]]])
+    known = pd.DataFrame({month: examples[MOOD][months < month].agg(["count", "mean"]) for month in set(months)})
+    known = known.T.loc[months[later.index]]
+    assert predicted.n_train.tolist() == known["count"].tolist()
+    mse = ((predicted.predicted_forest - predicted.actual) ** 2).mean()
+    assert mse < 0.9 * ((known["mean"].to_numpy() - predicted.actual) ** 2).mean()
+    scores = pd.read_parquet(tmp_path / "scores").query("model_name == 'forest'")
+    assert len(scores) == months.nunique() and scores.mse[scores.month.isna()].item() == pytest.approx(mse)
+
+
 def test_regression_grid_search(spark, sample_dir, tmp_path):
     grid = forests.forest_regression_grid_search(spark, sample_dir, str(tmp_path)).toArrow().to_pandas()
     ranked = grid.sort_values(["mean_r2", "max_depth", "n_trees"], ascending=[False, True, True])
     assert ranked.rank_no.tolist() == list(range(1, 26)) and grid.mean_r2.between(0.1, 0.9).all()
     best = Forest.load(spark, str(tmp_path / "best_forest"))
-    assert sum(grove.getNumTrees for grove in best.groves) == ranked.n_trees.iloc[0]
+    assert best.model.getNumTrees == ranked.n_trees.iloc[0]
     assert pd.read_parquet(tmp_path / "test_score").test_score[0] == pytest.approx(ranked.mean_r2.iloc[0], abs=0.15)
 
 
@@ -153,25 +207,65 @@ def test_random_search(spark, awkward_dir):
 
 
 @pytest.mark.parametrize("job", [one_day.one_day_forest_experiment, one_day.logistic_baseline])
-def test_one_day_models(spark, data_dir, sample_dir, tmp_path, job):
+@pytest.mark.parametrize("data", ["large", "awkward"])
+def test_one_day_models(spark, request, tmp_path, job, data):
+    data_dir = request.getfixturevalue(f"{data}_dir")
     predicted = by_day(job(spark, data_dir, str(tmp_path)))
     (train, test), reported = splits_of(predicted), pd.read_parquet(tmp_path / "accuracy").set_index("split_name")
     assert predicted.actual.equals(by_day(run_sql(DAYS_WITH_NEXT_CLASS, data_dir)).next_mood_class)
     assert set(predicted.predicted) <= set(train.actual)
     assert reported.accuracy["test"] == pytest.approx((test.predicted == test.actual).mean())
-    if data_dir == sample_dir:
-        assert reported.accuracy["test"] > (test.actual == train.actual.mode()[0]).mean()
-
-
-def test_the_saved_model_repeats_the_forecast(spark, sample_dir, tmp_path):
-    forecast = by_day(forecast_next_day_mood(spark, sample_dir, str(tmp_path)))
+    if data == "large":
+        assert len(predicted) >= 10_000 and 0.18 < len(test) / len(predicted) < 0.22
+        assert reported.accuracy["test"] > (test.actual == train.actual.mode()[0]).mean() + 0.02
+    if "probability" in predicted:
+        assert predicted.probability.between(1 / train.actual.nunique(), 1).all()
+        assert data != "large" or train.probability.mean() == pytest.approx(reported.accuracy["train"], abs=0.02)
+
+
+def test_every_label_step_beats_its_commonest_class(spark, large_dir, tmp_path):
+    predicted = by_day(one_day.compare_label_steps(spark, large_dir, str(tmp_path)))
+    later = by_day(run_sql(SHIFTED_MOODS, large_dir)).next_day_mood.dropna().to_numpy()
+    assert predicted.groupby(["person_id", "obs_date"]).split_name.nunique().max() == 1
+    for step, per_unit in (("0.5", 2), ("0.25", 4), ("0.1", 10)):
+        train, test = splits_of(own := predicted[predicted.label_step == step])
+        np.testing.assert_array_equal(own.actual, np.rint(later * per_unit) / per_unit)
+        assert set(own.predicted) <= set(train.actual)
+        assert (test.predicted - test.actual).abs().mean() < 0.92 * (train.actual.mode()[0] - test.actual).abs().mean()
+    assert len(pd.read_parquet(tmp_path / "accuracy")) == 6
+    assert pd.read_parquet(tmp_path / "confusion").n_rows.sum() == len(predicted)
+
+
+def test_a_drawn_forest_beats_the_commonest_class(spark, large_dir):
+    # The first draw is the same however many follow it, so the best of five is at least this good.
+    (first,) = one_day.forest_random_search(spark, large_dir, n_draws=1).collect()
+    labels = run_sql(DAYS_WITH_NEXT_CLASS, large_dir).to_pandas().next_mood_class
+    assert first.n_examples >= 10_000 and first.mean_accuracy > labels.value_counts(normalize=True).max()
+
+
+def test_the_saved_model_repeats_the_forecast_and_serves_a_newer_log(spark, large_dir, tmp_path):
     latest = f"""
         WITH {DAILY_MOODS}, recent AS (FROM moods QUALIFY max(obs_date) OVER (PARTITION BY person_id) - obs_date < 5)
         SELECT person_id, max(obs_date) + 1 AS forecast_date, avg(average_mood) AS last_5day_average_mood
         FROM recent GROUP BY person_id HAVING count(*) = 5"""
-    pd.testing.assert_frame_equal(forecast.drop(columns="predicted_mood"), by_day(run_sql(latest, sample_dir)))
-    assert forecast.predicted_mood.corr(forecast.last_5day_average_mood) > 0.7
-    pd.testing.assert_frame_equal(by_day(forecast_with_saved_model(spark, sample_dir, str(tmp_path))), forecast)
+
+    def excess_over_recent_moods(forecast, log_name):
+        wanted = by_day(run_sql(latest.replace("sensor_log", log_name), large_dir))
+        pd.testing.assert_frame_equal(forecast.drop(columns="predicted_mood"), wanted)
+        assert forecast.predicted_mood.corr(forecast.last_5day_average_mood) > 0.7
+        return (forecast.predicted_mood - forecast.last_5day_average_mood).mean()
+
+    out = tmp_path / "out"
+    first = by_day(forecast_next_day_mood(spark, large_dir, str(out)))
+    model = {*out.glob("forest/**/part-*"), *out.glob("imputer/part-*")}
+    assert abs(excess_over_recent_moods(first, "sensor_log")) < 0.2
+    pd.testing.assert_frame_equal(by_day(forecast_with_saved_model(spark, large_dir, str(out), "sensor_log")), first)
+
+    for name in ("newer_log.parquet", "variable_spec.parquet"):
+        (tmp_path / name).symlink_to(f"{large_dir}/{name}")
+    newer = by_day(forecast_with_saved_model(spark, str(tmp_path), str(out)))
+    assert 0.15 < excess_over_recent_moods(newer, "newer_log") < 0.7
+    assert model and model <= set(out.rglob("part-*"))
 
 
 def test_empty_tables(spark, empty_dir):
@@ -184,6 +278,10 @@ def test_empty_tables(spark, empty_dir):
         one_day.one_day_forest_experiment: 0,
         one_day.logistic_baseline: 0,
         one_day.forest_random_search: 5,
+        forests.forest_split_inputs_search: 0,
+        forests.backtest_mood_forecasts: 0,
+        one_day.compare_label_steps: 0,
         forecast_next_day_mood: 0,
+        forecast_with_saved_model: 0,
     }
     assert concurrently(lambda job: job(spark, empty_dir).count(), n_rows, spark) == list(n_rows.values())

@@ -39,8 +39,8 @@ def test_a_value_on_an_inner_edge_belongs_to_the_lower_class(apply):
 
 def test_step_labels_break_ties_towards_the_even_step(apply):
     assert apply(step_label, [6.25, 6.3, 6.75, 7.25, 9.9, None]) == ["6.0", "6.5", "7.0", "7.0", "10.0", None]
-    assert apply(lambda x: step_label(x, 4, 2), [6.125, 6.3]) == ["6.00", "6.25"]
-    assert apply(lambda x: step_label(x, 10), [6.25, 6.33]) == ["6.2", "6.3"]
+    assert apply(lambda x: step_label(x, 0.25), [6.125, 6.3]) == ["6.00", "6.25"]
+    assert apply(lambda x: step_label(x, 0.1), [6.25, 6.33]) == ["6.2", "6.3"]
 
 
 def test_the_first_of_equal_scores_wins(apply):

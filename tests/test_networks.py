@@ -5,15 +5,18 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 
 from dayloom.models import lstm
 from dayloom.models.network import Network
 from dayloom.models.training import NetworkSettings
 from dayloom.plans import scoring, sequences
+from dayloom.plans.history_sql import FIVE_DAY_HISTORY
+from dayloom.plans.study_comparison import FORECASTS, compare_forest_and_network
 from dayloom.sources.run_log import read_run_log
 from dayloom.streaming.predictions import stream_sequence_scoring
 from dayloom.study import FEATURES
-from tests.compare import by_day, read_frame, rows_of
+from tests.compare import by_day, read_frame, rows_of, run_sql
 from tests.tables import as_log, awkward_tables, day, moment, write_tables
 
 
@@ -123,18 +126,22 @@ def test_trained_weights_score_well_as_stored(spark, sample_dir, tmp_path):
     accuracy = np.mean(np.stack(windows.outputs).argmax(axis=1) + 1 == windows.mood_class)
     assert accuracy > windows.mood_class.value_counts(normalize=True).max() + 0.1
     losses = sorted((row.epoch, row.metric_value) for row in read_run_log(spark, str(tmp_path / "run_log")).collect())
-    assert [epoch for epoch, _ in losses] == list(range(0, 10 * len(losses), 10)) and losses[-1][1] < losses[0][1]
+    assert [epoch for epoch, _ in losses] == list(range(0, 100, 10)) and losses[-1][1] < losses[0][1]
     assert Network.from_table(spark.read.parquet(str(tmp_path / "network"))).tensors.keys() == tensors.keys()
 
 
-def test_training_on_odd_rows_is_finite_and_repeatable(spark, awkward_dir, tmp_path):
+def test_training_on_odd_rows_is_finite_and_the_same_on_any_cluster(spark, awkward_dir, tmp_path, monkeypatch):
     backwards = read_frame(awkward_dir, "feature_days")[::-1]
     backwards.astype({"mood_class": "Int32"}).to_parquet(tmp_path / "feature_days.parquet")
     brief = NetworkSettings(5, max_epochs=7)
-    first, second = (
-        Network.from_table(sequences.train_recurrent_network(spark, folder, settings=brief)).tensors
-        for folder in (awkward_dir, str(tmp_path))
-    )
+
+    def trained(folder, n_cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", n_cores)
+        return Network.from_table(sequences.train_recurrent_network(session, folder, settings=brief)).tensors
+
+    first, second = trained(awkward_dir, 4), trained(str(tmp_path), 64)
     assert (first["input_min"][-1], first["input_max"][-1]) == (3, 4)
     for name, tensor in first.items():
         np.testing.assert_allclose(second[name], tensor, rtol=1e-4, atol=1e-6, equal_nan=False)
@@ -175,6 +182,21 @@ def test_sweeps_mark_their_best_shape(spark, sample_dir, tmp_path, job, score, f
     assert pd.read_parquet(tmp_path / "run_log").model_name.nunique() == 9
 
 
+def test_both_models_predict_people_that_they_have_never_seen(spark, large_dir, tmp_path):
+    predicted = by_day(compare_forest_and_network(spark, large_dir, str(tmp_path)))
+    wanted = by_day(run_sql(FIVE_DAY_HISTORY, large_dir))[["average_mood", "last_5day_average_mood"]]
+    np.testing.assert_allclose(predicted[["actual", "predicted_trailing"]], wanted)
+    train, test = (predicted[predicted.split_name == split] for split in ("train", "test"))
+    assert not set(train.person_id) & set(test.person_id)
+    assert 0.18 < test.person_id.nunique() / predicted.person_id.nunique() < 0.32
+    reported = pd.read_parquet(tmp_path / "test_scores").set_index("model_name").mse
+    for name in FORECASTS:
+        assert reported[name] == pytest.approx(((test[f"predicted_{name}"] - test.actual) ** 2).mean())
+        assert reported[name] < 0.9 * ((train.actual.mean() - test.actual) ** 2).mean()
+    assert sorted(pd.read_parquet(tmp_path / "run_log").epoch) == list(range(0, 100, 10))
+    assert spark.read.csv(str(tmp_path / "predictions"), header=True).count() == len(test)
+
+
 def test_empty_tables(spark, empty_dir):
     jobs = (
         scoring.score_sequence_classes,
@@ -182,6 +204,7 @@ def test_empty_tables(spark, empty_dir):
         scoring.evaluate_stored_regressor,
         sequences.sequence_classification_experiment,
         sequences.sequence_regression_experiment,
+        compare_forest_and_network,
     )
     assert [job(spark, empty_dir).count() for job in jobs] == [0] * len(jobs)
     assert sequences.train_recurrent_network(spark, empty_dir).count() == 12

@@ -12,7 +12,7 @@ from dayloom.plans.daily import build_daily_table
 from dayloom.plans.ingest import ingest_export_files, ingest_log_export
 from dayloom.plans.training_tables_sql import STAGE_SUMMARIES
 from dayloom.sources import files
-from dayloom.sources.stages import Stages, read_csv, write_csv
+from dayloom.sources.stages import Stages, read_csv, read_written_csv, write_csv
 from dayloom.sources.tables import SchemaError
 from dayloom.sources.upserts import UpsertTable
 from dayloom.workspace import collect_at_most, output_folder, shared_folder, small_table
@@ -29,7 +29,7 @@ def test_csv_keeps_every_digit_and_every_odd_text(spark, tmp_path):
     rows = [(text, day(0), 0.1 + 0.2, None) for text in (*PEOPLE, "back\\", "#", "a\r\nb")] + [(None, None, 5e-324, 0)]
     table = small_table(spark, rows, "text string, date date, x double, n int")
     write_csv(table, str(tmp_path))
-    assert sorted(rows_of(read_csv(spark, str(tmp_path), table.schema)), key=repr) == sorted(rows, key=repr)
+    assert sorted(rows_of(read_written_csv(spark, str(tmp_path), table.schema)), key=repr) == sorted(rows, key=repr)
 
 
 @pytest.mark.parametrize("index_name", ["", '""', "Unnamed: 0"])
@@ -51,13 +51,14 @@ def test_a_rerun_replaces_events_and_quarantine(spark, tiny_dir, awkward_dir, tm
 def test_lines_of_split_files_keep_their_numbers(spark, tmp_path):
     # Made-up export lines, of which every hundredth is cut short.
     lines = [f"{n},p,2024-01-01 10:00:00,mood,{n}" if n % 100 else f"{n},p" for n in range(2, 1001)]
-    (tmp_path / "export.csv").write_text("\r\n".join([",id,time,variable,value", *lines]))
+    (tmp_path / "site é+1%.csv").write_text("\r\n".join([",id,time,variable,value", *lines]))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
     try:
         events = ingest_export_files(spark, str(tmp_path), str(tmp_path / "out"))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert rows_of(events.select("reading")) == [(n,) for n in range(2, 1001) if n % 100]
+    assert rows_of(events.select("file_name").distinct()) == [("site é+1%.csv",)]
     refused = spark.read.parquet(str(tmp_path / "out/quarantine")).select("line_no", "line_text")
     assert rows_of(refused) == [(n, f"{n},p") for n in range(100, 1001, 100)]
 
@@ -112,20 +113,17 @@ def test_a_log_with_wrong_columns_is_refused_before_any_write(spark, tiny_dir, t
 
 @pytest.mark.parametrize("marker", ["_batch/second", "_applied/second"])
 def test_an_interrupted_batch_counts_exactly_once(spark, tmp_path, marker):
-    def counts(*numbers):
-        return small_table(spark, [("a", day(number), 1) for number in numbers], "key string, date date, n bigint")
+    def rows(n, *numbers):
+        return small_table(spark, [("a", day(number), n) for number in numbers], "key string, date date, n bigint")
 
-    def add(rows):
-        return rows.groupBy("key", "date").agg(F.sum("n").alias("n"))
-
-    table = UpsertTable(spark, str(tmp_path), counts().schema, ["key", "date"], "date")
-    table.upsert("first", counts(0, 1), add)
+    table = UpsertTable(spark, str(tmp_path), rows(0).schema, ["key", "date"], "date")
+    table.upsert("first", rows(1, 0, 1, 5))
     untouched = data_files(tmp_path / f"date={day(0)}")
     with stop_before_marker(marker), pytest.raises(Stopped):
-        table.upsert("second", counts(1, 2), add)
-    for _ in range(2):
-        table.upsert("second", counts(1, 2), add)
-    assert rows_of(table.read()) == [("a", day(0), 1), ("a", day(1), 2), ("a", day(2), 1)]
+        table.upsert("second", rows(2, 1, 2), removals=rows(1, 5))
+    for n in (2, 3):
+        table.upsert("second", rows(n, 1, 2), removals=rows(1, 5))
+    assert rows_of(table.read()) == [("a", day(0), 1), ("a", day(1), 2), ("a", day(2), 2)]
     assert untouched and untouched <= data_files(tmp_path)
     assert spark.read.parquet(str(tmp_path)).count() == 3
 
@@ -138,8 +136,8 @@ def test_an_interrupted_batch_counts_exactly_once(spark, tmp_path, marker):
     ],
     ids=["daily", "history"],
 )
-def test_a_refresh_resumes_after_a_stop_and_in_the_middle_of_a_month(spark, tmp_path, job, statement):
-    on_time = [("a", moment(n), "mood", float(n)) for n in range(10) if n != 4]
+def test_a_continued_refresh_equals_a_rebuild(spark, tmp_path, job, statement):
+    on_time = [("a", moment(n), "mood", float(n)) for n in (-30, *range(10)) if n != 4]
     late = [("a", moment(n), "mood", 9.0, moment(20)) for n in (4, 7)]
     data_dir, out = write_tables(tmp_path, sensor_log=as_log(on_time + late)), tmp_path / "out"
     with stop_before_marker("_applied/2024-04"), pytest.raises(Stopped):
@@ -149,9 +147,15 @@ def test_a_refresh_resumes_after_a_stop_and_in_the_middle_of_a_month(spark, tmp_
     job(spark, data_dir, str(out))
     assert data_files(out) == written
 
-    later_that_month = [("a", moment(n), "mood", 2.0, moment(20, 43_200.000001)) for n in (3, 10)]
-    write_tables(tmp_path, sensor_log=as_log(on_time + late + later_that_month))
+    far_away = data_files(min(out.glob("*/*=*")))
+    grown = on_time + late
+    grown += [("a", moment(n), "mood", 2.0, moment(20, 43_200.000001)) for n in (3, 4, 7, 10)]
+    tied, backdated = moment(20), moment(-60)
+    grown += [("b", moment(n), "mood", 3.0, tied) for n in range(6)]
+    grown += [("a", moment(11), "mood", 4.0, backdated), late[0]]
+    write_tables(tmp_path, sensor_log=as_log(grown))
     assert_same_rows(job(spark, data_dir, str(out)), run_sql(statement, data_dir))
+    assert far_away and far_away <= data_files(out)
 
 
 def test_outputs_go_to_the_shared_folder_by_default(spark):

@@ -5,7 +5,7 @@ from unittest import mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from dayloom.streaming import exports, exports_sql, records, records_sql
+from dayloom.streaming import exports, exports_sql, predictions, records, records_sql
 from dayloom.streaming.predictions import stream_sequence_scoring
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.failures import Stopped, stop_before_marker
@@ -50,11 +50,28 @@ def test_a_day_that_arrives_in_a_later_run_joins_two_runs(spark, tmp_path):
     def runs():
         return rows_of(records.stream_mood_runs(spark, str(tmp_path), str(tmp_path / "out")))
 
-    for name, numbers in (("first", [9, 10]), ("second", [12, 13]), ("third", [14, 14])):
+    for name, numbers in (("first", [-40, -19, 9, 10]), ("second", [12, 13]), ("third", [14, 14])):
         deliver(name, numbers)
-    assert runs() == [("a", day(9), day(10), 2, 2, False), ("a", day(12), day(14), 3, 4, False)]
-    deliver("late", [11])
-    assert runs() == [("a", day(9), day(14), 6, 7, True)]
+    lone = [("a", day(number), day(number), 1, 1, False) for number in (-40, -19)]
+    assert runs() == [*lone, ("a", day(9), day(10), 2, 2, False), ("a", day(12), day(14), 3, 4, False)]
+    february = set(tmp_path.glob("out/table/month=2024-02-01/*"))
+    deliver("late", [11, -70])
+    assert runs() == [("a", day(-70), day(-70), 1, 1, False), *lone, ("a", day(9), day(14), 6, 7, True)]
+    assert february and february == set(tmp_path.glob("out/table/month=2024-02-01/*"))
+    assert {path.name for path in (tmp_path / "out").iterdir()} == {"position", "table"}
+
+
+def test_forecasts_that_were_stored_before_a_stop_are_not_doubled(spark, awkward_dir, tmp_path):
+    store = predictions.store
+
+    def store_and_stop(rows, path):
+        if store(rows, path).count() and "batch=0" not in path:
+            raise Stopped(path)
+
+    with mock.patch.object(predictions, "store", store_and_stop), pytest.raises(StreamingQueryException):
+        stream_sequence_scoring(spark, awkward_dir, str(tmp_path))
+    resumed = stream_sequence_scoring(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(resumed, stream_sequence_scoring(spark, awkward_dir))
 
 
 def test_a_late_day_completes_its_windows_and_a_repeated_one_adds_nothing(spark, tmp_path):
