@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,24 +23,44 @@ BLOCKS = "shard long, kind long, block binary"
 _BLOCK_ROWS = 2**17
 _ROWS_AT_ONCE = 2**19
 _DESTINATION = "destination"
+_SEPARATOR = "\t"
+_PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "compression_level": 3,
+    "use_dictionary": False,
+    "write_statistics": False,
+    "store_schema": False,
+}
 
 Tables = Iterator[tuple[int, pa.Table]]
 
 
+def _as_running_text(strings: pa.ChunkedArray) -> pa.Array:
+    """All strings in the first cell. Words compress a third better as running text than as values with lengths."""
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(strings)], strings.combine_chunks()), _SEPARATOR)
+    return pa.concat_arrays([joined, pa.nulls(len(strings) - 1, pa.string())])
+
+
+def _as_values(running: pa.ChunkedArray) -> pa.Array:
+    return pc.list_flatten(pc.split_pattern(running[:1], _SEPARATOR))
+
+
+def _with_strings(table: pa.Table, change: Callable[[pa.ChunkedArray], pa.Array]) -> pa.Table:
+    return pa.table([change(each) if each.type == pa.string() else each for each in table.columns], table.column_names)
+
+
 def to_blocks(table: pa.Table, shard: int, kind: int) -> Iterator[pa.RecordBatch]:
-    """A table as rows of ``BLOCKS``. Strings and fractions get dictionaries, while integers compress better without."""
-    repetitive = [field.name for field in table.schema if not pa.types.is_integer(field.type)]
+    """A table of numbers, and of strings without nulls or tabs, as rows of ``BLOCKS``."""
+    encodings = {field.name: "BYTE_STREAM_SPLIT" for field in table.schema if field.type == pa.int64()}
     for rows in slices(table, _BLOCK_ROWS):
         sink = pa.BufferOutputStream()
-        pq.write_table(
-            rows, sink, compression="zstd", use_dictionary=repetitive, write_statistics=False, store_schema=False
-        )
+        pq.write_table(_with_strings(rows, _as_running_text), sink, column_encoding=encodings, **_PARQUET_OPTIONS)
         yield pa.record_batch({"shard": [shard], "kind": [kind], "block": [sink.getvalue().to_pybytes()]})
 
 
 def from_block(block: bytes | pa.Buffer) -> pa.Table:
     """The table in one block."""
-    return pq.ParquetFile(pa.BufferReader(block)).read(use_threads=False)
+    return _with_strings(pq.ParquetFile(pa.BufferReader(block)).read(use_threads=False), _as_values)
 
 
 def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.Table]]:
@@ -75,8 +96,8 @@ class Exchange:
     def _split(self, table: pa.Table, shards: np.ndarray, kind: int, stride: int) -> Iterator[pa.RecordBatch]:
         order = np.argsort((shards // stride % self.fan_out).astype(np.uint16), kind="stable")
         table = (table.append_column(_DESTINATION, pa.array(shards)) if stride > 1 else table).take(order)
-        table = table.cast(pa.schema((field.name, getattr(field.type, "value_type", field.type)) for field in table.schema))
-        groups = shards[order] // stride
+        decoded = pa.schema((field.name, getattr(field.type, "value_type", field.type)) for field in table.schema)
+        table, groups = table.cast(decoded), shards[order] // stride
         cuts = [*np.flatnonzero(np.diff(groups, prepend=-1)).tolist(), len(groups)]
         for start, stop in zip(cuts, cuts[1:]):
             yield from to_blocks(table[start:stop], int(groups[start]), kind)
@@ -91,12 +112,15 @@ class Exchange:
 
             def relay(batches: Iterator[pa.RecordBatch], stride: int = stride) -> Iterator[pa.RecordBatch]:
                 for _, kind, table in unpacked(batches):
-                    yield from self._split(table.drop_columns(_DESTINATION), table[_DESTINATION].to_numpy(), kind, stride)
+                    shards = table[_DESTINATION].to_numpy()
+                    yield from self._split(table.drop_columns(_DESTINATION), shards, kind, stride)
 
             sent = sent.hint("rebalance", "shard").sortWithinPartitions("shard", "kind").mapInArrow(relay, BLOCKS)
         return sent
 
-    def per_shard(self, blocks: DataFrame, work: Callable[[int, Tables], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+    def per_shard(
+        self, blocks: DataFrame, work: Callable[[int, Tables], Iterable[pa.RecordBatch]], schema: str
+    ) -> DataFrame:
         """Run ``work`` on each shard's number and a stream of its kinds and tables, smaller kinds first."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

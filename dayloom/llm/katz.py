@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from dayloom.llm.batches import ODD, scramble, text_slices
 from dayloom.llm.blocks import BLOCKS, Exchange, Tables, from_block, to_blocks, unpacked
@@ -34,8 +35,8 @@ _LEAST_SHARDS = 8
 # The kinds of blocks, in the order in which a shard's task gets them. The first four are stored.
 _NGRAMS, _CONTEXTS, _FREQUENT_NGRAMS, _SPREAD_CONTEXTS, _TOKENS, _SUMS = range(6)
 
-_NGRAM_FIELDS = pa.schema({"context": pa.string(), "word": pa.string(), "log_p": pa.float64(), "word_count": pa.int64()})
-_CONTEXT_FIELDS = pa.schema({"context": pa.string(), "log_backoff": pa.float64()})
+_NGRAM_FIELDS = pa.schema({"context": "string", "word": "string", "log_p": "double", "word_count": "int64"})
+_CONTEXT_FIELDS = pa.schema({"context": "string", "log_backoff": "double"})
 _SUMMARY = "order int, n_shards long, fan_out int, n_tokens long, n_distinct long"
 _TEXT_KEY = ["id", "variant"]
 _TEXT_SUMS = "id long, variant int, n_tokens long, n_known long, base_score double, score double"
@@ -142,7 +143,8 @@ def _counted(texts: DataFrame, path: str, order: int, exchange: Exchange) -> tup
         for some in (batch["text"][part] for batch in batches for part in text_slices(batch["text"], _TEXT_BYTES)):
             ngrams = count_ngrams(some, order)
             keys = keys_of(ngrams)[1]
-            yield from exchange.send(ngrams, lower.route(shortened(ngrams, order), keys) if order > 1 else keys, _TOKENS)
+            homes = lower.route(shortened(ngrams, order), keys) if order > 1 else keys
+            yield from exchange.send(ngrams, homes, _TOKENS)
 
     def add_up(_: int, tables: Tables) -> Iterator[pa.RecordBatch]:
         known, spread_keys = shared()
@@ -191,7 +193,6 @@ def _totals(counted: DataFrame, spread_keys: np.ndarray, n_classes: int) -> np.n
 def _fit_order(texts: DataFrame, path: str, order: int, exchange: Exchange, max_discounted: int) -> tuple[int, int]:
     """Write one order's table, given those below it. Returns the number of tokens and of distinct n-grams."""
     counted, spread = _counted(texts, path, order, exchange)
-    release_unused(texts.sparkSession)
     spread_keys = hashes_of(spread)
     n_ngrams, totals, lower_mass = _totals(counted, spread_keys, max_discounted + 3)
     discounts = np.append(good_turing_discounts(n_ngrams.sum(axis=0)[:-1]), 1)
@@ -213,8 +214,10 @@ def _fit_order(texts: DataFrame, path: str, order: int, exchange: Exchange, max_
         rows = np.argsort(context_no.astype(np.int64) * 256 + np.minimum(counts, 255))
         yield from to_blocks(table.take(rows[counts[rows] <= frequent_above]), shard, _NGRAMS)
         yield from to_blocks(table.filter(counts > frequent_above), shard, _FREQUENT_NGRAMS)
-        yield from to_blocks(pa.table([contexts.dictionary, backoffs], schema=_CONTEXT_FIELDS).filter(at < 0), shard, _CONTEXTS)
+        weights = pa.table([contexts.dictionary, backoffs], schema=_CONTEXT_FIELDS)
+        yield from to_blocks(weights.filter(at < 0), shard, _CONTEXTS)
 
+    release_unused(texts.sparkSession)
     spread_blocks = to_blocks(pa.table([spread, spread_backoffs[:-1]], schema=_CONTEXT_FIELDS), 0, _SPREAD_CONTEXTS)
     blocks = exchange.per_shard(exchange.delivered(counted), normalise, BLOCKS)
     blocks = blocks.union(texts.sparkSession.createDataFrame(pa.Table.from_batches(spread_blocks)))
@@ -259,19 +262,21 @@ def load_katz(spark: SparkSession, path: str) -> KatzModel:
     return KatzModel(path, order, Exchange(n_shards, fan_out), n_tokens, n_distinct)
 
 
-def _as_rows(blocks: DataFrame, schema: str) -> DataFrame:
-    return blocks.mapInArrow(lambda found: (rows for *_, table in unpacked(found) for rows in table.to_batches()), schema)
+def _as_rows(blocks: DataFrame, fields: pa.Schema) -> DataFrame:
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (rows for *_, table in unpacked(batches) for rows in table.to_batches())
+
+    return blocks.mapInArrow(unpack, from_arrow_schema(fields))
 
 
 def ngram_table(spark: SparkSession, model: KatzModel, order: int) -> DataFrame:
     """The seen n-grams of one order: ``context``, ``word``, base-10 ``log_p``, and the word's own count."""
-    blocks = _stored(spark, model.path, order, _NGRAMS, _FREQUENT_NGRAMS)
-    return _as_rows(blocks, "context string, word string, log_p double, word_count long")
+    return _as_rows(_stored(spark, model.path, order, _NGRAMS, _FREQUENT_NGRAMS), _NGRAM_FIELDS)
 
 
 def backoff_table(spark: SparkSession, model: KatzModel, order: int) -> DataFrame:
-    """The ``context`` and base-10 ``log_backoff`` for n-grams of one order. At order 1 it is the unknown word's share."""
-    return _as_rows(_stored(spark, model.path, order, _CONTEXTS, _SPREAD_CONTEXTS), "context string, log_backoff double")
+    """The ``context`` and base-10 ``log_backoff`` for one order. At order 1 it is the unknown word's share."""
+    return _as_rows(_stored(spark, model.path, order, _CONTEXTS, _SPREAD_CONTEXTS), _CONTEXT_FIELDS)
 
 
 def _text_hashes(rows: pa.Table) -> np.ndarray:

@@ -29,7 +29,8 @@ def count_ngrams(texts: pa.Array, order: int, per_text: bool = False) -> pa.Tabl
     if len(before) > 1:
         before = [pc.binary_join_element_wise(*(each.dictionary_decode() for each in before), " ")]
     context = before[0] if before else _no_context(len(word))
-    return pa.table({"context": context, "word": word, "count": counted["count_all"], **{key: counted[key] for key in apart}})
+    figures = {"count": counted["count_all"], **{key: counted[key] for key in apart}}
+    return pa.table({"context": context, "word": word, **figures})
 
 
 def _no_context(n_rows: int) -> pa.DictionaryArray:

@@ -104,7 +104,8 @@ def test_odd_rows(spark):
     docs = odd_documents(spark).where("doc_id IS DISTINCT FROM 7")
     model, texts = fit_katz(docs), odd_documents(spark).select("doc_id", "text").collect()
     plain = plain_scorer([text for doc_id, text in texts if doc_id != 7], 2)
-    found = sorted((row.doc_id or 0, row.n_tokens, row.score) for row in score_texts(odd_documents(spark), model).collect())
+    rows = score_texts(odd_documents(spark), model).collect()
+    found = sorted((row.doc_id or 0, row.n_tokens, row.score) for row in rows)
     expected = sorted((doc_id or 0, len(ngrams_of(text, 1)), plain(text)) for doc_id, text in texts)
     assert np.array(found) == pytest.approx(np.array(expected))
     assert score_texts(docs.limit(0), model).count() == 0
