@@ -6,6 +6,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -23,13 +24,18 @@ def _is_job(function: Job) -> bool:
     return required == ["spark", "data_dir"] and not function.__name__.startswith("_")
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The jobs that one module defines, by name."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: each for name, each in functions if each.__module__ == module.__name__ and _is_job(each)}
+
+
 def find_jobs() -> dict[str, Job]:
-    """All batch and streaming jobs by name."""
+    """All batch and streaming jobs of the study by name."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            functions = inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
-            jobs |= {name: each for name, each in functions if each.__module__ == found.name and _is_job(each)}
+            jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
 
 
@@ -46,9 +52,9 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command line."""
-    jobs = find_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
+    """Run the command line, for the study's jobs unless others are given."""
+    jobs = jobs or find_jobs()
     options = _parser(jobs).parse_args(arguments)
     if options.command == "list":
         for name, job in jobs.items():
