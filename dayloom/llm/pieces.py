@@ -1,4 +1,4 @@
-"""SentencePiece encoding and decoding as column functions, by a Viterbi search over whole batches of words.
+"""SentencePiece encoding and decoding by a Viterbi search over whole batches of words.
 
 Texts are cut wherever no piece could span the cut, and each distinct word of a batch is encoded once. Words of equal
 length advance together, one character per step: the hashes of all substrings that end there probe the sorted piece
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayloom.arrays import slices
@@ -23,7 +23,7 @@ from dayloom.llm.batches import ODD, offsets_of, text_slices
 from dayloom.llm.piece_model import SPACE_MARK, PieceModel
 from dayloom.workspace import broadcast
 
-_TEXT_BYTES = 6 * 2**20
+_TEXT_BYTES = 3 * 2**20
 _WORDS_AT_ONCE = 8192
 _SLOT_SHIFT = np.uint64(64 - 20)
 _NO_PIECE = -1
@@ -165,49 +165,62 @@ class Encoder:
         return pa.ListArray.from_arrays(starts, ids, mask=texts.is_null())
 
 
-def encode(spark: SparkSession, text: Column | str, model: PieceModel) -> Column:
-    """The piece ids of a whole text, without control pieces.
+class Decoder:
+    """Turns Arrow columns of piece ids back into the bytes of their texts."""
 
-    Null gives null and the empty text no ids. Bytes that aren't UTF-8 are read as replacement characters.
-    """
-    shared_model = broadcast(spark, model)
-
-    @F.arrow_udf("array<int>")
-    def piece_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(shared_model())
-        for texts in batches:
-            yield from (encoder.encode(texts[part]) for part in text_slices(texts, _TEXT_BYTES))
+    def __init__(self, model: PieceModel) -> None:
+        self.model, self._surfaces = model, pa.array(model.surfaces, pa.large_binary())
+
+    def decode(self, lists: pa.ListArray) -> pa.BinaryArray:
+        """The bytes of each list of ids, and null for null."""
+        ids = lists.flatten().fill_null(_NO_PIECE).to_numpy()
+        ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self.model.unknown_id)
+        data, offsets = _bytes_of(self._surfaces.take(ids))
+        texts = _cut(data, offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]).cast(pa.binary())
+        if self.model.adds_space:
+            texts = pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        return pc.if_else(lists.is_null(), None, texts)
 
-    return piece_ids(F.make_valid_utf8(text))
 
+def encode_texts(
+    docs: DataFrame, model: PieceModel, text_column: str = "text", output: str = "token_ids", check: str | None = None
+) -> DataFrame:
+    """Add the piece ids of each whole text, without control pieces, as ``output``.
 
-def decode(spark: SparkSession, ids: Column | str, model: PieceModel) -> Column:
-    """The text of piece ids. With byte fallback this undoes ``encode``, except that U+2581 comes back as a space.
+    With ``check``, the ids are decoded again on the spot, and a column of that name says whether the text came back.
 
-    Null gives null. Control pieces are silent, an id that is null or out of range is the unknown piece, and byte
-    pieces that make no character become replacement characters.
+    Odd input: null gives null and the empty text no ids. Bytes that aren't UTF-8 are read as replacement characters.
+    Other columns pass through, except that those with the new columns' names are replaced. An empty table stays empty.
     """
-    shared_surfaces, unknown_id, adds_space = broadcast(spark, model.surfaces), model.unknown_id, model.adds_space
+    shared_model = broadcast(docs.sparkSession, model)
 
-    @F.arrow_udf("binary")
-    def piece_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        surfaces = pa.array(shared_surfaces(), pa.large_binary())
-        for lists in (part for batch in batches for part in slices(batch, 1024)):
-            pieces = lists.flatten().fill_null(unknown_id).to_numpy()
-            data, offsets = _bytes_of(surfaces.take(np.where((pieces < 0) | (pieces >= len(surfaces)), unknown_id, pieces)))
-            texts = _cut(data, offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]).cast(pa.binary())
-            if adds_space:
-                texts = pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
-            yield pc.if_else(lists.is_null(), None, texts)
+    @F.arrow_udf("ids array<int>, came_back boolean")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(shared_model())
+        decoder = Decoder(encoder.model)
+        for texts in (batch[part] for batch in batches for part in text_slices(batch, _TEXT_BYTES)):
+            ids, came_back = encoder.encode(texts), pa.nulls(len(texts), pa.bool_())
+            if check:
+                came_back = pc.equal(decoder.decode(ids), texts.cast(pa.binary())).fill_null(True)
+            yield pa.StructArray.from_arrays([ids, came_back], ["ids", "came_back"])
 
-    return F.make_valid_utf8(piece_bytes(ids).cast("string"))
+    result = encoded(F.make_valid_utf8(text_column))
+    return docs.withColumns({output: result["ids"]} | ({check: result["came_back"]} if check else {}))
 
 
-def encode_texts(docs: DataFrame, model: PieceModel, text_column: str = "text", output: str = "token_ids") -> DataFrame:
-    """Add each row's piece ids as ``output``, which replaces a column of that name. No other column matters."""
-    return docs.withColumn(output, encode(docs.sparkSession, text_column, model))
+def decode_texts(rows: DataFrame, model: PieceModel, ids_column: str = "token_ids", output: str = "text") -> DataFrame:
+    """Add the text of each row's piece ids as ``output``, which replaces a column of that name.
 
+    With byte fallback this undoes ``encode_texts``, except that the space mark U+2581 comes back as a space.
 
-def decode_texts(rows: DataFrame, model: PieceModel, ids_column: str = "token_ids", output: str = "text") -> DataFrame:
-    """Add the text of each row's piece ids as ``output``, which replaces a column of that name."""
-    return rows.withColumn(output, decode(rows.sparkSession, ids_column, model))
+    Odd input: null gives null. Control pieces are silent, an id that is null or out of range is the unknown piece, and
+    byte pieces that make no character become replacement characters.
+    """
+    shared_model = broadcast(rows.sparkSession, model)
+
+    @F.arrow_udf("binary")
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = Decoder(shared_model())
+        return (decoder.decode(lists) for batch in batches for lists in slices(batch, 512))
+
+    return rows.withColumn(output, F.make_valid_utf8(decoded(ids_column).cast("string")))

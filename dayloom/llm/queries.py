@@ -11,7 +11,7 @@ from dayloom.llm.minhash_dedup import ChosenPath, near_duplicate_documents
 from dayloom.llm.mixing import Mix, plan_mix
 from dayloom.llm.neighbour_search import nearest_neighbours
 from dayloom.llm.piece_model import load_piece_model
-from dayloom.llm.pieces import decode_texts, encode_texts
+from dayloom.llm.pieces import encode_texts
 from dayloom.llm.quality import RuleEnsemble, fit_rule_ensemble, score_quality
 from dayloom.llm.sharding import shard_documents
 from dayloom.llm.web_archive import archive_pages, archived_payloads
@@ -66,13 +66,9 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, their number, and whether decoding them gives the text back."""
-    model, docs = load_piece_model(model_path), read_corpus_table(spark, data_dir, "documents")
-    return decode_texts(encode_texts(docs, model), model, output="decoded").select(
-        "doc_id",
-        "token_ids",
-        F.array_size("token_ids").alias("n_tokens"),
-        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    docs = read_corpus_table(spark, data_dir, "documents")
+    encoded = encode_texts(docs, load_piece_model(model_path), check="round_trip")
+    return encoded.select("doc_id", "token_ids", F.array_size("token_ids").alias("n_tokens"), "round_trip")
 
 
 def page_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

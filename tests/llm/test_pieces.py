@@ -14,7 +14,7 @@ from dayloom.llm.corpus import read_corpus_table
 from dayloom.llm.piece_model import DEFAULT_MODEL, load_piece_model, parse_piece_model
 from dayloom.llm.pieces import Encoder, decode_texts, encode_texts
 from dayloom.llm.queries import piece_round_trip
-from tests.llm.corpora import odd_documents, table
+from tests.llm.corpora import documents, odd_documents, table
 
 
 @pytest.fixture(scope="module")
@@ -58,10 +58,18 @@ def test_a_model_with_normalisation_rules_is_refused():
 
 
 def test_the_sample_documents_make_the_round_trip(spark, sample_dir, library):
-    rows = piece_round_trip(spark, sample_dir).join(read_corpus_table(spark, sample_dir, "documents"), "doc_id").collect()
+    docs = read_corpus_table(spark, sample_dir, "documents")
+    rows = piece_round_trip(spark, sample_dir).join(docs, "doc_id").collect()
     assert rows and all(row.round_trip and row.token_ids == library.encode(row.text) for row in rows)
 
 
+def test_the_check_notices_a_text_that_does_not_come_back_and_costs_no_second_encoding(spark, capsys):
+    checked = encode_texts(documents(spark, ["a b", "a▁b", None]), load_piece_model(), check="is_same")
+    checked.explain()
+    assert capsys.readouterr().out.count("encoded(") == 1
+    assert [row.is_same for row in sorted(checked.collect())] == [True, False, True]
+
+
 def test_odd_rows_make_the_round_trip(spark):
     model, docs = load_piece_model(), odd_documents(spark).withColumn("token_ids", F.lit("old"))
     rows = decode_texts(encode_texts(docs, model), model, output="decoded").collect()
