@@ -16,13 +16,18 @@ def fixed_width(text: Column | str) -> Column:
     return F.encode(text, "UTF-32")
 
 
+def count_characters(wide: Column) -> Column:
+    """The length of a ``fixed_width`` text."""
+    return (F.length(wide) / _CHAR_BYTES).cast("int")
+
+
 def characters(wide: Column, start: Column, count: Column | int) -> Column:
     """``count`` characters of a ``fixed_width`` text, from the zero-based ``start``."""
     return F.substring(wide, start * _CHAR_BYTES + 1, count * _CHAR_BYTES)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it."""
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``body`` uses it. Even a plain binary column is copied at every use."""
     return F.transform(F.array(value), body)[0]
 
 
@@ -61,7 +66,7 @@ def _band_distance(matches: Column, surplus: Column, max_edits: int) -> Column:
             return state(next_up, slid.bitwiseAND(rises), before["distance"] + cost)
 
         as_on_diagonal = (equal.bitwiseAND(up) + up).bitwiseXOR(up).bitwiseOR(equal).bitwiseOR(down).bitwiseAND(band)
-        return F.when(before["distance"] > max_edits, before).otherwise(_let(as_on_diagonal, after))
+        return F.when(before["distance"] > max_edits, before).otherwise(let(as_on_diagonal, after))
 
     start = state(F.lit(band - above_the_matrix), F.lit(above_the_matrix), F.abs(surplus))
     return F.aggregate(matches, start, advance)["distance"]
@@ -77,7 +82,7 @@ def within_edits(left: Column, right: Column, max_edits: int) -> Column:
 
     def distance(pair: Column) -> Column:
         a, b = pair["a"], pair["b"]
-        n_a, n_b = ((F.length(wide) / _CHAR_BYTES).cast("int") for wide in (a, b))
+        n_a, n_b = count_characters(a), count_characters(b)
 
         def equal(in_a: Column, in_b: Column, count: Column | int) -> Column:
             return characters(a, in_a, count) == characters(b, in_b, count)
@@ -92,8 +97,8 @@ def within_edits(left: Column, right: Column, max_edits: int) -> Column:
             columns = F.filter(F.sequence(head - 1, n_b - tail - 1), lambda column: column >= head)
             return _band_distance(F.transform(columns, matches), n_a - n_b, max_edits)
 
-        return _let(_longest_run(F.least(n_a, n_b), lambda run, by: equal(run, run, by)), between_ends)
+        return let(_longest_run(F.least(n_a, n_b), lambda run, by: equal(run, run, by)), between_ends)
 
     pair = F.struct(fixed_width(left).alias("a"), fixed_width(right).alias("b"))
     in_reach = F.abs(F.length(left) - F.length(right)) <= max_edits
-    return F.when(in_reach, _let(pair, distance) <= max_edits).otherwise(False)
+    return F.when(in_reach, let(pair, distance) <= max_edits).otherwise(False)

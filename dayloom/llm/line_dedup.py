@@ -27,7 +27,7 @@ from dayloom.llm.corpus import (
     unpack_row,
     whole_row,
 )
-from dayloom.llm.edit_distance import characters, fixed_width, within_edits
+from dayloom.llm.edit_distance import characters, count_characters, fixed_width, let, within_edits
 from dayloom.operators.skew import attach
 from dayloom.workspace import checkpoint
 
@@ -65,7 +65,7 @@ def _index_entries(lines: DataFrame, match: LineMatch) -> DataFrame:
     """
     edits, wide, width, n_chars = match.max_edits, F.col("wide"), F.col("width"), F.col("n_chars")
     measured = lines.select("line_id", computed_once(wide=fixed_width("line")))
-    measured = measured.withColumn("n_chars", F.shiftright(F.length(wide), 2)).where(n_chars >= match.min_chars)
+    measured = measured.withColumn("n_chars", count_characters(wide)).where(n_chars >= match.min_chars)
     widths = F.array_distinct(F.array(_segment_width(n_chars, match), _segment_width(n_chars - edits, match)))
 
     segments = [*((number, width * number) for number in range(edits)), (edits, n_chars - width)]
@@ -90,14 +90,14 @@ def _meeting_entries(lines: DataFrame, match: LineMatch) -> DataFrame:
     return checkpoint(attach(entries, shared, ["bucket"]).distinct())
 
 
-def _signature(wide: Column, n_chars: Column) -> Column:
+def _signature(wide: Column) -> Column:
     """One bit flipped for every pair of neighbouring characters. An edit changes four bits at most."""
 
     def flip(bits: Column, position: Column) -> Column:
         bit = F.hash(characters(wide, position, 2)).bitwiseAND(63)
         return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
 
-    return F.aggregate(F.sequence(F.lit(0), n_chars - 2), F.lit(0).cast("long"), flip)
+    return F.aggregate(F.sequence(F.lit(0), count_characters(wide) - 2), F.lit(0).cast("long"), flip)
 
 
 def _near_repeats(lines: DataFrame, match: LineMatch) -> DataFrame:
@@ -105,8 +105,7 @@ def _near_repeats(lines: DataFrame, match: LineMatch) -> DataFrame:
     entries = _meeting_entries(lines, match)
     texts = attach(lines, checkpoint(entries.select("line_id").distinct()), ["line_id"])
     texts = texts.groupBy("line_id", "line").agg(F.min(F.struct("doc", "line_no")).alias("first"))
-    texts = texts.select("*", computed_once(wide=fixed_width("line"), n_chars=F.length("line")))
-    texts = texts.select("*", computed_once(signature=_signature(F.col("wide"), F.col("n_chars")))).drop("wide")
+    texts = texts.select("*", computed_once(n_chars=F.length("line"), signature=let(fixed_width("line"), _signature)))
 
     crowded = entries.groupBy("bucket").agg(blocks_for(F.count("*"), match.tile_rows).alias("n_blocks"))
     members = attach(entries, checkpoint(crowded.where("n_blocks > 1")), ["bucket"], "left").fillna({"n_blocks": 1})
