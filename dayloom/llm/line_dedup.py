@@ -7,19 +7,18 @@ Lines that meet are verified with a banded bit-parallel edit distance. The join
 expressions.
 
 The index is first built from hashes alone, and only lines that meet another one ever enter a shuffle with their
-text. The join is a semi join: it stops at a line's first earlier match and returns no pairs. A crowded bucket is cut
-into tiles, which spreads its work but doesn't lessen it: different lines that share a segment are all tried, by a
-one-word signature first.
+text. The join is a semi join: it stops at a line's first earlier match and returns no pairs. Lines made from one
+template crowd the buckets of the segments that they share. Such lines are cut again, much finer, and indexed by their
+rarest segments, the ones that tell them apart. Whatever is still crowded is cut into tiles.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayloom.llm.corpus import (
     WORD,
-    blocks_for,
     computed_once,
     document_key,
     each_below,
@@ -28,17 +27,27 @@ from dayloom.llm.corpus import (
     whole_row,
 )
 from dayloom.llm.edit_distance import characters, count_characters, fixed_width, let, within_edits
+from dayloom.llm.tiles import grid_side, in_grid
 from dayloom.operators.skew import attach
 from dayloom.workspace import checkpoint
 
+_FINE_WIDTH = 5
+# More than the most edits, so that a line probes two classes of length at most.
+_FINE_LENGTHS = 32
+
 
 @dataclass(frozen=True)
 class LineMatch:
-    """Lines match if they are equal, or if both have ``min_chars`` characters and are ``max_edits`` apart at most."""
+    """Lines match if they are equal, or if both have ``min_chars`` characters and are ``max_edits`` apart at most.
+
+    The other two settings change no result: a bucket is tiled beyond ``tile_rows`` lines, and its lines are indexed
+    anew beyond ``crowd_rows``, which is about where that becomes cheaper than trying all their signatures.
+    """
 
     max_edits: int = 2
     min_chars: int = 20
     tile_rows: int = 256
+    crowd_rows: int = 16_384
 
     def __post_init__(self) -> None:
         if self.min_chars <= self.max_edits:
@@ -100,26 +109,67 @@ def _signature(wide: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), count_characters(wide) - 2), F.lit(0).cast("long"), flip)
 
 
-def _near_repeats(lines: DataFrame, match: LineMatch) -> DataFrame:
-    """The ``line_id`` of each line that is near a different line which first occurs before it."""
-    entries = _meeting_entries(lines, match)
+def _rarest_entries(crowd: DataFrame, match: LineMatch) -> DataFrame:
+    """Index distinct lines by their rarest few of many short segments; any few will do, as long as they don't overlap.
+
+    Returns the entries of the buckets in which such a segment meets another line.
+    """
+    edits, width = match.max_edits, min(_FINE_WIDTH, match.min_chars // (match.max_edits + 1))
+    n_chars, start = F.col("n_chars"), F.col("number") * width + F.col("shift")
+    classes = F.array_distinct(F.array(*(F.floor((n_chars - less) / _FINE_LENGTHS) for less in (0, edits))))
+    entries = (
+        crowd.select("line_id", "n_chars", computed_once(wide=fixed_width("line")))
+        .select("*", F.posexplode(classes).alias("class_no", "length_class"))
+        .withColumn("number", each_below((n_chars / width).cast("int")))
+        .withColumn("shift", F.explode(F.lit(list(range(-(edits // 2), edits + 1)))))
+        .where(start >= 0)
+        .select(
+            "line_id",
+            F.xxhash64("length_class", "number", characters(F.col("wide"), start, width)).alias("bucket"),
+            F.expr("class_no = 0 AND shift = 0").alias("is_segment"),
+        )
+    )
+    loads = checkpoint(entries.groupBy("bucket").count().where("count > 1"))
+    rank = F.row_number().over(Window.partitionBy("line_id").orderBy(F.asc_nulls_first("count"), "bucket"))
+    segments = attach(entries.where("is_segment"), loads, ["bucket"], "left", "count").withColumn("rank", rank)
+    chosen = checkpoint(segments.where(f"rank <= {edits + 1} AND count > 1").select(*entries.columns))
+    probes = attach(entries, checkpoint(chosen.select("bucket").distinct()), ["bucket"])
+    both = chosen.unionByName(probes.withColumn("is_segment", F.lit(False)))
+    return both.groupBy("line_id", "bucket").agg(F.max("is_segment").alias("is_segment"))
+
+
+def _large_buckets(entries: DataFrame, match: LineMatch) -> DataFrame:
+    loads = entries.groupBy("bucket").agg(F.count("*").alias("n_lines"), F.count_if("is_segment").alias("n_segments"))
+    return checkpoint(loads.where(F.col("n_lines") > match.tile_rows))
+
+
+def _described(lines: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each distinct line that has one of the ``entries``, with its ``first`` place, ``n_chars`` and ``signature``."""
     texts = attach(lines, checkpoint(entries.select("line_id").distinct()), ["line_id"])
     texts = texts.groupBy("line_id", "line").agg(F.min(F.struct("doc", "line_no")).alias("first"))
-    texts = texts.select("*", computed_once(n_chars=F.length("line"), signature=let(fixed_width("line"), _signature)))
+    return texts.select("*", computed_once(n_chars=F.length("line"), signature=let(fixed_width("line"), _signature)))
 
-    crowded = entries.groupBy("bucket").agg(blocks_for(F.count("*"), match.tile_rows).alias("n_blocks"))
-    members = attach(entries, checkpoint(crowded.where("n_blocks > 1")), ["bucket"], "left").fillna({"n_blocks": 1})
-    members = checkpoint(members.join(texts, "line_id"))
-    tiled = members.withColumn("own_block", F.pmod("line_id.low", "n_blocks").cast("int"))
-    tiled = tiled.withColumn("other_block", each_below(F.col("n_blocks")))
 
-    in_one_tile = F.expr("a.bucket = b.bucket AND a.own_block = b.other_block AND a.other_block = b.own_block")
+def _near_repeats(lines: DataFrame, match: LineMatch) -> DataFrame:
+    """The ``line_id`` of each line that is near a different line which first occurs before it."""
+    entries = _meeting_entries(lines, match)
+    texts, large = _described(lines, entries), _large_buckets(entries, match)
+    if (crowded := large.where(F.col("n_lines") > match.crowd_rows)).count():
+        texts, marked = checkpoint(texts), attach(entries, crowded, ["bucket"], "left", "n_lines")
+        finer = _rarest_entries(texts.join(marked.where("n_lines IS NOT NULL"), "line_id", "left_semi"), match)
+        entries = checkpoint(finer.unionByName(marked.where("n_lines IS NULL").select(*finer.columns)))
+        large = _large_buckets(entries, match)
+
+    members = checkpoint(attach(entries, large, ["bucket"], "left", "n_lines").join(texts, "line_id"))
+    sides = (grid_side(F.col(count), match.tile_rows) for count in ("n_segments", "n_lines"))
+    tiled = in_grid(members, F.col("line_id.low"), F.col("is_segment"), *sides)
     is_candidate = F.expr(
-        f"bit_count(a.signature ^ b.signature) <= {4 * match.max_edits} AND (a.is_segment OR b.is_segment)"
+        f"a.bucket = b.bucket AND a.cell = b.cell AND bit_count(a.signature ^ b.signature) <= {4 * match.max_edits}"
+        " AND (a.in_row AND b.in_column OR b.in_row AND a.in_column)"
         f" AND abs(a.n_chars - b.n_chars) <= {match.max_edits} AND b.first < a.first"
     )
     is_near = within_edits(F.col("a.line"), F.col("b.line"), match.max_edits)
-    repeats = tiled.alias("a").join(tiled.alias("b").hint("merge"), in_one_tile & is_candidate & is_near, "left_semi")
+    repeats = tiled.alias("a").join(tiled.alias("b").hint("merge"), is_candidate & is_near, "left_semi")
     return repeats.select("line_id").distinct()
 
 
@@ -135,7 +185,7 @@ def _repeated_lines(docs: DataFrame, match: LineMatch) -> DataFrame:
 
 
 def _without_repeats(docs: DataFrame, match: LineMatch, id_column: str, text_column: str) -> DataFrame:
-    keyed = docs.select(whole_row(), document_key(id_column, text_column).alias("doc"), F.col(text_column).alias("text"))
+    keyed = docs.select(whole_row(), document_key(id_column, text_column), text_column).toDF("row", "doc", "text")
     removals = _repeated_lines(keyed.drop("row"), match).groupBy("doc")
     removals = checkpoint(removals.agg(F.sort_array(F.collect_set("line_no")).alias("removed")))
     rows = attach(keyed, removals, ["doc"], "left")

@@ -5,8 +5,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from dayloom.llm import line_dedup
 from dayloom.llm.edit_distance import within_edits
 from dayloom.llm.line_dedup import LineMatch, dedup_lines, keep_new_lines
+from dayloom.llm.tiles import in_grid
 from tests.llm.corpora import documents, odd_documents, prose, runs_python, table
 
 LETTERS = "abé大\U0001f600"
@@ -29,16 +31,23 @@ def is_within(a, b, edits):
 
 def test_the_banded_distance_equals_the_full_one(spark):
     generator = random.Random(0)
-    lines = ["".join(generator.choices(LETTERS[: 2 + n % 4], k=generator.choice([0, 1, 2, 5, 9, 90]))) for n in range(3000)]
-    pairs = table(spark, [(line, edited(generator, line, generator.randrange(12))) for line in lines], "a string, b string")
+    lengths = [0, 1, 2, 5, 9, 90]
+    lines = ["".join(generator.choices(LETTERS[: 2 + n % 4], k=generator.choice(lengths))) for n in range(3000)]
+    rows = [(line, edited(generator, line, generator.randrange(12))) for line in lines]
+    pairs = table(spark, rows, "a string, b string")
     wrong = [within_edits(pairs.a, pairs.b, edits) != (F.levenshtein("a", "b") <= edits) for edits in (0, 1, 2, 5)]
     assert pairs.select(*map(F.count_if, wrong)).first() == (0, 0, 0, 0)
 
 
-@pytest.mark.parametrize("match", [LineMatch(), LineMatch(max_edits=3, min_chars=4, tile_rows=8)])
+@pytest.mark.parametrize(
+    "match",
+    [LineMatch(), LineMatch(max_edits=3, min_chars=4, tile_rows=8), LineMatch(tile_rows=2, crowd_rows=5)],
+    ids=["default", "tiled", "indexed anew"],
+)
 def test_removed_lines_equal_brute_force(spark, match):
     generator = random.Random(1)
-    bases = [prose(generator, 30)[:length] for length in (3, 8, 19, 20, 21, 47, 48, 49, 59, 60, 61, 63, 64, 65, 80, 130)]
+    lengths = (3, 8, 19, 20, 21, 47, 48, 49, 59, 60, 61, 63, 64, 65, 80, 130)
+    bases = [prose(generator, 30)[:length] for length in lengths]
     lines = [edited(generator, base, generator.randrange(7)) for base in bases for _ in range(25)]
     lines += [f"{bases[-1]} {prose(generator, 1)}" for _ in range(60)] + ["", " ", "\t\r"] * 4
     generator.shuffle(lines)
@@ -58,6 +67,21 @@ def test_removed_lines_equal_brute_force(spark, match):
     assert not runs_python(result)
 
 
+def test_lines_of_one_template_are_not_all_tried_against_each_other(spark, monkeypatch):
+    generator, tried = random.Random(2), []
+    template = "This made-up entry was posted in the section for general news by {:.24}"
+    lines = [template.format(prose(generator, 9)) for _ in range(900)]
+
+    def counting(members, *layout):
+        tried.append(members.select("line_id").distinct().count())
+        return in_grid(members, *layout)
+
+    monkeypatch.setattr(line_dedup, "in_grid", counting)
+    result = dedup_lines(documents(spark, [*lines, lines[7][2:]]), LineMatch(tile_rows=50, crowd_rows=100))
+    assert [row.doc_id for row in result.collect() if row.removed_lines] == [900]
+    assert tried[0] < 90
+
+
 def test_odd_rows_stay_and_their_near_copies_go(spark):
     docs = odd_documents(spark)
     near = F.concat(F.lit("x"), "text", F.lit("y"))
