@@ -26,6 +26,7 @@ from dayloom.llm.corpus import blocks_for, each_below, is_usable_vector
 from dayloom.llm.router import Router, fit_router
 from dayloom.workspace import checkpoint
 
+N_PARTITIONS = 64
 SAMPLE_ROWS = 8192
 TRIAL_QUERIES = 256
 TILE_ROWS = 4096
@@ -59,7 +60,7 @@ def _rows_per_part(rows: DataFrame, n_partitions: int) -> np.ndarray:
 
 def build_index(
     vectors: DataFrame,
-    n_partitions: int = 64,
+    n_partitions: int = N_PARTITIONS,
     sample_rows: int = SAMPLE_ROWS,
     seed: int = 0,
     id_column: str = "vec_id",
@@ -166,8 +167,8 @@ def search(
     )
 
     def tiled(rows: DataFrame, own: str, n_own: Column, other: str, n_other: Column) -> DataFrame:
-        own_block = F.pmod(F.hash("id"), n_own)
-        return rows.withColumns({own: own_block, "is_query": F.lit(rows is visits)}).withColumn(other, each_below(n_other))
+        placed = rows.withColumns({own: F.pmod(F.hash("id"), n_own), "is_query": F.lit(own == "query_block")})
+        return placed.withColumn(other, each_below(n_other))
 
     def rerank(tile: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
         asks = tile["is_query"].to_numpy(zero_copy_only=False)
@@ -188,12 +189,15 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int,
     recall: float = 0.96,
+    n_partitions: int = N_PARTITIONS,
+    sample_rows: int = SAMPLE_ROWS,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
     """Index ``vectors`` and ``search`` them with the fewest visits that reach ``recall``, added as ``trial_recall``."""
     columns = {"id_column": id_column, "vector_column": vector_column}
-    index = build_index(vectors, **columns)
+    index = build_index(vectors, n_partitions, sample_rows, **columns)
     recalls = recall_by_visits(index, queries, k, **columns)
     n_visits = min(int(np.searchsorted(recalls, recall)) + 1, len(recalls))
-    return search(index, queries, k, n_visits, **columns).withColumn("trial_recall", F.lit(float(recalls[n_visits - 1])))
+    found = search(index, queries, k, n_visits, **columns)
+    return found.withColumn("trial_recall", F.lit(float(recalls[n_visits - 1])))

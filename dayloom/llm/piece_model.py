@@ -27,7 +27,7 @@ _UNKNOWN_PENALTY = 10.0
 
 @dataclass(frozen=True)
 class Merges:
-    """How BPE builds each piece from its characters: before each step, the symbols at its two ends and the step's score.
+    """How BPE builds each piece: before each step, the symbols at its two ends and the step's score.
 
     A score of minus infinity means that the piece is complete.
     """
@@ -88,7 +88,8 @@ def key_of(text: str) -> int:
 
 def _merges(ids: dict[str, int], scores: np.ndarray, unknown_id: int) -> tuple[Merges, list[int]]:
     """Replay BPE on every piece. Also returns the pieces that it can't build, and so never emits."""
-    shape, unbuilt, score_of = (len(scores), max(map(len, ids))), [], {text: float(scores[n]) for text, n in ids.items()}
+    shape, unbuilt = (len(scores), max(map(len, ids))), []
+    score_of = {text: float(scores[piece]) for text, piece in ids.items()}
     merges = Merges(*np.full((2, *shape), unknown_id, np.int32), np.full(shape, -np.inf, np.float32))
     for text, piece in ids.items():
         if not ids.keys() >= set(text):

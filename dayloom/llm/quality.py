@@ -120,7 +120,7 @@ def tree_paths(description: str, names: list[str]) -> Iterator[Rule]:
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> DataFrame:
-    """Label and statistics of the ``max_rows`` labelled texts with the smallest hashes, laid out alike on any cluster."""
+    """Label and statistics of the ``max_rows`` labelled texts with the smallest hashes, in a fixed layout."""
     known = labels.where(F.col("label").isin(0, 1)).distinct().join(docs.select("id"), "id", "left_semi")
     chosen = known.orderBy(F.xxhash64(F.lit(seed), "id"), "id", "label").limit(max_rows)
     drawn = F.struct(F.xxhash64(F.lit(seed), "id", "text").alias("draw"), "label")

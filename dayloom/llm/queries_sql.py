@@ -24,7 +24,8 @@ SHINGLE_COMPONENTS = f"""
 WITH RECURSIVE split AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 sets AS (
     SELECT doc_id, list_distinct(list_transform(
-        range(1, greatest(len(words) - 3, least(len(words), 1)) + 1), lambda i: array_to_string(words[i:i + 3], ' '))) AS items
+        range(1, greatest(len(words) - 3, least(len(words), 1)) + 1),
+        lambda i: array_to_string(words[i:i + 3], ' '))) AS items
     FROM split),
 shingles AS (SELECT doc_id, len(items) AS n, unnest(items) AS shingle FROM sets),
 links AS (

@@ -45,8 +45,8 @@ def _wishes(placed: DataFrame, edges: DataFrame, quotas: Sequence[float]) -> Dat
     at_home = F.get(F.filter("votes", lambda vote: vote["shard"] == F.col("shard")), 0)["count"]
     best = F.array_max(F.filter("votes", lambda vote: F.get(F.lit(quotas), vote["shard"]) >= F.col("size")))
     gain = best["count"] - F.coalesce(at_home, F.lit(0))
-    wishes = placed.join(votes, "node").select("node", "size", "shard", best["shard"].alias("target"), gain.alias("gain"))
-    return checkpoint(wishes.where("gain > 0"))
+    wishes = placed.join(votes, "node").withColumns({"target": best["shard"], "gain": gain})
+    return checkpoint(wishes.select("node", "size", "shard", "target", "gain").where("gain > 0"))
 
 
 def _propagate(placed: DataFrame, edges: DataFrame, n_shards: int, capacity: float, max_rounds: int) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from dayloom.arrays import slices
 from dayloom.llm.corpus import computed_once
 from dayloom.llm.warc_format import WarcError, format_record, gzip_member, join_http, read_records, split_http
 
@@ -89,7 +90,7 @@ def _holds(predicate: ds.Filter, headers: dict[str, str]) -> bool | None:
 
 
 class WarcReader(ds.DataSourceReader):
-    """Options: ``path``, ``partition_bytes``, ``min_partitions``, and ``skip_damaged`` to keep what precedes a fault."""
+    """Options: ``path``, ``partition_bytes``, ``min_partitions``, and ``skip_damaged`` to read up to a fault."""
 
     def __init__(self, schema: StructType, options: dict[str, str]) -> None:
         self.schema, self.options = to_arrow_schema(schema), options
@@ -186,7 +187,7 @@ class WarcWriter(ds.DataSourceArrowWriter):
         """Write one task's rows."""
         file_system, folder = _locate(self.path)
         file_system.create_dir(folder)
-        rows = (row for batch in iterator for at in range(0, len(batch), 256) for row in batch[at : at + 256].to_pylist())
+        rows = (row for batch in iterator for part in slices(batch, 256) for row in part.to_pylist())
         records = map(gzip_member, map(_record, rows)) if self.is_gzipped else map(_record, rows)
         paths = []
         for record in records:
@@ -206,7 +207,7 @@ class WarcWriter(ds.DataSourceArrowWriter):
 
 
 class WarcDataSource(ds.DataSource):
-    """``spark.read.format("warc")`` and ``df.write.format("warc").mode("append")``, once ``register_warc`` has run."""
+    """The format itself. Read through ``read_warc``: a bare ``load`` is good for one query only, as is said there."""
 
     @classmethod
     def name(cls) -> str:

@@ -63,7 +63,7 @@ def archive_pages(
 
 
 def archived_payloads(spark: SparkSession, path: str) -> DataFrame:
-    """For each response and revisit: ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to``.
+    """Per response and revisit: ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to``.
 
     Size and SHA-1 are computed from the payload that is read back, not taken from headers. A revisit gets those of
     its response, and that response's page id as ``refers_to``; all three are null if the response is missing.
@@ -74,7 +74,8 @@ def archived_payloads(spark: SparkSession, path: str) -> DataFrame:
         return read_warc(spark, path, ["record_type", PAGE_ID_HEADER, *columns], F.col("record_type") == kind)
 
     figures = [F.length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest")]
-    responses = checkpoint(records("response", "record_id", "payload").select(page_id, *figures, "record_type", "record_id"))
+    responses = records("response", "record_id", "payload")
+    responses = checkpoint(responses.select(page_id, *figures, "record_type", "record_id"))
     revisits = records("revisit", "refers_to").select(page_id, "record_type", F.col("refers_to").alias("record_id"))
     originals = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").dropDuplicates(["record_id"])
     # There is a response for nearly every page, so they are never broadcast; one with many revisits is salted.

@@ -16,7 +16,8 @@ CLASHING = "row id doc size count words lines marks salt node kept key place fir
 
 def prose(generator: random.Random, n_words: int) -> str:
     """Words of random letters, so that two such texts share next to nothing."""
-    return " ".join("".join(generator.choices(string.ascii_lowercase, k=generator.randint(3, 8))) for _ in range(n_words))
+    words = (generator.choices(string.ascii_lowercase, k=generator.randint(3, 8)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 def table(spark, rows: Iterable[tuple], schema: str, n_partitions: int = 3):

@@ -27,7 +27,8 @@ def edited(generator, text, n_edits):
 def test_sets_and_overlaps_equal_plain_ones(monkeypatch):
     generator = random.Random(0)
     base = prose(generator, 300)
-    texts = [None, "", " \t", "One", "one  TWO", " one\x0btwo\r", "É é\xa0x\x1cy", "a a a a a a", base, edited(generator, base, 9)]
+    texts = [None, "", " \t", "One", "one  TWO", " one\x0btwo\r", "É é\xa0x\x1cy", "a a a a a a"]
+    texts += [base, edited(generator, base, 9)]
     monkeypatch.setattr(shingles, "_SHINGLES_AT_ONCE", 50)
     monkeypatch.setattr(shingles, "_TEXT_BYTES", 16)
     expected = [[len(plain_set(a, 3) & plain_set(b, 3)) for b in texts] for a in texts]
@@ -39,7 +40,9 @@ def test_more_recall_or_depth_takes_more_trees():
     assert ChosenPath(percent=100).n_trees == 1
 
 
-@pytest.mark.parametrize("join", [ChosenPath(4), ChosenPath(4, recall=0.9999, tile_rows=4, levels_per_pass=2, n_passes=2)])
+@pytest.mark.parametrize(
+    "join", [ChosenPath(4), ChosenPath(4, recall=0.9999, tile_rows=4, levels_per_pass=2, n_passes=2)]
+)
 def test_components_equal_brute_force(spark, join):
     generator = random.Random(1)
     crowd, loose, chain = prose(generator, 120), prose(generator, 120), [prose(generator, 100)]

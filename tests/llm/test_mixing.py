@@ -46,7 +46,8 @@ def test_odd_rows_meet_their_targets_and_are_repeated_as_planned(spark):
     assert_meets_targets(plan)
     mixed = apply_mix(docs.repartition(5), TRAINING_MIX)
     assert mixed.columns == docs.columns
-    assert Counter(row.doc_id for row in mixed.collect()) == Counter(row.doc_id for row in plan for _ in range(row.copies))
+    planned = Counter(row.doc_id for row in plan for _ in range(row.copies))
+    assert Counter(row.doc_id for row in mixed.collect()) == planned
 
 
 def test_better_documents_are_likelier_and_a_target_can_end_among_repeats(spark):

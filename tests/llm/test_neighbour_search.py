@@ -37,7 +37,7 @@ def test_recall_on_the_sample_table(spark, sample_dir):
     truth = {(row[0], row[2]) for query in vectors if query % 20 == 0 for row in brute_force(vectors, query, 20)}
     found = nearest_embeddings(spark, sample_dir).collect()
     assert len(found) == len(truth)
-    assert all(row.score == pytest.approx(np.dot(vectors[row.query_id], vectors[row.vec_id]), abs=1e-12) for row in found)
+    assert all(abs(row.score - np.dot(vectors[row.query_id], vectors[row.vec_id])) < 1e-12 for row in found)
     recall = np.mean([(row.query_id, row.vec_id) in truth for row in found])
     assert recall >= 0.9 and recall == pytest.approx(found[0].trial_recall)
 

@@ -20,10 +20,12 @@ def loads_of(rows) -> list[int]:
 
 
 def test_the_sample_documents_are_even_with_equal_texts_together(spark, sample_dir):
-    rows = document_shards(spark, sample_dir).join(read_corpus_table(spark, sample_dir, "documents"), "doc_id").collect()
+    docs = read_corpus_table(spark, sample_dir, "documents")
+    rows = document_shards(spark, sample_dir).join(docs, "doc_id").collect()
     loads = loads_of(rows)
     assert len(loads) == 8 and max(loads) < 1.02 * min(loads)
-    assert all((row.size, row.text_crc32) == (len(row.text.encode()) + 1, zlib.crc32(row.text.encode())) for row in rows)
+    for row in rows:
+        assert (row.size, row.text_crc32) == (len(row.text.encode()) + 1, zlib.crc32(row.text.encode()))
     assert len({(row.text, row.shard) for row in rows}) == len({row.text for row in rows}) < len(rows)
 
 

@@ -66,9 +66,10 @@ def test_a_payload_that_is_not_wanted_is_not_inflated(spark, tmp_path):
 
 
 def test_pushed_predicates_select_what_sparks_own_would(spark, tmp_path):
-    rows = [(kind, uri, bytes(n)) for n, (kind, uri) in enumerate(zip(["request", "metadata"] * 3, ["a:1", "b:2", None] * 2))]
+    rows = zip(["request", "metadata"] * 3, ["a:1", "b:2", None] * 2, map(bytes, range(6)))
+    records = table(spark, rows, "record_type string, target_uri string, payload binary")
     path, columns = str(tmp_path), ["record_type", "target_uri", "content_length", "payload"]
-    write_warc(table(spark, rows, "record_type string, target_uri string, payload binary"), path, compression="none", file_bytes=1)
+    write_warc(records, path, compression="none", file_bytes=1)
     assert len(list(tmp_path.glob("*.warc"))) == 6
     everything = read_warc(spark, path, columns, min_partitions=1)
     for condition in (
