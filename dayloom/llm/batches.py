@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
+_SHORT_STRING_BYTES = 24
+_LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread unsigned 64-bit numbers over all their bits, one to one (the SplitMix64 finaliser)."""
@@ -47,10 +50,26 @@ def lower_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words.dictionary_encode().filter(is_word), counts
 
 
+def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, and where each text begins in them."""
+    _, offsets, data = (texts := texts.cast(pa.large_binary())).buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
-    """An unsigned 64-bit hash of each string. Pass distinct strings: this is a Python call for each."""
-    values = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
+    """An unsigned 64-bit hash of each string. All are read eight bytes at a time, and only long ones one by one."""
+    data, offsets = bytes_of(strings)
+    eight_from = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+    lengths, rows = np.diff(offsets), np.arange(len(strings))
+    hashes = lengths.astype(np.uint64)
+    for done in range(0, _SHORT_STRING_BYTES, 8):
+        piece = eight_from[offsets[rows] + done] & _LOW_BYTES[np.minimum(lengths[rows] - done, 8)]
+        hashes[rows] = scramble(hashes[rows] * ODD + piece)
+        rows = rows[lengths[rows] > done + 8]
+    for row in rows.tolist():
+        hashes[row] = xxhash.xxh3_64_intdigest(data[offsets[row] : offsets[row + 1]])
+    return hashes
 
 
 def padded_matrix(vectors: pa.Array, width: int | None = None) -> np.ndarray:

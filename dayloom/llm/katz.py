@@ -23,7 +23,17 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from dayloom.llm.batches import ODD, scramble, text_slices
 from dayloom.llm.blocks import BLOCKS, Exchange, Tables, from_block, to_blocks, unpacked
 from dayloom.llm.corpus import or_empty
-from dayloom.llm.ngrams import BOUNDARY, count_ngrams, hashes_of, keys_of, positions_in, shortened, summed, values_at
+from dayloom.llm.ngrams import (
+    BOUNDARY,
+    KeyedFigures,
+    count_ngrams,
+    hashes_of,
+    keys_of,
+    merged_counts,
+    positions_in,
+    shortened,
+    summed,
+)
 from dayloom.workspace import broadcast, checkpoint, output_folder, release_unused, small_table
 
 MAX_FREQUENT = 100_000
@@ -100,17 +110,12 @@ class _Lookup:
     """What a task knows of one order: the part that is known everywhere, and what it is given of its own shard."""
 
     def __init__(self, frequent: pa.Table, spread: pa.Table) -> None:
-        self.ngrams, self.contexts = frequent.drop_columns(["context", "word"]), spread.drop_columns("context")
-        self._frequent = self._ngram_keys = keys_of(frequent)[1]
-        self._spread = self._context_keys = hashes_of(spread["context"])
+        self._frequent, self._spread = keys_of(frequent)[1], hashes_of(spread["context"])
+        self._tables, self._figures = {_NGRAMS: [frequent], _CONTEXTS: [spread]}, None
 
     def add(self, kind: int, table: pa.Table) -> None:
-        if kind == _NGRAMS:
-            self._ngram_keys = np.concatenate([self._ngram_keys, keys_of(table)[1]])
-            self.ngrams = pa.concat_tables([self.ngrams, table.select(self.ngrams.column_names)])
-        else:
-            self._context_keys = np.concatenate([self._context_keys, hashes_of(table["context"])])
-            self.contexts = pa.concat_tables([self.contexts, table.select(self.contexts.column_names)])
+        """Take in stored n-grams or contexts, all of which must come before the first search."""
+        self._tables[kind].append(table)
 
     def route(self, ngrams: pa.Table, anywhere: np.ndarray) -> np.ndarray:
         """The hash of the shard that knows each n-gram, or would if it had been seen."""
@@ -120,11 +125,16 @@ class _Lookup:
 
     def find(self, ngrams: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Whether each n-gram was seen; its log probability, or else its context's weight; and its word's count."""
-        contexts, keys = keys_of(ngrams)
-        at = positions_in(self._ngram_keys, keys)
-        logs = values_at(self.ngrams["log_p"], at)
-        logs[at < 0] = values_at(self.contexts["log_backoff"], positions_in(self._context_keys, contexts[at < 0]))
-        return at >= 0, logs, values_at(self.ngrams["word_count"], at)
+        if self._figures is None:
+            stored, weights = (pa.concat_tables(self._tables.pop(kind)) for kind in (_NGRAMS, _CONTEXTS))
+            self._figures = (
+                KeyedFigures(keys_of(stored)[1], stored["log_p"], stored["word_count"]),
+                KeyedFigures(hashes_of(weights["context"]), weights["log_backoff"]),
+            )
+        (by_ngram, by_context), (contexts, keys) = self._figures, keys_of(ngrams)
+        is_seen, logs, word_count = by_ngram.find(keys)
+        logs[~is_seen] = by_context.find(contexts[~is_seen])[1]
+        return is_seen, logs, word_count
 
 
 def _counted(texts: DataFrame, path: str, order: int, exchange: Exchange) -> tuple[DataFrame, pa.ChunkedArray]:
@@ -151,7 +161,7 @@ def _counted(texts: DataFrame, path: str, order: int, exchange: Exchange) -> tup
         lower, counts = _Lookup(*known), []
         for kind, table in tables:
             if kind == _TOKENS:
-                counts = [summed([*counts, table], ["context", "word"])]
+                counts = [merged_counts([*counts, table])]
             else:
                 lower.add(kind, table)
         for ngrams in counts:

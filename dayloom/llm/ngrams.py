@@ -44,9 +44,11 @@ def shortened(ngrams: pa.Table, order: int) -> pa.Table:
 
 
 def hashes_of(strings: pa.ChunkedArray) -> np.ndarray:
-    """An unsigned 64-bit hash of each string, computed once per distinct one."""
-    encoded = strings.combine_chunks().dictionary_encode()
-    return hash_strings(encoded.dictionary)[encoded.indices.to_numpy()]
+    """An unsigned 64-bit hash of each string, whether or not the column has a dictionary."""
+    strings = strings.combine_chunks()
+    if pa.types.is_dictionary(strings.type):
+        return hash_strings(strings.dictionary)[strings.indices.to_numpy()]
+    return hash_strings(strings)
 
 
 def keys_of(ngrams: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -60,9 +62,30 @@ def positions_in(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return pc.index_in(pa.array(keys), pa.array(known)).fill_null(-1).to_numpy()
 
 
-def values_at(values: pa.ChunkedArray | np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """The values at ``positions_in``'s result, with 0 for a key that wasn't found."""
-    return np.append(values, 0)[positions]
+class KeyedFigures:
+    """Columns of numbers, sorted by a hash so that many rows can be looked up at once."""
+
+    def __init__(self, keys: np.ndarray, *columns: pa.ChunkedArray) -> None:
+        order = np.argsort(keys)
+        self._keys = np.append(keys[order], np.uint64(0))
+        self._columns = [np.append(column.to_numpy()[order], 0) for column in columns]
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Whether each key is there, and its value in each column, which is 0 if it isn't."""
+        order, at = np.argsort(keys), np.empty(len(keys), np.int64)
+        at[order] = np.searchsorted(self._keys[:-1], keys[order])
+        is_there = (self._keys[at] == keys) & (at < len(self._keys) - 1)
+        return is_there, *(column[at] * is_there for column in self._columns)
+
+
+def merged_counts(tables: Sequence[pa.Table]) -> pa.Table:
+    """One row per n-gram of these tables, with the sum of its counts."""
+    ngrams = pa.concat_tables(tables).combine_chunks()
+    keys = keys_of(ngrams)[1]
+    order = np.argsort(keys)
+    starts = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0))
+    counts = np.add.reduceat(ngrams["count"].to_numpy()[order], starts)
+    return ngrams.drop_columns("count").take(order[starts]).append_column("count", [counts])
 
 
 def summed(tables: Sequence[pa.Table], keys: Sequence[str]) -> pa.Table:

@@ -19,23 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayloom.arrays import slices
-from dayloom.llm.batches import ODD, offsets_of, text_slices
+from dayloom.llm.batches import ODD, bytes_of, offsets_of, text_slices
 from dayloom.llm.piece_model import SPACE_MARK, PieceModel
 from dayloom.workspace import broadcast
 
 _TEXT_BYTES = 3 * 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _WORDS_AT_ONCE = 8192
 _SLOT_SHIFT = np.uint64(64 - 20)
 _NO_PIECE = -1
 
 
-def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts, and where each text begins in them."""
-    _, offsets, data = (texts := texts.cast(pa.large_binary())).buffers()
-    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
-
-
 def _cut(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
@@ -116,7 +110,7 @@ class Encoder:
         return path[1:]
 
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
-        data, offsets = _bytes_of(words)
+        data, offsets = bytes_of(words)
         characters = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
         begins_character = data & 0xC0 != 0x80
         characters_before = offsets_of(begins_character)
@@ -147,7 +141,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The piece ids of each text; none for the empty text, and null for null."""
-        data, offsets = _bytes_of(self._normalise(texts))
+        data, offsets = bytes_of(self._normalise(texts))
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = ~self.model.joins.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[offsets] = True
@@ -175,7 +169,7 @@ class Decoder:
         """The bytes of each list of ids, and null for null."""
         ids = lists.flatten().fill_null(_NO_PIECE).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self.model.unknown_id)
-        data, offsets = _bytes_of(self._surfaces.take(ids))
+        data, offsets = bytes_of(self._surfaces.take(ids))
         texts = _cut(data, offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]).cast(pa.binary())
         if self.model.adds_space:
             texts = pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
@@ -188,11 +182,14 @@ def encode_texts(
     """Add the piece ids of each whole text, without control pieces, as ``output``.
 
     With ``check``, the ids are decoded again on the spot, and a column of that name says whether the text came back.
+    Spark's default batches suit short rows, so a session that hasn't chosen their size is given a smaller one.
 
     Odd input: null gives null and the empty text no ids. Bytes that aren't UTF-8 are read as replacement characters.
     Other columns pass through, except that those with the new columns' names are replaced. An empty table stays empty.
     """
-    shared_model = broadcast(docs.sparkSession, model)
+    spark = docs.sparkSession
+    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, None) or 4 * _TEXT_BYTES)
+    shared_model = broadcast(spark, model)
 
     @F.arrow_udf("ids array<int>, came_back boolean")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
