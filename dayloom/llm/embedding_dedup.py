@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from dayloom.arrays import slices, to_lists, to_matrix
 from dayloom.llm.batches import ODD, map_tiles, padded_matrix, scramble, unit_rows
 from dayloom.llm.components import connected_components, local_roots, with_components
-from dayloom.llm.corpus import blocks_for, each_below, fingerprint, is_usable_vector
+from dayloom.llm.corpus import each_below, fingerprint, is_usable_vector
+from dayloom.llm.tiles import grid_side
 from dayloom.operators.skew import attach
 from dayloom.workspace import checkpoint
 
@@ -110,7 +111,7 @@ def _verified_links(hashed: DataFrame, min_cosine: float, hashing: CrossPolytope
     is_home = F.col("probe_no") % hashing.n_probes == 0
     sizes = visits.groupBy("bucket").agg(F.count("*").alias("size"), F.max(is_home).alias("is_home"))
     shared = sizes.where("size > 1 AND is_home").select(
-        "bucket", blocks_for(F.col("size"), hashing.tile_rows).alias("n_blocks")
+        "bucket", grid_side(F.col("size"), hashing.tile_rows).alias("n_blocks")
     )
     members = attach(visits.drop("probe_no"), checkpoint(shared), ["bucket"]).join(hashed, "node")
     members = members.withColumn("block", F.pmod("node", "n_blocks")).withColumn("other", each_below(F.col("n_blocks")))
@@ -118,16 +119,20 @@ def _verified_links(hashed: DataFrame, min_cosine: float, hashing: CrossPolytope
 
     def verify(tile: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
         nodes, ids, copies, blocks = (tile[name].to_numpy() for name in ("node", "id", "n_copies", "block"))
-        vectors = unit_rows(padded_matrix(tile["vector"]))
+        vectors, bucket = unit_rows(padded_matrix(tile["vector"])), tile["bucket"][0].as_py()
+        buckets = to_matrix(tile["buckets"]).reshape(len(tile), hashing.n_tables, -1)
         low, high = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
-        is_near = vectors[low] @ vectors[high].T >= min_cosine
-        left, right = np.nonzero(np.triu(is_near, 1) if tile["low"][0] == tile["high"][0] else is_near)
-        if len(left):
-            buckets = to_matrix(tile["buckets"]).reshape(len(tile), hashing.n_tables, -1)
-            counted = _first_meet_in(tile["bucket"][0].as_py(), buckets, low[left], high[right])
-            left, right = low[left[counted]], high[right[counted]]
-            n_links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
-            roots, linked = local_roots(ids, left, right), n_links > 0
+        places, n_links = np.arange(len(tile)), np.zeros(len(tile))
+        joined_to = places
+        for some in slices(low, hashing.tile_rows):
+            is_pair = (blocks[some, None] < blocks[high]) | (some[:, None] < high)
+            left, right = np.nonzero(is_pair & (vectors[some] @ vectors[high].T >= min_cosine))
+            counted = _first_meet_in(bucket, buckets, some[left], high[right])
+            left, right = some[left[counted]], high[right[counted]]
+            n_links += np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
+            joined_to = local_roots(joined_to, left, right)
+        if (linked := n_links > 0).any():
+            roots = local_roots(ids, places, joined_to)
             yield nodes[linked], ids[linked], roots[linked], n_links[linked].astype(np.int64)
 
     tiles = tiles.select("bucket", "low", "high", "block", "node", "id", "n_copies", "vector", "buckets")
@@ -163,7 +168,8 @@ def near_duplicate_vectors(
     distinct = rows.where("content IS NOT NULL").groupBy("content", "group")
     distinct = distinct.agg(F.min("id").alias("id"), F.count("*").alias("n_copies"), F.first("vector").alias("vector"))
     # The checkpoint fixes the node numbers before anything reads them.
-    hashed = checkpoint(_with_buckets(distinct, hashing).withColumn("node", F.xxhash64(F.monotonically_increasing_id())))
+    node = F.xxhash64(F.monotonically_increasing_id())
+    hashed = checkpoint(_with_buckets(distinct, hashing).withColumn("node", node))
     found = checkpoint(_verified_links(hashed, min_cosine, hashing))
 
     near = hashed.join(found.groupBy("node").agg(F.sum("n_links").alias("n_near")), "node", "left")
