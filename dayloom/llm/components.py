@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from dayloom.workspace import checkpoint
 
+_LINKS_PER_TASK = 250_000
+
 
 def local_roots(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of one tile's ``ids``, the smallest that it reaches. Links are given as positions in ``ids``."""
@@ -39,8 +41,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     aggregation, and both joins read checkpoints, which lets adaptive execution split the partition of a hub.
     """
     edges = checkpoint(links.mapInArrow(_contract, "id long, to long").distinct())
+    # Links are usually far fewer than the rows that the session's partitions were sized for.
+    n_tasks = edges.count() // _LINKS_PER_TASK + 2
+    edges = edges.coalesce(n_tasks)
     while True:
-        parents = checkpoint(edges.groupBy("id").agg(F.min("to").alias("parent")))
+        parents = checkpoint(edges.groupBy("id").agg(F.min("to").alias("parent"))).coalesce(n_tasks)
         ends = edges.join(parents, "id").join(parents.toDF("to", "above"), "to", "left")
         to_parent = F.col("to") == F.col("parent")
         near, far = F.when(to_parent, F.col("id")).otherwise(F.col("parent")), F.coalesce("above", "to")
@@ -49,7 +54,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.least(near, far).alias("to"),
             (~to_parent | F.col("above").isNotNull()).alias("moved"),
         )
-        moved = checkpoint(moved.where("id != to").groupBy("id", "to").agg(F.max("moved").alias("moved")))
+        moved = moved.where("id != to").groupBy("id", "to").agg(F.max("moved").alias("moved"))
+        moved = checkpoint(moved).coalesce(n_tasks)
         edges = moved.drop("moved")
         if not moved.where("moved").count():
             return edges.toDF("id", "component_id")

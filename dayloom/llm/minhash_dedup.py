@@ -28,6 +28,7 @@ from dayloom.llm.batches import ODD, map_tiles, ranges, scramble
 from dayloom.llm.components import connected_components, local_roots, with_components
 from dayloom.llm.corpus import blocks_for, unpack_row, whole_row
 from dayloom.llm.shingles import minwise_tokens, overlaps, shingle_sets
+from dayloom.llm.tiles import grid_side, in_grid
 from dayloom.operators.skew import attach
 from dayloom.workspace import checkpoint
 
@@ -120,22 +121,18 @@ def _branch(placed: DataFrame, join: ChosenPath) -> DataFrame:
     return checkpoint(attach(members, checkpoint(nodes), ["node"], counted_in="size"))
 
 
-def _n_blocks(n_rows: str, join: ChosenPath) -> Column:
-    """A power of two, so that different trees cut much the same documents into the same blocks."""
-    return F.pow(F.lit(2), F.ceil(F.log2(blocks_for(F.col(n_rows), join.tile_rows)))).cast("int")
-
-
 def _block(n_blocks: Column) -> Column:
     return F.pmod(F.hash("id"), n_blocks)
 
 
-def _pivot_tiles(members: DataFrame, join: ChosenPath) -> DataFrame:
-    """Put each document in one ``tile`` with the pivot that it meets in most nodes."""
+def _homes(members: DataFrame, join: ChosenPath) -> DataFrame:
+    """Give each document the ``pivot`` that it meets in most nodes, and a ``home`` tile among its followers."""
     meetings = members.where("id != pivot").groupBy("id", "pivot")
     meetings = meetings.agg((-F.count("*")).alias("rank"), F.max("size").alias("size"))
     chosen = meetings.groupBy("id").agg(F.min(F.struct("rank", "pivot", "size")).alias("best")).select("id", "best.*")
-    tile = F.xxhash64("pivot", _n_blocks("size", join), _block(_n_blocks("size", join)))
-    return chosen.select(tile.alias("tile"), F.explode(F.array("id", "pivot")).alias("id"))
+    # A power of two, so that followers who met the pivot in different nodes are still cut into the same blocks.
+    n_blocks = F.pow(F.lit(2), F.ceil(F.log2(blocks_for(F.col("size"), join.tile_rows)))).cast("int")
+    return checkpoint(chosen.select("id", "pivot", F.xxhash64("pivot", n_blocks, _block(n_blocks)).alias("home")))
 
 
 def _open_nodes(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -151,32 +148,42 @@ def _open_nodes(members: DataFrame, components: DataFrame) -> DataFrame:
     return checkpoint(members.withColumn("is_outsider", F.col("component_id") != F.col("largest")))
 
 
-def _candidate_tiles(leaves: DataFrame, sketches: DataFrame, join: ChosenPath) -> DataFrame:
-    """Compare the sketches of each leaf's outsiders with all its members. Those that agree share a ``tile``."""
-    n_rows, n_columns = _n_blocks("n_outsiders", join), _n_blocks("size", join)
+def _visits(leaves: DataFrame, sketches: DataFrame, join: ChosenPath) -> DataFrame:
+    """Compare the sketches of each leaf's outsiders with all its members, cell by cell.
 
-    def cell(row: Column, column: Column) -> Column:
-        return F.xxhash64(n_rows, n_columns, row, column)
-
-    as_member = F.transform(F.sequence(F.lit(0), n_rows - 1), lambda row: cell(row, _block(n_columns)))
-    as_outsider = F.transform(F.sequence(F.lit(0), n_columns - 1), lambda column: cell(_block(n_rows), column))
-    cells = F.explode(F.when(F.col("is_outsider"), F.array_union(as_member, as_outsider)).otherwise(as_member))
-    rows = leaves.join(sketches, "id").select("node", cells.alias("cell"), "id", "component_id", "is_outsider", "sketch")
+    Where two agree, the outsider visits the other's ``home``. That is the same in every tree, so a text travels to a
+    tile once, however many trees and partners call for it. Cells don't divide a home, so a leaf names each visit once.
+    Returns ``home``, ``id`` and ``is_visitor``.
+    """
+    sides = (grid_side(F.col(count), join.tile_rows) for count in ("n_outsiders", "size"))
+    rows = in_grid(leaves.join(sketches, "id"), F.hash("home"), F.col("is_outsider"), *sides)
+    rows = rows.drop("size", "n_outsiders", "largest")
     least_agreement = join.least_agreement
 
-    def compare(tile: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        ids, components, tokens = tile["id"].to_numpy(), tile["component_id"].to_numpy(), _tokens(tile["sketch"])
-        outsiders = np.flatnonzero(tile["is_outsider"].to_numpy(zero_copy_only=False))
-        agreement = np.concatenate(
-            [(tokens[some, None] == tokens).sum(axis=-1) for some in np.array_split(outsiders, 1 + len(outsiders) // 32)]
-        )
-        left, right = np.nonzero((agreement >= least_agreement) & (components[outsiders, None] != components))
-        if len(left):
-            anchors = local_roots(ids, outsiders[left], right).view(np.uint64)
-            found = np.union1d(outsiders[left], right)
-            yield scramble(anchors[found]).view(np.int64) ^ tile["cell"][0].as_py(), ids[found]
+    def compare(tile: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+        ids, components, homes = (tile[name].to_numpy() for name in ("id", "component_id", "home"))
+        is_outsider, in_row, in_column = (np.array(tile[name]) for name in ("is_outsider", "in_row", "in_column"))
+        _, first_at_home, home_no = np.unique(homes, return_index=True, return_inverse=True)
+        tokens, is_host = _tokens(tile["sketch"]), np.zeros(len(ids), bool)
+        for some in slices(np.flatnonzero(in_row), 32):
+            calls = in_column & ((tokens[some, None] == tokens).sum(axis=-1) >= least_agreement)
+            calls &= (components[some, None] != components) & (~is_outsider | (ids[some, None] > ids))
+            visitors, hosts = np.nonzero(calls)
+            visitors, visited = np.divmod(np.unique(visitors * len(ids) + first_at_home[home_no[hosts]]), len(ids))
+            is_host[hosts] = True
+            yield homes[visited], ids[some[visitors]], np.ones(len(visitors), bool)
+        yield homes[is_host], ids[is_host], np.zeros(is_host.sum(), bool)
 
-    return map_tiles(rows, ["node", "cell"], compare, "tile long, id long")
+    return checkpoint(map_tiles(rows, ["node", "cell"], compare, "home long, id long, is_visitor boolean").distinct())
+
+
+def _visit_tiles(visits: DataFrame, join: ChosenPath) -> DataFrame:
+    """A ``tile`` for each home, or several if it has too many visitors; the hosts are then in all of them."""
+    loads = visits.groupBy("home").agg(blocks_for(F.count_if("is_visitor"), join.tile_rows).alias("n_blocks"))
+    rows = attach(visits, checkpoint(loads.where("n_blocks > 1")), ["home"], "left").fillna({"n_blocks": 1})
+    n_blocks = F.col("n_blocks")
+    blocks = F.when(F.col("is_visitor"), F.array(_block(n_blocks))).otherwise(F.sequence(F.lit(0), n_blocks - 1))
+    return rows.withColumn("block", F.explode(blocks)).select(F.xxhash64("home", "block").alias("tile"), "id")
 
 
 def _confirmed_links(tiles: DataFrame, texts: DataFrame, join: ChosenPath) -> DataFrame:
@@ -188,7 +195,8 @@ def _confirmed_links(tiles: DataFrame, texts: DataFrame, join: ChosenPath) -> Da
         roots = local_roots(ids, *np.nonzero(100 * shared >= join.percent * unions))
         yield ids[ids != roots], roots[ids != roots]
 
-    return checkpoint(map_tiles(tiles.distinct().join(texts, "id"), ["tile"], confirm, "id long, root long"))
+    with_texts = attach(texts, checkpoint(tiles.distinct()), ["id"]).distinct()
+    return checkpoint(map_tiles(with_texts, ["tile"], confirm, "id long, root long"))
 
 
 def near_duplicate_documents(
@@ -212,11 +220,11 @@ def near_duplicate_documents(
 
     roots = F.array(*(F.xxhash64(F.lit(join.seed), F.lit(tree)) for tree in range(join.n_trees)))
     members = _branch(sketches.withColumn("nodes", roots), join)
-    met_texts = checkpoint(attach(texts, checkpoint(members.select("id").distinct()), ["id"]).distinct())
-
-    known, leaves = [], []
+    homes, known, leaves = _homes(members, join), [], []
+    housed = sketches.join(homes, "id", "left").select("id", "sketch", F.coalesce("home", "id").alias("home"))
     for passes_left in reversed(range(join.n_passes)):
-        links = _confirmed_links(_pivot_tiles(members, join), met_texts, join)
+        followers = homes.select(F.col("home").alias("tile"), F.explode(F.array("id", "pivot")).alias("id"))
+        links = _confirmed_links(followers, texts, join)
         known = [connected_components(reduce(DataFrame.union, known, links))]
         members = _open_nodes(members, known[0])
         is_large = (F.col("n_outsiders") > join.tile_rows) & F.lit(passes_left > 0)
@@ -225,8 +233,10 @@ def near_duplicate_documents(
             break
         large = members.where(is_large).groupBy("id").agg(F.collect_set("node").alias("nodes"))
         members = _branch(large.join(sketches, "id"), join)
+        homes = _homes(members, join)
 
-    links = _confirmed_links(_candidate_tiles(reduce(DataFrame.union, leaves), sketches, join), met_texts, join)
+    visits = _visits(reduce(DataFrame.union, leaves), housed, join)
+    links = _confirmed_links(_visit_tiles(visits, join), texts, join)
     components = connected_components(links.union(known[0]).union(copies.select("id", "first")))
     return with_components(sketched.select("id", "n_shingles"), components).withColumnRenamed("id", id_column)
 
