@@ -9,7 +9,7 @@ A large group of near copies never gets small by branching, and comparing all it
 components are asked for. So each document is first compared with a pivot of its nodes and that pivot's other
 followers. After that a node's size is the number of its outsiders, the documents beyond its largest component, and
 only they are compared with the rest. Equal sets enter the trees once, all comparisons run in tiles of bounded size,
-and a tile returns one row per document, never pairs.
+and no tile returns pairs of documents.
 """
 
 import math
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from dayloom.arrays import slices
 from dayloom.llm.batches import ODD, map_tiles, ranges, scramble
 from dayloom.llm.components import connected_components, local_roots, with_components
-from dayloom.llm.corpus import blocks_for, unpack_row, whole_row
+from dayloom.llm.corpus import blocks_for, each_below, unpack_row, whole_row
 from dayloom.llm.shingles import minwise_tokens, overlaps, shingle_sets
 from dayloom.llm.tiles import grid_side, in_grid
 from dayloom.operators.skew import attach
@@ -153,7 +153,6 @@ def _visits(leaves: DataFrame, sketches: DataFrame, join: ChosenPath) -> DataFra
 
     Where two agree, the outsider visits the other's ``home``. That is the same in every tree, so a text travels to a
     tile once, however many trees and partners call for it. Cells don't divide a home, so a leaf names each visit once.
-    Returns ``home``, ``id`` and ``is_visitor``.
     """
     sides = (grid_side(F.col(count), join.tile_rows) for count in ("n_outsiders", "size"))
     rows = in_grid(leaves.join(sketches, "id"), F.hash("home"), F.col("is_outsider"), *sides)
@@ -164,26 +163,23 @@ def _visits(leaves: DataFrame, sketches: DataFrame, join: ChosenPath) -> DataFra
         ids, components, homes = (tile[name].to_numpy() for name in ("id", "component_id", "home"))
         is_outsider, in_row, in_column = (np.array(tile[name]) for name in ("is_outsider", "in_row", "in_column"))
         _, first_at_home, home_no = np.unique(homes, return_index=True, return_inverse=True)
-        tokens, is_host = _tokens(tile["sketch"]), np.zeros(len(ids), bool)
+        tokens = _tokens(tile["sketch"])
         for some in slices(np.flatnonzero(in_row), 32):
             calls = in_column & ((tokens[some, None] == tokens).sum(axis=-1) >= least_agreement)
             calls &= (components[some, None] != components) & (~is_outsider | (ids[some, None] > ids))
             visitors, hosts = np.nonzero(calls)
             visitors, visited = np.divmod(np.unique(visitors * len(ids) + first_at_home[home_no[hosts]]), len(ids))
-            is_host[hosts] = True
-            yield homes[visited], ids[some[visitors]], np.ones(len(visitors), bool)
-        yield homes[is_host], ids[is_host], np.zeros(is_host.sum(), bool)
+            yield homes[visited], ids[some[visitors]]
 
-    return checkpoint(map_tiles(rows, ["node", "cell"], compare, "home long, id long, is_visitor boolean").distinct())
+    return checkpoint(map_tiles(rows, ["node", "cell"], compare, "home long, id long").distinct())
 
 
-def _visit_tiles(visits: DataFrame, join: ChosenPath) -> DataFrame:
-    """A ``tile`` for each home, or several if it has too many visitors; the hosts are then in all of them."""
-    loads = visits.groupBy("home").agg(blocks_for(F.count_if("is_visitor"), join.tile_rows).alias("n_blocks"))
-    rows = attach(visits, checkpoint(loads.where("n_blocks > 1")), ["home"], "left").fillna({"n_blocks": 1})
-    n_blocks = F.col("n_blocks")
-    blocks = F.when(F.col("is_visitor"), F.array(_block(n_blocks))).otherwise(F.sequence(F.lit(0), n_blocks - 1))
-    return rows.withColumn("block", F.explode(blocks)).select(F.xxhash64("home", "block").alias("tile"), "id")
+def _visit_tiles(visits: DataFrame, residents: DataFrame, join: ChosenPath) -> DataFrame:
+    """A ``tile`` for each visited home, or several if it has too many visitors; its residents are in all of them."""
+    loads = checkpoint(visits.groupBy("home").agg(blocks_for(F.count("*"), join.tile_rows).alias("n_blocks")))
+    visitors = attach(visits, loads, ["home"]).withColumn("block", _block(F.col("n_blocks")))
+    hosts = attach(residents, loads, ["home"]).withColumn("block", each_below(F.col("n_blocks")))
+    return visitors.unionByName(hosts).select(F.xxhash64("home", "block").alias("tile"), "id")
 
 
 def _confirmed_links(tiles: DataFrame, texts: DataFrame, join: ChosenPath) -> DataFrame:
@@ -236,7 +232,7 @@ def near_duplicate_documents(
         homes = _homes(members, join)
 
     visits = _visits(reduce(DataFrame.union, leaves), housed, join)
-    links = _confirmed_links(_visit_tiles(visits, join), texts, join)
+    links = _confirmed_links(_visit_tiles(visits, housed.drop("sketch"), join), texts, join)
     components = connected_components(links.union(known[0]).union(copies.select("id", "first")))
     return with_components(sketched.select("id", "n_shingles"), components).withColumnRenamed("id", id_column)
 
