@@ -15,7 +15,6 @@ and no tile returns pairs of documents.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -195,6 +194,11 @@ def _confirmed_links(tiles: DataFrame, texts: DataFrame, join: ChosenPath) -> Da
     return checkpoint(map_tiles(with_texts, ["tile"], confirm, "id long, root long"))
 
 
+def _links_at_home(homes: DataFrame, texts: DataFrame, join: ChosenPath) -> DataFrame:
+    with_pivots = homes.select(F.col("home").alias("tile"), F.explode(F.array("id", "pivot")).alias("id"))
+    return _confirmed_links(with_pivots, texts, join)
+
+
 def near_duplicate_documents(
     docs: DataFrame, join: ChosenPath = ChosenPath(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -216,24 +220,21 @@ def near_duplicate_documents(
 
     roots = F.array(*(F.xxhash64(F.lit(join.seed), F.lit(tree)) for tree in range(join.n_trees)))
     members = _branch(sketches.withColumn("nodes", roots), join)
-    homes, known, leaves = _homes(members, join), [], []
+    homes = _homes(members, join)
     housed = sketches.join(homes, "id", "left").select("id", "sketch", F.coalesce("home", "id").alias("home"))
-    for passes_left in reversed(range(join.n_passes)):
-        followers = homes.select(F.col("home").alias("tile"), F.explode(F.array("id", "pivot")).alias("id"))
-        links = _confirmed_links(followers, texts, join)
-        known = [connected_components(reduce(DataFrame.union, known, links))]
-        members = _open_nodes(members, known[0])
-        is_large = (F.col("n_outsiders") > join.tile_rows) & F.lit(passes_left > 0)
-        leaves.append(members.where(~is_large))
-        if not members.where(is_large).count():
+    known = connected_components(_links_at_home(homes, texts, join))
+    nodes, is_large = _open_nodes(members, known), F.col("n_outsiders") > join.tile_rows
+    for _ in range(join.n_passes - 1):
+        if not nodes.where(is_large).count():
             break
-        large = members.where(is_large).groupBy("id").agg(F.collect_set("node").alias("nodes"))
+        large = nodes.where(is_large).groupBy("id").agg(F.collect_set("node").alias("nodes"))
         members = _branch(large.join(sketches, "id"), join)
-        homes = _homes(members, join)
+        known = connected_components(_links_at_home(_homes(members, join), texts, join).union(known))
+        nodes = _open_nodes(members.unionByName(nodes.where(~is_large), allowMissingColumns=True), known)
 
-    visits = _visits(reduce(DataFrame.union, leaves), housed, join)
-    links = _confirmed_links(_visit_tiles(visits, housed.drop("sketch"), join), texts, join)
-    components = connected_components(links.union(known[0]).union(copies.select("id", "first")))
+    tiles = _visit_tiles(_visits(nodes, housed, join), housed.drop("sketch"), join)
+    links = _confirmed_links(tiles, texts, join)
+    components = connected_components(links.union(known).union(copies.select("id", "first")))
     return with_components(sketched.select("id", "n_shingles"), components).withColumnRenamed("id", id_column)
 
 
