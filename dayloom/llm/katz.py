@@ -7,7 +7,7 @@ weight hands out exactly what the discounts have freed, so every context's proba
 An n-gram lies in the shard of its context, where one task can normalise it. The exceptions keep shards even. A
 *frequent* n-gram, of which there are at most ``MAX_FREQUENT`` per order, is known to every task, so rows that need
 it can go anywhere. As a context it is *spread*: its n-grams lie all over, and an aggregate adds up its totals. Nothing
-else reaches the driver, and no n-gram is pruned.
+else is collected, and no n-gram is pruned.
 """
 
 import math

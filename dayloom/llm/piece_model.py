@@ -163,5 +163,5 @@ def parse_piece_model(content: bytes) -> PieceModel:
 
 
 def load_piece_model(path: str | None = None) -> PieceModel:
-    """Read a model file on the driver; by default the 32,000-piece one in the folder that ``TOKENIZER_DIR`` names."""
+    """Read a model file on this machine; by default the 32,000-piece one in the folder that ``TOKENIZER_DIR`` names."""
     return parse_piece_model(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes())

@@ -5,7 +5,7 @@ join counts every node's neighbours per shard, and nodes ask to move where they
 admits the largest gains until its quota, the room left under its capacity, is used up. Nodes without links cut no
 edge wherever they go, so they come last and level the shards out.
 
-The driver sees only a few figures per shard. Running totals are sliced, never windowed over a whole shard, and the
+Only a few figures per shard are collected. Running totals are sliced, never windowed over a whole shard, and the
 join reads checkpoints on both sides, which lets adaptive execution split the partition of a hub.
 """
 

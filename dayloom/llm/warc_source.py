@@ -1,6 +1,6 @@
 """The ``warc`` data source: web archives as a table with one row per record.
 
-The driver only lists files and packs them into partitions. A task parses each record's headers first, tries the
+Planning only lists files and packs them into partitions. A task parses each record's headers first, tries the
 pushed-down predicates on them, and decodes the block only if the record passes and the schema has a column that needs
 it. A file is the unit of work, since records can't be found from the middle of one; the writer keeps files small.
 Paths are opened by Arrow, so they can be local or on HDFS, S3, GCS or Azure.
