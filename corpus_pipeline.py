@@ -54,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Their results go under ``out_dir``, or the shared folder."""
+    """Apply all stages to the folder's ``documents``. Their results go to a new ``out_dir``, or the shared folder."""
     folder, docs = output_folder(spark, out_dir, "corpus_pipeline"), read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
