@@ -5,10 +5,11 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from dayloom.workspace import checkpoint
 
+BROADCAST_SETTING = "spark.dayloom.broadcastBytes"
 BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_KEY = 50_000
 MAX_CROWDED_KEYS = 100_000
@@ -35,10 +36,10 @@ def crowded_keys(
 
 def size_in_bytes(table: DataFrame) -> int:
     """About how much memory a table would take as the hashed side of a join, from its actual values."""
-    texts = [F.col(field.name) for field in table.schema if isinstance(field.dataType, StringType)]
+    plain = [F.col(field.name) for field in table.schema if isinstance(field.dataType, StringType | BinaryType)]
     nested = [F.to_json(field.name) for field in table.schema if not isinstance(field.dataType, AtomicType)]
-    n_rows, n_bytes = table.agg(F.count("*"), F.sum(F.octet_length(F.concat_ws("", *texts, *nested)))).first()
-    return n_rows * (_ROW_OVERHEAD + 8 * len(table.columns)) + (n_bytes or 0)
+    n_rows, *n_bytes = table.agg(F.count("*"), *(F.sum(F.octet_length(each)) for each in plain + nested)).first()
+    return n_rows * (_ROW_OVERHEAD + 8 * len(table.columns)) + sum(filter(None, n_bytes))
 
 
 def attach(
@@ -47,7 +48,7 @@ def attach(
     keys: Sequence[str],
     how: Literal["inner", "left"] = "inner",
     counted_in: str | None = None,
-    broadcast_bytes: int = BROADCAST_BYTES,
+    broadcast_bytes: int | None = None,
     rows_per_key: int = ROWS_PER_KEY,
 ) -> DataFrame:
     """Join per-key ``figures`` back to the ``rows`` that they describe.
@@ -55,8 +56,12 @@ def attach(
     The figures are measured first, so they should be checkpointed. If they are small they are broadcast. If not,
     the join shuffles: the rows of each crowded key are salted over many tasks and its figures are copied to all.
     Figures that say how many rows each key has, in the column ``counted_in``, save the scan that would count them.
+
+    Small means up to ``broadcast_bytes``, by default the session's ``spark.dayloom.broadcastBytes``; 0 always shuffles.
     """
-    if size_in_bytes(figures) <= broadcast_bytes:
+    if broadcast_bytes is None:
+        broadcast_bytes = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+    if broadcast_bytes > 0 and size_in_bytes(figures) <= broadcast_bytes:
         return rows.join(F.broadcast(figures), list(keys), how)
 
     n_salts = F.least(F.ceil(F.col("key_rows") / rows_per_key), F.lit(MAX_SALTS))

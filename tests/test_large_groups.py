@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dayloom.operators.correlation import rank_correlations
 from dayloom.operators.ordering import number_rows, running_totals
 from dayloom.operators.quantiles import describe
-from dayloom.operators.skew import ROWS_PER_KEY, attach
+from dayloom.operators.skew import BROADCAST_SETTING, ROWS_PER_KEY, attach
 from dayloom.workspace import checkpoint, small_table
 from tests.compare import assert_same_rows
 
@@ -50,13 +50,22 @@ def test_figures_that_count_their_rows_are_salted_without_another_scan(skewed):
     assert largest_share(salted) < 0.3
 
 
-def test_small_figures_are_broadcast_unless_their_rows_are_wide(spark, skewed, capsys):
+@pytest.mark.parametrize("kind", ["string", "binary"])
+def test_small_figures_are_broadcast_unless_their_rows_are_wide(spark, skewed, capsys, kind):
     for width, join in ((1, "BroadcastHashJoin"), (100_000, "SortMergeJoin")):
-        figures = spark.range(3).select(F.col("id").alias("key"), F.repeat(F.lit("x"), width).alias("figure"))
+        figures = spark.range(3).select(F.col("id").alias("key"), F.repeat(F.lit("x"), width).cast(kind).alias("wide"))
         attach(skewed, figures, ["key"], broadcast_bytes=10_000).explain()
         assert f"{join} [key" in capsys.readouterr().out
 
 
+def test_the_session_can_lower_the_broadcast_limit(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, "0")
+    joined = attach(session.range(10), session.range(3), ["id"])
+    assert "SortMergeJoin [id" in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == 3
+
+
 def test_running_totals_carry_over_between_slices(skewed):
     so_far = Window.partitionBy("key").orderBy("time", "id")
     totals = checkpoint(running_totals(skewed, ["key"], ["time", "id"], {"total": F.col("id")}))
