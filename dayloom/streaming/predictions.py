@@ -14,19 +14,36 @@ from dayloom.study import FEATURES, HISTORY_DAYS, NEAR_MISS
 from dayloom.workspace import output_folder
 
 
+def _completed_windows(days: DataFrame) -> DataFrame:
+    """From a stream of distinct days, each ``forecast_date`` and its ``history``, in the batch that completes it.
+
+    The state has one row per person and month of forecasts, so only a month's last few days are kept twice.
+    """
+    # In a stream this is the start of the batch, so it tells the days of this batch from those in the state.
+    batch_time = F.current_timestamp()
+    served = F.array_distinct(F.array(*(F.trunc(F.date_add(DATE, ahead), "month") for ahead in (1, HISTORY_DAYS))))
+    day = F.struct(DATE, F.array(*FEATURES).alias("features"), batch_time.alias("batch_time"))
+    months = days.withColumn("day", day).withColumn("month", F.explode(served)).groupBy(PERSON, "month")
+    months = months.agg(F.sort_array(F.collect_list("day")).alias("days"))
+
+    stretches = F.transform("days", lambda _, start: F.slice("days", start + 1, HISTORY_DAYS))
+    windows = months.select(PERSON, "month", F.explode(stretches).alias("stretch"))
+    first, last = (F.get("stretch", place)[DATE] for place in (0, HISTORY_DAYS - 1))
+    is_complete = (F.datediff(last, first) == HISTORY_DAYS - 1) & F.array_contains("stretch.batch_time", batch_time)
+    windows = windows.withColumn("forecast_date", F.date_add(last, 1))
+    completed = windows.where(is_complete & (F.trunc("forecast_date", "month") == F.col("month")))
+    return completed.select(PERSON, "forecast_date", F.col("stretch.features").alias("history"))
+
+
 def stream_sequence_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Forecast a person's next mood with the stored regressor as soon as five consecutive days have arrived.
 
-    Every day is added, once, to the five windows that contain it. The batch that fills a window scores it and
-    appends it to ``forecasts``.
+    The batch that fills a window scores it and appends it to ``forecasts``. A repeated day adds nothing.
     """
-    folder, window = output_folder(spark, out_dir, "sequence-scoring"), (PERSON, "forecast_date")
+    folder = output_folder(spark, out_dir, "sequence-scoring")
     days = stream_table(spark, data_dir, "feature_days", folder).dropDuplicates(list(DAY_KEY))
-    served = F.explode(F.array(*(F.date_add(DATE, ahead) for ahead in range(1, HISTORY_DAYS + 1))))
-    arrived = F.sort_array(F.collect_list(F.struct(DATE, F.array(*FEATURES).alias("features"))))
-    windows = days.withColumn("forecast_date", served).groupBy(*window).agg(arrived["features"].alias("history"))
     predicted = stored_outputs(spark, data_dir, REGRESSOR)[0].alias("predicted_mood")
-    forecasts = windows.where(F.size("history") == HISTORY_DAYS).select(*window, predicted)
+    forecasts = _completed_windows(days).select(PERSON, "forecast_date", predicted)
     drain(forecasts, folder, lambda rows, batch: store(rows, f"{folder}/forecasts/batch={batch}"))
     return read_or_empty(spark, f"{folder}/forecasts", forecasts.schema).drop("batch")
 

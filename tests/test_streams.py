@@ -84,3 +84,14 @@ def test_a_late_day_completes_its_windows_and_a_repeated_one_adds_nothing(spark,
 
     assert forecast_dates("first", [0, 1, 2, 3, 4, 6, 7]) == [day(5)]
     assert forecast_dates("late", [5, 4]) == [day(5), day(6), day(7), day(8)]
+
+
+def test_windows_across_the_end_of_a_month_are_forecast_once(spark, tmp_path):
+    data_dir = write_tables(tmp_path, network_weights=awkward_tables()["network_weights"])
+    first_of_month = next(number for number in range(10, 45) if day(number).day == 1)
+    late = [first_of_month - 2, first_of_month + 1]
+    for name, numbers in (("first", set(range(50)) - set(late)), ("second", late[:1]), ("third", late)):
+        days = [("a", day(number), 3, 7.0, *[0.5] * 10) for number in numbers]
+        write_file(tmp_path / f"feature_days.parquet/{name}.parquet", "feature_days", days)
+    forecasts = rows_of(stream_sequence_scoring(spark, data_dir, str(tmp_path / "out")))
+    assert [row[1] for row in forecasts] == [day(number) for number in range(5, 51)]
