@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from dayloom.operators.sieve import sift
 from dayloom.workspace import checkpoint
 
 BROADCAST_SETTING = "spark.dayloom.broadcastBytes"
@@ -19,7 +20,7 @@ _ROW_OVERHEAD = 64
 
 
 def crowded_keys(
-    rows: DataFrame, keys: Sequence[str], rows_per_key: int = ROWS_PER_KEY, counted_in: str | None = None
+    rows: DataFrame, keys: Sequence[str | Column], rows_per_key: int = ROWS_PER_KEY, counted_in: str | None = None
 ) -> DataFrame:
     """The ``key_hash`` and ``key_rows`` of keys too large for one task; always small enough to broadcast.
 
@@ -54,8 +55,9 @@ def attach(
     """Join per-key ``figures`` back to the ``rows`` that they describe.
 
     The figures are measured first, so they should be checkpointed. If they are small they are broadcast. If not,
-    the join shuffles: the rows of each crowded key are salted over many tasks and its figures are copied to all.
-    Figures that say how many rows each key has, in the column ``counted_in``, save the scan that would count them.
+    a small filter of their keys sets aside the rows that can't match, and the others are shuffled: the rows of each
+    crowded key are salted over many tasks and its figures are copied to all. Figures that say how many rows each key
+    has, in the column ``counted_in``, save the scan that would count them.
 
     Small means up to ``broadcast_bytes``, by default the session's ``spark.dayloom.broadcastBytes``; 0 always shuffles.
     """
@@ -64,12 +66,16 @@ def attach(
     if broadcast_bytes > 0 and size_in_bytes(figures) <= broadcast_bytes:
         return rows.join(F.broadcast(figures), list(keys), how)
 
+    # Equal numbers of different widths join, but have different hashes.
+    alike = [F.col(key.name).cast(key.dataType) for key in rows.select(*keys).union(figures.select(*keys)).schema]
+    rows, unmatched = sift(rows, figures, F.xxhash64(*alike), broadcast_bytes)
+
     n_salts = F.least(F.ceil(F.col("key_rows") / rows_per_key), F.lit(MAX_SALTS))
-    crowded = crowded_keys(figures if counted_in else rows, keys, rows_per_key, counted_in)
+    crowded = crowded_keys(figures if counted_in else rows, alike, rows_per_key, counted_in)
     crowded = crowded.select("key_hash", n_salts.alias("n_salts"))
 
     def with_salt_count(table: DataFrame) -> DataFrame:
-        hashed = table.withColumn("key_hash", F.xxhash64(*keys))
+        hashed = table.withColumn("key_hash", F.xxhash64(*alike))
         return hashed.join(F.broadcast(crowded), "key_hash", "left").fillna({"n_salts": 1}).drop("key_hash")
 
     # The partition number separates even rows that are equal in every column.
@@ -77,7 +83,8 @@ def attach(
     row_hash = F.xxhash64(*hashable, F.spark_partition_id())
     salted = with_salt_count(rows.withColumn("salt", row_hash)).withColumn("salt", F.pmod("salt", "n_salts"))
     copied = with_salt_count(figures).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)))
-    return salted.drop("n_salts").join(copied.drop("n_salts").hint("merge"), [*keys, "salt"], how).drop("salt")
+    joined = salted.drop("n_salts").join(copied.drop("n_salts").hint("merge"), [*keys, "salt"], how).drop("salt")
+    return joined.unionByName(unmatched, allowMissingColumns=True) if how == "left" else joined
 
 
 def spread_groups(rows: DataFrame, keys: Sequence[str]) -> GroupedData:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dayloom.operators.correlation import rank_correlations
 from dayloom.operators.ordering import number_rows, running_totals
 from dayloom.operators.quantiles import describe
+from dayloom.operators.sieve import sift
 from dayloom.operators.skew import BROADCAST_SETTING, ROWS_PER_KEY, attach
 from dayloom.workspace import checkpoint, small_table
 from tests.compare import assert_same_rows
@@ -43,6 +44,22 @@ def test_figures_too_large_to_broadcast_are_joined_with_salt(spark, skewed, how)
     assert largest_share(salted) < 0.3
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_sifted_join_keeps_null_keys_and_keys_of_another_width(spark, skewed, how):
+    rows = skewed.withColumn("key", F.nullif("key", F.lit(7)).cast("int"))
+    figures = spark.range(40).selectExpr("id AS key", "id * 10 AS figure")
+    joined = attach(rows, figures, ["key"], how, broadcast_bytes=1024, rows_per_key=100)
+    assert_same_rows(joined, rows.join(figures, "key", how))
+
+
+@pytest.mark.parametrize(("max_bytes", "most_passing"), [(100_000, 2_300), (1_024, 6_000), (0, 20_000)])
+def test_a_sieve_passes_every_known_key_and_few_others(spark, max_bytes, most_passing):
+    parts = sift(spark.range(20_000), spark.range(0, 20_000, 10), F.xxhash64("id"), max_bytes)
+    passing, others = (part.toArrow()["id"].to_pylist() for part in parts)
+    assert set(range(0, 20_000, 10)) <= set(passing) and len(passing) <= most_passing
+    assert sorted(passing + others) == list(range(20_000))
+
+
 def test_figures_that_count_their_rows_are_salted_without_another_scan(skewed):
     counts = checkpoint(skewed.groupBy("key").count())
     salted = checkpoint(attach(skewed, counts, ["key"], counted_in="count", broadcast_bytes=100, rows_per_key=100))
