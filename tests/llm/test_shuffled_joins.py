@@ -7,7 +7,7 @@ import pytest
 from dayloom.llm import queries
 from dayloom.llm.minhash_dedup import keep_one_per_group
 from dayloom.llm.mixing import apply_mix
-from dayloom.operators.skew import BROADCAST_SETTING
+from dayloom.operators import skew
 from tests.compare import assert_same_rows
 from tests.llm.corpora import DOCUMENTS, odd_documents, prose, table, with_clashing_columns
 
@@ -50,11 +50,8 @@ def mixed_documents(spark, data_dir):
         mixed_documents,
     ],
 )
-def test_shuffled_joins_give_the_rows_of_broadcast_ones(spark, corpus_dir, job):
+def test_shuffled_joins_give_the_rows_of_broadcast_ones(spark, corpus_dir, monkeypatch, job):
     wanted = job(spark, corpus_dir).toArrow()
-    spark.conf.set(BROADCAST_SETTING, "0")
-    try:
-        assert_same_rows(job(spark, corpus_dir), wanted)
-    finally:
-        spark.conf.unset(BROADCAST_SETTING)
     assert wanted.num_rows > 0
+    monkeypatch.setattr(skew, "size_in_bytes", lambda _: skew.BROADCAST_BYTES + 1)
+    assert_same_rows(job(spark, corpus_dir), wanted)
