@@ -6,7 +6,7 @@ admits the largest gains until its quota, the room left under its capacity, is u
 edge wherever they go, so they come last and level the shards out.
 
 Only a few figures per shard are collected. Running totals are sliced, never windowed over a whole shard, and the
-join reads checkpoints on both sides, which lets adaptive execution split the partition of a hub.
+links to a hub are salted over many tasks whenever they are shuffled.
 """
 
 import itertools
@@ -38,7 +38,8 @@ def _deal(nodes: DataFrame, total_size: float, shares: Sequence[float]) -> DataF
 
 def _wishes(placed: DataFrame, edges: DataFrame, quotas: Sequence[float]) -> DataFrame:
     """The nodes that would ``gain`` neighbours in a shard with room for them, and the best such ``target``."""
-    votes = edges.join(placed.select(F.col("node").alias("neighbour"), "shard"), "neighbour")
+    neighbours = placed.select(F.col("node").alias("neighbour"), "shard", "degree")
+    votes = attach(edges, neighbours, ["neighbour"], counted_in="degree")
     votes = votes.groupBy("node", "shard").count().groupBy("node")
     votes = votes.agg(F.collect_list(F.struct("count", "shard")).alias("votes"))
 
@@ -89,15 +90,15 @@ def assign_shards(
         raise ValueError("there must be at least one shard")
     both_ways = links.toDF("node", "neighbour").unionByName(links.toDF("neighbour", "node"))
     edges = checkpoint(both_ways.where("node != neighbour").distinct())
-    anchors = edges.groupBy("node").agg(F.least(F.min("neighbour"), "node").alias("anchor"))
+    anchor = F.least(F.min("neighbour"), "node").alias("anchor")
+    anchors = edges.groupBy("node").agg(anchor, F.count("*").alias("degree"))
     size = F.greatest(F.col(size_column), F.lit(0)).alias("size")
     rows = nodes.select(whole_row(), F.col(id_column).alias("node"), size).join(anchors, "node", "left")
-    draw = F.xxhash64(F.coalesce("anchor", "node"))
-    rows = checkpoint(rows.withColumns({"draw": draw, "is_linked": F.col("anchor").isNotNull()}).drop("anchor"))
+    rows = checkpoint(rows.withColumn("draw", F.xxhash64(F.coalesce("anchor", "node"))).drop("anchor"))
 
     total, mean = (figure or 0 for figure in rows.agg(F.sum("size"), F.avg("size")).first())
     # Small nodes are dealt last, into the room that the large ones have really left.
-    turn = F.when(F.col("is_linked"), "linked").when(F.col("size") > mean, "large").otherwise("small")
+    turn = F.when(F.col("degree") > 0, "linked").when(F.col("size") > mean, "large").otherwise("small")
     sizes = dict(rows.groupBy(turn).agg(F.sum("size")).collect())
 
     placed = _deal(rows.where(turn == "linked"), sizes.get("linked", 0), [1] * n_shards)

@@ -1,8 +1,11 @@
 """Connected components equal plain union-find."""
 
 import random
+from functools import partial
 
+from dayloom.llm import components
 from dayloom.llm.components import connected_components
+from dayloom.operators.skew import attach
 from tests.llm.corpora import components_of, table
 
 
@@ -14,3 +17,10 @@ def test_a_long_chain_a_hub_and_random_links(spark):
     expected = components_of({end for link in links for end in link}, links)
     found = connected_components(table(spark, links, "a long, b long", 16)).collect()
     assert sorted(found) == sorted((node, root) for node, root in expected.items() if node != root)
+
+
+def test_a_hub_whose_links_are_shuffled_with_salt(spark, monkeypatch):
+    monkeypatch.setattr(components, "attach", partial(attach, broadcast_bytes=0, rows_per_key=50))
+    links = [(5, 1), *((leaf, 5) for leaf in range(10, 1000)), (2001, 2000)]
+    found = connected_components(table(spark, links, "a long, b long", 4)).collect()
+    assert sorted(found) == [(5, 1), *((leaf, 1) for leaf in range(10, 1000)), (2001, 2000)]
