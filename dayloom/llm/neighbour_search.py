@@ -5,7 +5,8 @@ query to its most probable ones, where rows are reranked exactly. How many parti
 some queries are first answered by brute force over all rows, and the fewest visits that reach the wanted recall are
 taken. Vectors without any cluster structure therefore cost more, but aren't answered worse.
 
-A partition's rows and queries meet in tiles of bounded size, however many there are of either.
+Partitions don't grow with the table: a large one is divided by a classifier of its own, which a task fits on a sample
+of that partition. A partition's rows and queries meet in tiles of bounded size, however many there are of either.
 
 Odd input: rows whose id is null, or whose vector is null, empty, zero or has a null or non-finite component, take no
 part. Of rows that share an id, the one with the greatest vector counts. A shorter vector is filled up with zeros.
@@ -17,19 +18,25 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayloom.arrays import slices
 from dayloom.llm.batches import map_tiles, offsets_of, padded_matrix
 from dayloom.llm.corpus import blocks_for, each_below, is_usable_vector
 from dayloom.llm.router import Router, fit_router
-from dayloom.workspace import checkpoint
+from dayloom.operators.skew import spread_groups
+from dayloom.workspace import broadcast, checkpoint, small_table
 
 N_PARTITIONS = 64
 SAMPLE_ROWS = 8192
 TRIAL_QUERIES = 256
 TILE_ROWS = 4096
+N_LEVELS = 3
+# The most weights that a level adds to the router. Larger tables get larger partitions, so it can always be broadcast.
+WEIGHTS_PER_LEVEL = 2**22
+
+_RANKS_AT_ONCE = 2**21
 
 
 @dataclass(frozen=True)
@@ -58,24 +65,74 @@ def _rows_per_part(rows: DataFrame, n_partitions: int) -> np.ndarray:
     return np.array([counts.get(part, 0) for part in range(n_partitions)])
 
 
+def _with_part_figures(rows: DataFrame, **figures: np.ndarray) -> DataFrame:
+    """Add numbers that are listed by partition. They are fewer than the router's weights, and so are broadcast."""
+    listed = ((part, *values) for part, values in enumerate(zip(*(each.tolist() for each in figures.values()))))
+    schema = ", ".join(f"{name} long" for name in ("part", *figures))
+    return rows.join(F.broadcast(small_table(rows.sparkSession, listed, schema)), "part")
+
+
+def _placed(rows: DataFrame, router: Router) -> LearnedIndex:
+    shared_router = broadcast(rows.sparkSession, router)
+
+    @F.arrow_udf("long")
+    def best_part(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        router = shared_router()
+        return (pa.array(router.place(padded_matrix(vectors, router.width))) for vectors in batches)
+
+    placed = checkpoint(rows.withColumn("part", best_part("vector")))
+    return LearnedIndex(placed, router, _rows_per_part(placed, router.n_partitions))
+
+
+def _finer_routers(index: LearnedIndex, n_pieces: np.ndarray, sample_rows: int, seed: int) -> dict[int, Router]:
+    """Fit, side by side in tasks, a router for each partition that is to be cut into several pieces.
+
+    Equal vectors can't be parted, so they count once, and a partition of little else gets no router.
+    """
+    if n_pieces.max() < 2:
+        return {}
+    width = index.router.width
+
+    def fit(drawn: pa.Table) -> pa.Table:
+        vectors = drawn.sort_by([("draw", "ascending"), ("id", "ascending")])["vector"][:sample_rows]
+        distinct = np.unique(padded_matrix(vectors.combine_chunks(), width), axis=0)
+        router = fit_router(distinct, drawn["n_pieces"][0].as_py(), seed)
+        figures = {"centre": router.centre, "weights": router.weights.ravel()}
+        fitted = pa.table({"part": drawn["part"][:1]} | {name: [np.float32(each)] for name, each in figures.items()})
+        return fitted if router.n_partitions > 1 else fitted[:0]
+
+    large = _with_part_figures(index.rows, size=index.sizes, n_pieces=n_pieces).where("n_pieces > 1")
+    drawn = large.withColumn("draw", F.pmod(F.xxhash64(F.lit(seed), "id"), "size")).where(F.col("draw") < sample_rows)
+    fitted = spread_groups(drawn, ["part"]).applyInArrow(fit, "part long, centre array<float>, weights array<float>")
+    return {
+        part.as_py(): Router(centre.values.to_numpy(), weights.values.to_numpy().reshape(width, -1))
+        for part, centre, weights in zip(*fitted.toArrow().columns)
+    }
+
+
 def build_index(
     vectors: DataFrame,
     n_partitions: int = N_PARTITIONS,
     sample_rows: int = SAMPLE_ROWS,
+    partition_rows: int = TILE_ROWS,
     seed: int = 0,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> LearnedIndex:
-    """Fit the router on at most ``sample_rows`` rows, and place every row in its most probable partition."""
-    rows = _usable(vectors, id_column, vector_column)
-    router = fit_router(_sample(rows, sample_rows, seed)[1], n_partitions, seed)
-
-    @F.arrow_udf("long")
-    def best_part(vectors: pa.Array) -> pa.Array:
-        return pa.array(router.ranking(padded_matrix(vectors, router.width))[:, 0])
+    """Place every row in one of ``n_partitions`` partitions, and divide those with twice ``partition_rows`` or more.
 
-    placed = checkpoint(rows.withColumn("part", best_part("vector")))
-    return LearnedIndex(placed, router, _rows_per_part(placed, router.n_partitions))
+    There are up to ``N_LEVELS`` levels of classifiers. Each has at most ``n_partitions`` classes, and is fitted on at
+    most ``sample_rows`` rows.
+    """
+    rows = _usable(vectors, id_column, vector_column)
+    index = _placed(rows, fit_router(_sample(rows, sample_rows, seed)[1], n_partitions, seed))
+    partition_rows = max(partition_rows, 1 + int(index.sizes.sum()) * index.router.width // WEIGHTS_PER_LEVEL)
+    for level in range(1, N_LEVELS):
+        n_pieces = np.minimum(index.sizes // partition_rows, n_partitions)
+        if not (finer := _finer_routers(index, n_pieces, sample_rows, seed + level)):
+            break
+        index = _placed(index.rows, index.router.divided(finer))
+    return index
 
 
 def _nearest(
@@ -108,6 +165,11 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
 
 
+def _rankings(router: Router, vectors: np.ndarray) -> Iterator[np.ndarray]:
+    """The router's rankings for as many vectors at a time as fit in bounded memory."""
+    return map(router.ranking, slices(vectors, 1 + _RANKS_AT_ONCE // router.n_partitions))
+
+
 def recall_by_visits(
     index: LearnedIndex,
     queries: DataFrame,
@@ -131,9 +193,14 @@ def recall_by_visits(
     truth = _ranked(index.rows.mapInArrow(scan, "query_id long, id long, part long, score double"), k).toArrow()
     if not len(truth):
         return np.ones(router.n_partitions)
-    visit_no = np.argsort(router.ranking(np.pad(vectors, ((0, 0), (0, router.width)))[:, : router.width]), axis=1)
-    needed = visit_no[truth["query_id"].to_numpy(), truth["part"].to_numpy()]
-    return np.cumsum(np.bincount(needed, minlength=router.n_partitions)) / len(needed)
+    asking, parts = truth["query_id"].to_numpy(), truth["part"].to_numpy()
+    padded = np.pad(vectors, ((0, 0), (0, router.width)))[:, : router.width]
+    rankings = (ranking for some in _rankings(router, padded) for ranking in some)
+    found_per_visit = sum(
+        np.bincount(parts[asking == trial], minlength=router.n_partitions)[ranking]
+        for trial, ranking in enumerate(rankings)
+    )
+    return np.cumsum(found_per_visit) / len(truth)
 
 
 def search(
@@ -150,25 +217,26 @@ def search(
     A query visits further partitions while it has seen too few rows, and visiting all is brute force. Returns
     ``query_id``, ``rank`` from 1, the row's id and ``score``, the inner product in double precision.
     """
-    router, sizes = index.router, index.sizes
+    shared = broadcast(queries.sparkSession, (index.router, index.sizes))
 
     @F.arrow_udf("array<long>")
-    def route(vectors: pa.Array) -> pa.Array:
-        ranking = router.ranking(padded_matrix(vectors, router.width))
-        seen_before = np.cumsum(sizes[ranking], axis=1) - sizes[ranking]
-        is_visited = ((np.arange(len(sizes)) < n_visits) | (seen_before <= k)) & (sizes[ranking] > 0)
-        return pa.ListArray.from_arrays(offsets_of(is_visited.sum(axis=1)), ranking[is_visited])
+    def route(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        router, sizes = shared()
+        for ranking in (some for batch in batches for some in _rankings(router, padded_matrix(batch, router.width))):
+            seen_before = np.cumsum(sizes[ranking], axis=1) - sizes[ranking]
+            is_visited = ((np.arange(len(sizes)) < n_visits) | (seen_before <= k)) & (sizes[ranking] > 0)
+            yield pa.ListArray.from_arrays(offsets_of(is_visited.sum(axis=1)), ranking[is_visited])
 
     routed = checkpoint(_usable(queries, id_column, vector_column).withColumn("parts", route("vector")))
     visits = routed.select("id", "vector", F.explode("parts").alias("part"))
-    row_blocks, query_blocks = (
-        blocks_for(F.get(F.lit(counts.tolist()), F.col("part").cast("int")), tile_rows)
-        for counts in (sizes, _rows_per_part(visits, len(sizes)))
-    )
+    counts = {"row_count": index.sizes, "query_count": _rows_per_part(visits, len(index.sizes))}
 
-    def tiled(rows: DataFrame, own: str, n_own: Column, other: str, n_other: Column) -> DataFrame:
-        placed = rows.withColumns({own: F.pmod(F.hash("id"), n_own), "is_query": F.lit(own == "query_block")})
-        return placed.withColumn(other, each_below(n_other))
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Put each of one side's rows into one of its own blocks, and copy it to all blocks of the other side."""
+        n_own, n_other = (blocks_for(F.col(f"{side}_count"), tile_rows) for side in (own, other))
+        placed = _with_part_figures(rows, **counts).where("query_count > 0")
+        placed = placed.withColumns({f"{own}_block": F.pmod(F.hash("id"), n_own), "is_query": F.lit(own == "query")})
+        return placed.withColumn(f"{other}_block", each_below(n_other)).drop(*counts)
 
     def rerank(tile: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
         asks = tile["is_query"].to_numpy(zero_copy_only=False)
@@ -177,9 +245,7 @@ def search(
             for asking, found, scores in _nearest(ids[asks], vectors[asks], ids[~asks], vectors[~asks], k):
                 yield ids[asks][asking], ids[~asks][found], scores
 
-    tiles = tiled(index.rows, "row_block", row_blocks, "query_block", query_blocks).unionByName(
-        tiled(visits, "query_block", query_blocks, "row_block", row_blocks)
-    )
+    tiles = tiled(index.rows, "row", "query").unionByName(tiled(visits, "query", "row"))
     found = map_tiles(tiles, ["part", "row_block", "query_block"], rerank, "query_id long, id long, score double")
     return _ranked(found, k).select("query_id", "rank", F.col("id").alias(id_column), "score")
 

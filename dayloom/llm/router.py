@@ -1,11 +1,13 @@
 """Learn a partition of space from a bounded sample of vectors (Dong, Indyk, Razenshteyn and Wagner, 2020)."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
+from functools import cached_property
 
 import numpy as np
 
 from dayloom.arrays import slices
-from dayloom.llm.batches import unit_rows
+from dayloom.llm.batches import offsets_of, unit_rows
 
 _GRAPH_DEGREE = 16
 _LEAST_PART = 16
@@ -60,24 +62,60 @@ def balanced_parts(points: np.ndarray, graph: np.ndarray, n_halvings: int, seed:
 
 @dataclass(frozen=True)
 class Router:
-    """A softmax classifier that says in which partitions a vector's neighbours probably lie."""
+    """A softmax classifier that says in which partitions a vector's neighbours probably lie.
+
+    Each class is one partition, unless a ``finer`` router divides it. Partitions are numbered depth first.
+    """
 
     centre: np.ndarray
     weights: np.ndarray
+    finer: Mapping[int, "Router"] = field(default_factory=dict)
 
     @property
     def width(self) -> int:
         """The number of components that it looks at."""
         return len(self.centre)
 
+    @cached_property
+    def _starts(self) -> np.ndarray:
+        """The first partition of each class, and then the number of all."""
+        classes = range(self.weights.shape[1])
+        return offsets_of([self.finer[each].n_partitions if each in self.finer else 1 for each in classes])
+
     @property
     def n_partitions(self) -> int:
         """The number of partitions that it chooses from."""
-        return self.weights.shape[1]
+        return int(self._starts[-1])
+
+    def _logits(self, points: np.ndarray) -> np.ndarray:
+        return (points - self.centre) @ self.weights
+
+    def _log_chances(self, points: np.ndarray) -> np.ndarray:
+        logits = self._logits(points)
+        chances = np.repeat(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True), np.diff(self._starts), axis=1)
+        for each, router in self.finer.items():
+            chances[:, self._starts[each] : self._starts[each + 1]] += router._log_chances(points)
+        return chances
 
     def ranking(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector, all partitions from the most to the least probable."""
-        return np.argsort((self.centre - unit_rows(vectors)) @ self.weights, axis=1, kind="stable")
+        return np.argsort(-self._log_chances(unit_rows(vectors)), axis=1, kind="stable")
+
+    def place(self, vectors: np.ndarray) -> np.ndarray:
+        """Each vector's partition. It takes the most probable class on every level, and asks no other router."""
+        classes = self._logits(unit_rows(vectors)).argmax(axis=1)
+        parts = self._starts[classes]
+        for each in self.finer.keys() & set(classes.tolist()):
+            parts[classes == each] += self.finer[each].place(vectors[classes == each])
+        return parts
+
+    def divided(self, routers: Mapping[int, "Router"], first: int = 0) -> "Router":
+        """This router with some partitions, numbered from ``first``, handed over to ``routers`` of their own."""
+        finer = {
+            each: self.finer[each].divided(routers, start) if each in self.finer else routers.get(start)
+            for each, start in enumerate((first + self._starts[:-1]).tolist())
+        }
+        return replace(self, finer={each: router for each, router in finer.items() if router})
 
 
 def fit_router(sample: np.ndarray, n_partitions: int, seed: int) -> Router:

@@ -53,6 +53,33 @@ def test_clusters_need_few_visits_and_all_visits_are_exact_with_ties_and_small_t
     assert search(index, queries, 400, n_visits=1).count() == 400 * queries.count()
 
 
+def test_large_partitions_are_divided_so_that_a_query_sees_fewer_rows(spark):
+    random = np.random.default_rng(2)
+    points = random.integers(-90, 91, (128, 24))[np.arange(4096) % 128] + random.integers(-3, 4, (4096, 24)) + 0.0
+    vectors = dict(enumerate(points.tolist()))
+    rows = table(spark, vectors.items(), VECTORS)
+    queries, expected = rows.where("vec_id % 67 = 0"), [brute_force(vectors, n, 5) for n in range(0, 4096, 67)]
+    truth = {row for nearest in expected for row in nearest}
+
+    def visits_and_rows_seen(index):
+        n_visits = int(np.searchsorted(recall_by_visits(index, queries, 5), 0.95)) + 1
+        return n_visits, index.sizes[index.router.ranking(points[::67])[:, :n_visits]].sum()
+
+    flat, deep = (build_index(rows, n_partitions=4, sample_rows=512, partition_rows=n) for n in (4096, 32))
+    assert len(flat.sizes) == 4 and 16 < len(deep.sizes) <= 64 and deep.sizes.sum() == 4096
+    n_visits, n_seen = visits_and_rows_seen(deep)
+    assert n_seen < visits_and_rows_seen(flat)[1] / 3
+    found = {(row.query_id, row.vec_id) for row in search(deep, queries, 5, n_visits).collect()}
+    assert np.mean([(query, other) in found for query, _, other, _ in truth]) >= 0.95
+    assert set(search(deep, queries, 5, len(deep.sizes)).collect()) == truth
+
+
+def test_a_partition_of_equal_vectors_is_left_whole(spark):
+    rows = table(spark, enumerate([[1.0, 2.0]] * 400), VECTORS)
+    index = build_index(rows, n_partitions=4, sample_rows=100, partition_rows=20)
+    assert sorted(index.sizes) == [0, 0, 0, 400]
+
+
 def test_odd_rows(spark):
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 1.0]), (2, [2.0, 1.0]), (3, [2.0]), (None, [9.0, 9.0])]
     rows += enumerate([None, [], [0.0, 0.0], [9.0, None], [9.0, float("nan")], [float("inf"), 1.0]], 10)
