@@ -33,12 +33,14 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"id": ids[ids != roots], "to": roots[ids != roots]})
 
 
-def _with_parents(edges: DataFrame, n_tasks: int) -> DataFrame:
+def _with_parents(edges: DataFrame, n_tasks: int, fit_one_task: bool) -> DataFrame:
     """Add to each link the ``parent`` of its ``id``, and as ``above`` the parent of its target, if that has one."""
     parents = edges.groupBy("id").agg(F.min("to").alias("parent"), F.count("*").alias("n_links"))
     parents = checkpoint(parents).coalesce(n_tasks)
-    with_above = attach(edges, parents.select("id", "parent").toDF("to", "above"), ["to"], "left")
-    return attach(with_above, parents, ["id"], counted_in="n_links")
+    above = parents.select("id", "parent").toDF("to", "above")
+    if fit_one_task:
+        return edges.join(parents, "id").join(above, "to", "left")
+    return attach(attach(edges, above, ["to"], "left"), parents, ["id"], counted_in="n_links")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -47,16 +49,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of non-null long ids. Every link is kept pointing from the larger id to the smaller, and
     an id's smallest target is its parent. Each pass points ids at their grandparents and hands their other links to
     the parents, so a chain of any length needs only about its logarithm in passes. Parents are found by partial
-    aggregation and joined back by ``attach``, so the links of a hub never gather in one task.
+    aggregation. No pass adds links, so a hub needs salting only if there are more at first than one task can hold.
     """
     edges = checkpoint(links.mapInArrow(_contract, "id long, to long").distinct())
     # Links are usually far fewer than the rows that the session's partitions were sized for.
-    n_tasks = edges.count() // _LINKS_PER_TASK + 2
+    n_links = edges.count()
+    n_tasks = n_links // _LINKS_PER_TASK + 2
     edges = edges.coalesce(n_tasks)
     while True:
         to_parent = F.col("to") == F.col("parent")
         near, far = F.when(to_parent, F.col("id")).otherwise(F.col("parent")), F.coalesce("above", "to")
-        moved = _with_parents(edges, n_tasks).select(
+        moved = _with_parents(edges, n_tasks, fit_one_task=n_links <= _LINKS_PER_TASK).select(
             F.greatest(near, far).alias("id"),
             F.least(near, far).alias("to"),
             (~to_parent | F.col("above").isNotNull()).alias("moved"),

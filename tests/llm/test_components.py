@@ -20,6 +20,7 @@ def test_a_long_chain_a_hub_and_random_links(spark):
 
 
 def test_a_hub_whose_links_are_shuffled_with_salt(spark, monkeypatch):
+    monkeypatch.setattr(components, "_LINKS_PER_TASK", 300)
     monkeypatch.setattr(components, "attach", partial(attach, broadcast_bytes=0, rows_per_key=50))
     links = [(5, 1), *((leaf, 5) for leaf in range(10, 1000)), (2001, 2000)]
     found = connected_components(table(spark, links, "a long, b long", 4)).collect()
