@@ -25,3 +25,9 @@ def test_a_hub_whose_links_are_shuffled_with_salt(spark, monkeypatch):
     links = [(5, 1), *((leaf, 5) for leaf in range(10, 1000)), (2001, 2000)]
     found = connected_components(table(spark, links, "a long, b long", 4)).collect()
     assert sorted(found) == [(5, 1), *((leaf, 1) for leaf in range(10, 1000)), (2001, 2000)]
+
+
+def test_size_estimates_do_not_multiply_from_pass_to_pass(spark):
+    found = connected_components(spark.range(8, numPartitions=8).selectExpr("id", "id + 1 AS next"))
+    assert sorted(found.collect()) == [(node, 0) for node in range(1, 9)]
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() <= 64
