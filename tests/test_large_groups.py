@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from dayloom.operators import skew
 from dayloom.operators.correlation import rank_correlations
 from dayloom.operators.ordering import number_rows, running_totals
 from dayloom.operators.quantiles import describe
@@ -83,6 +84,14 @@ def test_the_session_can_lower_the_broadcast_limit(spark):
     assert joined.count() == 3
 
 
+def test_a_small_heap_lowers_the_broadcast_limit(spark, skewed, monkeypatch):
+    assert skew.broadcast_limit(spark) == skew.BROADCAST_BYTES
+    monkeypatch.setattr(skew, "_heap_bytes", lambda _: 2**20)
+    joined = attach(skewed, spark.range(1000), ["id"])
+    assert "SortMergeJoin [id" in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == 1000
+
+
 def test_running_totals_carry_over_between_slices(skewed):
     so_far = Window.partitionBy("key").orderBy("time", "id")
     totals = checkpoint(running_totals(skewed, ["key"], ["time", "id"], {"total": F.col("id")}))
