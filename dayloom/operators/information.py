@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from dayloom.functions.sampling import uniform
 from dayloom.functions.values import digamma
+from dayloom.operators.intervals import counts_within
 from dayloom.operators.neighbours import NeighbourSearch
-from dayloom.operators.ordering import running_totals
 from dayloom.operators.quantiles import order_statistics
-from dayloom.workspace import checkpoint, collect_at_most
+from dayloom.operators.skew import in_tasks
+from dayloom.workspace import collect_at_most
 
 # Standardised values get this much noise to part their ties, and are then held as whole numbers of tiny steps so
 # that adding a distance to a coordinate is exact.
@@ -61,6 +62,7 @@ def jittered_points(table: DataFrame, features: Sequence[str], target: str, keys
 
     points = F.array(*(F.array(feature, target) for feature in features))
     standard = table.select(F.xxhash64(*keys).alias("row"), *map(coordinate, columns))
+    standard = in_tasks(standard, ["row"], table.count() * len(features))
     return standard.select("row", F.posexplode(points).alias("group", "point"))
 
 
@@ -74,24 +76,14 @@ def neighbour_information(
     among the rows, so no row is paired with those in its interval. With k rows or fewer there are no scores.
     """
     points = jittered_points(table, features, target, keys)
-    donors = points.select("group", "point", F.struct("row").alias("donor"))
-    found = NeighbourSearch(k + 1, _largest_difference).join(points, donors, len(features), n_axes=2)
-    radius = F.greatest(F.get("neighbours", k)["distance"], F.lit(1.0))
-    balls = checkpoint(found.where(F.size("neighbours") > k).select("group", "point", radius.alias("radius")))
-
-    sides = balls.select("*", F.monotonically_increasing_id().alias("ball")).select(
-        "group", "ball", "radius", F.posexplode("point").alias("axis", "centre")
-    )
-    marks = sides.withColumn("end", F.explode(F.lit([-1, 0, 1]))).select(
-        "group", "ball", "axis", "end", (F.col("centre") + F.col("end") * (F.col("radius") - 0.5)).alias("position")
-    )
-    passed = running_totals(marks, ["group", "axis"], ["position"], {"n_passed": (F.col("end") == 0).cast("int")})
-    # Each count includes the row itself, which is the "+ 1" of the estimator.
-    inside = passed.where(F.col("end") != 0).groupBy("group", "ball").agg(
-        *(F.sum(F.when(F.col("axis") == axis, F.col("end") * F.col("n_passed"))).alias(f"n{axis}") for axis in (0, 1))
-    )
-    score = digamma(F.count("*")) + digamma(F.lit(k)) - F.avg(digamma(F.col("n0")) + digamma(F.col("n1")))
-    name = F.get(F.lit(list(features)), "group").alias("feature_name")
+    found = NeighbourSearch(k + 1, _largest_difference).kth_distances(points, len(features), n_axes=2)
+    balls = found.select("group", "point", F.greatest("distance", F.lit(1.0)).alias("radius"))
+    inside = counts_within(balls, table.count())
+
+    # Each count includes the row itself, which is the "+ 1" of the estimator. A row is counted once on each axis.
+    n_rows, summed = F.sum("n_balls") / 2, F.sum(F.col("n_balls") * digamma(F.col("n_inside")))
+    score = digamma(n_rows) + digamma(F.lit(k)) - summed / n_rows
+    name = F.get(F.lit(list(features)), F.col("group").cast("int")).alias("feature_name")
     return inside.groupBy("group").agg(name, F.greatest(score, F.lit(0.0)).alias("score")).drop("group")
 
 

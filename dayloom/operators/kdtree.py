@@ -67,8 +67,8 @@ class KdTree:
         home = self.locate(points, groups)
         who, nodes, found = np.arange(len(points)), groups.astype(np.int64), []
         while len(who):
-            at = points[who]
-            bounds = metric(np.maximum(np.maximum(self.low[nodes] - at, at - self.high[nodes]), 0))
+            at, low, high = points.take(who, axis=0), self.low.take(nodes, axis=0), self.high.take(nodes, axis=0)
+            bounds = metric(np.maximum(np.maximum(low - at, at - high), 0))
             near, is_leaf = bounds <= radii[who], self.left[nodes] == _LEAF
             done, deeper = near & is_leaf & (nodes != home[who]), near & ~is_leaf
             found.append((who[done], nodes[done], bounds[done]))
@@ -103,7 +103,7 @@ class PointIndex:
     def _search(self, queries: np.ndarray, groups: np.ndarray, radii: np.ndarray) -> list[np.ndarray]:
         """Nearer leaves go first; what they hold shrinks ``radii`` and so rules out others."""
         best = [np.empty(0, int), np.empty(0, int), np.empty(0)]
-        best = self._improve(best, queries, radii, np.arange(len(queries)), self.tree.locate(queries, groups))
+        best = self._improve(best, queries, radii, np.arange(len(queries)), self.tree.locate(queries, groups), True)
         who, leaves, bounds = self.tree.reach(queries, groups, radii / self.stretch, self.metric)
         todo = np.argsort(np.divide(bounds, radii[who], out=np.zeros_like(bounds), where=bounds > 0))
         while len(todo):
@@ -113,12 +113,23 @@ class PointIndex:
         return best
 
     def _improve(
-        self, best: list[np.ndarray], queries: np.ndarray, radii: np.ndarray, who: np.ndarray, leaves: np.ndarray
+        self,
+        best: list[np.ndarray],
+        queries: np.ndarray,
+        radii: np.ndarray,
+        who: np.ndarray,
+        leaves: np.ndarray,
+        one_leaf_each: bool = False,
     ) -> list[np.ndarray]:
         sizes = self.sizes[leaves]
         places = np.arange(sizes.sum()) + np.repeat(self.starts[leaves] - (sizes.cumsum() - sizes), sizes)
         who = np.repeat(who, sizes)
-        distances = self.metric(queries[who] - self.points[places])
+        distances = self.metric(queries.take(who, axis=0) - self.points.take(places, axis=0))
+        if one_leaf_each and sizes.max() >= self.k:
+            # Selecting each query's k-th distance first spares the sort below nearly all of its leaf.
+            table = np.full((len(sizes), sizes.max()), np.inf)
+            table[np.arange(sizes.max()) < sizes[:, None]] = distances
+            np.fmin(radii, np.partition(table, self.k - 1)[:, self.k - 1], out=radii)
         near = distances <= radii[who]
         news = who[near], self.by_leaf[places[near]], distances[near]
         who, points, distances = map(np.concatenate, zip(best, news))

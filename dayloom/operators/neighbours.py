@@ -19,7 +19,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -33,6 +33,7 @@ SAMPLE_PER_CELL = 32
 
 _CELL_ROWS = (2048, 16_384)
 _CELLS_PER_CORE = 8
+_CELLS_PER_TASK = 64
 
 
 @dataclass(frozen=True)
@@ -64,13 +65,8 @@ class NeighbourSearch:
         """
         rows = checkpoint(_together(queries.withColumn("radius", F.lit(math.inf)), donors))
         tree = self._draw_cells(rows.where(F.isnull("radius")), n_groups, n_axes)
-        cuts = broadcast(rows.sparkSession, tree)
-
-        @F.arrow_udf("bigint")
-        def cell_of(point: pa.Array, group: pa.Array) -> pa.Array:
-            return pa.array(cuts().locate(to_matrix(point), np.asarray(group)))
-
-        mapped = checkpoint(rows.withColumn("cell", cell_of("point", "group")))
+        own_cell = _own_cell(rows.sparkSession, tree)
+        mapped = checkpoint(rows.withColumn("cell", own_cell))
         rows, halvings = self._halve_oversize(mapped, n_axes)
         at_home = self._keep_nearest(self._visit(rows))
         if tree.n_nodes == n_groups and not halvings:
@@ -83,11 +79,53 @@ class NeighbourSearch:
         bounded = at_home.withColumn("radius", radius).drop("neighbours")
         visits = self._route(bounded, tree)
         if halvings:
-            own = bounded.withColumns({"cell": cell_of("point", "group"), "is_home": F.lit(True)})
+            own = bounded.withColumns({"cell": own_cell, "is_home": F.lit(True)})
             visits = self._descend(visits.withColumn("is_home", F.lit(False)).unionByName(own), halvings)
         away = self._visit(_together(checkpoint(visits), rows.where(F.isnull("radius"))))
         return self._keep_nearest(at_home.unionByName(away))
 
+    def kth_distances(self, points: DataFrame, n_groups: int, n_axes: int) -> DataFrame:
+        """Join points with themselves, and give each distinct row only the ``distance`` of its k-th neighbour.
+
+        A point is its own first neighbour, and one with fewer than k is left out. Most points are settled in their
+        own cell, as one row without a list of neighbours. Only those that have a copy or whose radius reaches another
+        cell go on visits. Cells that need halving leave the work to ``join``.
+        """
+        as_donor, columns = F.struct("group").alias("donor"), points.columns
+
+        def kth_of(found: DataFrame) -> DataFrame:
+            distance = F.get("neighbours", self.k - 1)["distance"].alias("distance")
+            return checkpoint(found.select(*columns, distance).where(F.isnotnull("distance")))
+
+        tree = self._draw_cells(points, n_groups, n_axes)
+        mapped = checkpoint(points.withColumn("cell", _own_cell(points.sparkSession, tree)))
+        boxes = mapped.groupBy("cell").agg(*_box(n_axes), F.count("*").alias("n_rows")).toArrow()
+        if not len(boxes) or pc.max(boxes["n_rows"]).as_py() > self.task_rows:
+            return kth_of(self.join(points, points.select("group", "point", as_donor), n_groups, n_axes))
+        tree.enclose(np.asarray(boxes["cell"]), to_matrix(boxes["low"]), to_matrix(boxes["high"]))
+        cells, k, metric, slack = broadcast(points.sparkSession, tree), self.k, self.metric, self.slack
+
+        def search_home(cell: pa.Table) -> pa.Table:
+            own, one_group = to_matrix(cell["point"]), np.zeros(len(cell), int)
+            radii = np.full(len(cell), math.inf)
+            who, _, distances = PointIndex(own, one_group, max(k, 2), metric, slack).nearest(own, one_group, radii)
+            is_kth = np.arange(len(who)) - np.searchsorted(who, who) == k - 1
+            radii[who[is_kth]] = distances[is_kth]
+            is_open = np.isinf(radii) | (np.bincount(who[distances == 0], minlength=len(cell)) > 1)
+            others, groups = cells(), np.asarray(cell["group"])
+            for part in slices(np.flatnonzero(~is_open), 8 * QUERIES_AT_ONCE):
+                is_open[part[others.reach(own[part], groups[part], radii[part] / (1 + slack), metric)[0]]] = True
+            return cell.append_column("radius", pa.array(radii)).append_column("is_open", pa.array(is_open))
+
+        schema = StructType(list(mapped.schema)).add("radius", "double").add("is_open", "boolean")
+        homes = spread_groups(mapped, ["cell"], len(boxes) // _CELLS_PER_TASK)
+        at_home = checkpoint(homes.applyInArrow(search_home, schema))
+        settled = at_home.where(~F.col("is_open")).select(*columns, F.col("radius").alias("distance"))
+        unsure = at_home.where("is_open").drop("is_open")
+        visits = checkpoint(self._route(unsure.drop("cell"), tree).unionByName(unsure))
+        found = self._visit(_together(visits, mapped.select("group", "point", "cell", as_donor)))
+        return settled.union(kth_of(self._keep_nearest(found)))
+
     def _halve_oversize(self, rows: DataFrame, n_axes: int) -> tuple[DataFrame, list[DataFrame]]:
         """Halve cells at the median of their widest axis until each is small or holds only equal donors.
 
@@ -189,6 +227,17 @@ def _together(queries: DataFrame, donors: DataFrame) -> DataFrame:
     return queries.unionByName(donors, allowMissingColumns=True)
 
 
+def _own_cell(spark: SparkSession, tree: KdTree) -> Column:
+    """The cell of the map that a row's ``point`` falls in."""
+    cuts = broadcast(spark, tree)
+
+    @F.arrow_udf("bigint")
+    def cell_of(point: pa.Array, group: pa.Array) -> pa.Array:
+        return pa.array(cuts().locate(to_matrix(point), np.asarray(group)))
+
+    return cell_of("point", "group")
+
+
 def _box(n_axes: int) -> list[Column]:
     """Aggregates for the corners of a bounding box. A missing coordinate makes ``high`` NaN."""
     axes = [F.col("point")[axis] for axis in range(n_axes)]

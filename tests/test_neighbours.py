@@ -7,6 +7,7 @@ import pytest
 
 from dayloom.operators import neighbours
 from dayloom.operators.information import jittered_points, neighbour_information
+from dayloom.operators.intervals import counts_within
 from dayloom.operators.nearest_imputer import distance_to_six_decimals, fill_from_nearest, fill_from_own_days
 from dayloom.operators.neighbours import NeighbourSearch
 from dayloom.operators.skew import spread_groups
@@ -100,6 +101,29 @@ def test_unbinned_information_equals_the_estimate_from_all_pairs(spark, awkward_
         assert row.score == pytest.approx(max(wanted, 0), abs=1e-7)
 
 
+@pytest.mark.parametrize("task_rows", [1000, 70])
+def test_kth_distances_equal_those_of_all_pairs(spark, task_rows):
+    points = np.random.default_rng(0).integers(60, size=(400, 2)).astype(float)
+    rows = [(at, 0, point) for at, point in enumerate(points.tolist())] + [(400, 1, [0.0, 0.0])]
+    table = small_table(spark, rows, "row long, group int, point array<double>")
+    search = NeighbourSearch(4, lambda gaps: np.abs(gaps).max(axis=1), cell_rows=70, task_rows=task_rows)
+    found = search.kth_distances(table, 2, n_axes=2).select("row", "distance").collect()
+    assert sorted(found) == list(enumerate(np.sort(np.abs(points[:, None] - points).max(axis=2))[:, 3]))
+
+
+def test_counts_within_a_radius_carry_over_slices_and_ties(spark):
+    random = np.random.default_rng(0)
+    points, radii = random.integers(-200, 200, size=(600, 2)).clip(0).astype(float), random.integers(1, 90, size=600)
+    rows = [(at % 2, point, float(radii[at])) for at, point in enumerate(points.tolist())]
+    balls = small_table(spark, rows, "group int, point array<double>, radius double")
+    found = counts_within(balls, 300, slice_rows=50).toArrow().to_pandas().groupby(["group", "axis"])
+    assert len(found) == 4
+    for (group, axis), own in found:
+        centres = points[group::2, axis]
+        wanted = (np.abs(centres[:, None] - centres) < radii[group::2, None]).sum(axis=1)
+        assert sorted(np.repeat(own.n_inside, own.n_balls)) == sorted(wanted)
+
+
 def test_unbinned_information_of_correlated_normals(spark):
     y, noise, unrelated = np.random.default_rng(0).normal(size=(3, 4000))
     rows = zip(range(4000), 0.8 * y + 0.6 * noise, unrelated.round(), y)
