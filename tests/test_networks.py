@@ -77,6 +77,16 @@ def test_gradients_match_finite_differences(n_layers, n_outputs):
         assert (gradients[name] * step).sum() == pytest.approx((up - down) / 2, rel=1e-5), name
 
 
+def test_a_step_computes_no_tanh_twice(monkeypatch):
+    tensors, windows = lstm.initial_tensors(3, 4, 2, 1, seed=1), np.random.default_rng(0).normal(size=(5, 3, 7))
+    sizes, tanh = [], np.tanh
+    monkeypatch.setattr(np, "tanh", lambda values, **where: sizes.append(values.size) or tanh(values, **where))
+    outputs, trace = lstm.forward(tensors, windows)
+    lstm.backward(tensors, trace, outputs)
+    # Four gates and the cell, for each layer, day, unit and example.
+    assert sum(sizes) == 5 * 2 * 5 * 4 * 7
+
+
 def test_stored_classifier(spark, data_dir):
     wanted = windows_by_hand(data_dir, stored_tensors(data_dir, "class_net")).dropna(subset="average_mood")
     scored, weights = by_day(scoring.score_sequence_classes(spark, data_dir)), np.exp(np.stack(wanted.outputs))
