@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dayloom.functions.values import constant
 from dayloom.operators.ordering import running_totals
-from dayloom.operators.skew import ROWS_PER_KEY, attach
+from dayloom.operators.skew import ROWS_PER_KEY, attach, in_tasks
 from dayloom.workspace import checkpoint
 
 # A column's ranks depend on its partner only if the partner has gaps. A ranking is the column and that partner.
@@ -59,7 +59,8 @@ def _as_matrix(moments: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFram
 def rank_correlations(table: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """The exact matrix of a table whose rows are unique by ``keys``.
 
-    Only distinct values are sorted, so a column that is mostly zeros costs less than others, not more.
+    Only distinct values are sorted, so a column that is mostly zeros costs less than others, not more. Rows are
+    cut into cells and put together again in tasks of a bounded number of cells.
     """
     pairs = _rankings(table, columns)
     rankings = list(dict.fromkeys(ranking for pair in pairs.values() for ranking in pair))
@@ -68,11 +69,13 @@ def rank_correlations(table: DataFrame, columns: Sequence[str], keys: Sequence[s
     slots = range(len(partners))
 
     given = F.array(*map(_is_given, partners)).alias("given")
-    cells = table.select(*keys, given, F.posexplode(F.array(*columns).cast("array<double>")).alias("column", "value"))
+    n_rows, values = table.count(), F.array(*columns).cast("array<double>")
+    dealt = in_tasks(table, keys, n_rows * len(columns))
+    cells = dealt.select(*keys, given, F.posexplode(values).alias("column", "value"))
     cells = cells.where(F.col("value").isNotNull())
     counts = cells.groupBy("column", "value").agg(*(F.count_if(F.col("given")[at]).alias(f"n{at}") for at in slots))
     amounts = {f"upto{at}": F.col(f"n{at}") for at in slots}
-    totals = running_totals(counts, ["column"], ["value"], amounts, are_small=table.count() <= ROWS_PER_KEY)
+    totals = running_totals(counts, ["column"], ["value"], amounts, are_small=n_rows <= ROWS_PER_KEY)
     average_ranks = F.array(*(F.col(f"upto{at}") - (F.col(f"n{at}") - 1) / 2 for at in slots))
     value_ranks = checkpoint(totals.select("column", "value", "n0", average_ranks.alias("ranks")))
 
@@ -80,7 +83,10 @@ def rank_correlations(table: DataFrame, columns: Sequence[str], keys: Sequence[s
         at = partners.index(partner)
         return F.expr(f"max(IF(column = {columns.index(column)} AND given[{at}], ranks[{at}], NULL))")
 
-    ranked = attach(cells, value_ranks, ["column", "value"], counted_in="n0").groupBy(*keys).agg(
+    # After a shuffled join a task's cells belong to different rows. Aggregating before they are dealt by their keys
+    # would hold, and then shuffle, a whole row of ranks for every cell.
+    ranked_cells = attach(cells, value_ranks, ["column", "value"], counted_in="n0")
+    ranked = in_tasks(ranked_cells, keys, n_rows * len(columns)).groupBy(*keys).agg(
         F.array(*(rank(*ranking) for ranking in rankings)).alias("ranks")
     )
     # One narrow aggregate by pair of columns compiles to fast code; hundreds of aggregates side by side don't.
