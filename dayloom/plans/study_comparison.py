@@ -1,5 +1,7 @@
 """The whole study in one job: which kind of model predicts the moods of people that it has never seen?"""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from dayloom.sources.stages import store, write_csv
 from dayloom.sources.tables import read_log, read_measures
 from dayloom.spec import DAY_KEY, PERSON, SPLIT
 from dayloom.study import FEATURES, HISTORY_DAYS, IMPUTED, MOOD, NEAR_MISS, TEST_SHARE, TOTALS
-from dayloom.workspace import checkpoint, output_folder
+from dayloom.workspace import checkpoint, concurrently, output_folder
 
 FORECASTS = ("trailing", "forest", "network")
 
@@ -41,8 +43,11 @@ def compare_forest_and_network(
     columns = F.col(MOOD).alias("label"), F.array(*INPUTS).alias("inputs"), F.flatten("history").alias("days")
     examples = shard(days_with_history(features, summaries, HISTORY_DAYS).select(*DAY_KEY, SPLIT, *columns))
     train, scaler = in_split(examples, TRAIN), RangeScaler.fit(in_split(features, TRAIN), FEATURES)
-    (trained,) = train_networks(train.withColumn("inputs", F.col("days")), scaler, [settings])
-    predicted = Forest.fit(train, REGRESSORS["tuned"]).predict(examples, "forest").select(
+    # Side by side, the forest gets the cores that the last shards of a leg leave idle.
+    fit_network = partial(train_networks, train.withColumn("inputs", F.col("days")), scaler, [settings])
+    fit_forest = partial(Forest.fit, train, REGRESSORS["tuned"])
+    (trained,), forest = concurrently(lambda fit: fit(), (fit_network, fit_forest), spark)
+    predicted = forest.predict(examples, "forest").select(
         *DAY_KEY,
         F.col("label").alias("actual"),
         SPLIT,
